@@ -333,3 +333,13 @@ def streaming_model_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     query = start_model_volume(spark, table_path(data_dir, "car_sales"), tables, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
     return read_model_volume(spark, f"{run}/out")
+
+
+# Reference SQL (DuckDB) of the filtered_sales job's selection.
+FILTERED_SALES_SQL = """
+SELECT * FROM car_sales
+WHERE model IN ('K3 Saloon', 'K1 Hatch', 'K4 Coupé')
+  AND year BETWEEN 2015 AND 2022
+  AND region_id IN (SELECT id FROM region_lookup)
+  AND transmission_id IN (SELECT id FROM transmission_lookup WHERE transmission IN ('Stick Shift', 'Dual Clutch'))
+"""

@@ -11,6 +11,7 @@ from motorlens.operators.joins import denormalize
 from motorlens.operators.ranking import number_rows
 from motorlens.operators.sets import union_domain
 from motorlens.schema import DIMENSIONS, SALES_FIELDS
+from motorlens.plans.common import SELECTED_SALES_SQL
 from motorlens.sources.tables import SalesTables, read_table
 
 
@@ -104,3 +105,62 @@ def model_options(tables: SalesTables, views: DataFrame) -> DataFrame:
 def selection_totals(sel: DataFrame) -> DataFrame:
     """Rows, units, revenue and mean price of a selection; one row even when empty."""
     return table_totals(sel)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DIMENSION_CATALOG_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dimension, id::INTEGER AS id, {name}::VARCHAR AS label FROM {dim.table}"
+    for name, dim in DIMENSIONS.items()
+)
+
+DENORMALIZED_SALES_SQL = (
+    "SELECT s.*, "
+    + ", ".join(f"{name}_t.{name} AS {name}" for name in DIMENSIONS)
+    + " FROM car_sales s "
+    + " ".join(
+        f"LEFT JOIN {dim.table} {name}_t ON s.{dim.foreign_key} = {name}_t.id" for name, dim in DIMENSIONS.items()
+    )
+)
+
+
+def _profile_sql() -> str:
+    fk_to_table = {dim.foreign_key: dim.table for dim in DIMENSIONS.values()}
+    parts = []
+    for name, dtype in SALES_FIELDS:
+        is_double = dtype.typeName() == "double"
+        nans = f"count(*) FILTER (WHERE isnan({name}))" if is_double else "0"
+        infs = f"count(*) FILTER (WHERE isinf({name}))" if is_double else "0"
+        orphans = (
+            f"count(*) FILTER (WHERE {name} IS NOT NULL AND {name} NOT IN (SELECT id FROM {fk_to_table[name]}))"
+            if name in fk_to_table
+            else "0"
+        )
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*)::BIGINT AS rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS nulls, ({nans})::BIGINT AS nans, "
+            f"({infs})::BIGINT AS infinities, ({orphans})::BIGINT AS orphans FROM car_sales"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+SALES_QUALITY_PROFILE_SQL = _profile_sql()
+
+YEAR_SPAN_SQL = "SELECT min(year) AS min_year, max(year) AS max_year FROM car_sales"
+
+MODEL_OPTIONS_SQL = """
+WITH options AS (
+    SELECT model, true AS in_sales FROM car_sales
+    UNION ALL
+    SELECT unnest(string_split(stocks, ',')) AS model, false AS in_sales FROM saved_views WHERE stocks IS NOT NULL
+)
+SELECT model, bool_or(in_sales) AS in_sales, (row_number() OVER (ORDER BY model COLLATE C))::INTEGER AS position
+FROM options GROUP BY model
+"""
+
+SELECTION_TOTALS_SQL = SELECTED_SALES_SQL + """
+SELECT count(*)::BIGINT AS rows, coalesce(sum(sales_volume), 0)::BIGINT AS volume,
+       coalesce(sum(price_usd * sales_volume), 0)::DECIMAL(38,2) AS revenue,
+       sum(price_usd)::DOUBLE / nullif(count(price_usd), 0)::DOUBLE AS avg_price
+FROM selected
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import argmax_rows, number_small
-from motorlens.plans.common import only_labelled
+from motorlens.plans.common import SELECTED_SALES_SQL, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
 
 METRIC_COLUMNS = (
@@ -102,3 +102,71 @@ def color_table(sel: DataFrame, tables: SalesTables) -> DataFrame:
         X.format_dollars_decimal("revenue").alias("revenue"),
         "position",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _round_sql(x: str, digits: int) -> str:
+    scale = 10**digits
+    return f"(round_even(({x}) * {scale}.0, 0) / {scale}.0)"
+
+
+COLOR_METRICS_SQL = SELECTED_SALES_SQL + labelled_sql("color") + f"""
+, per_color AS (
+    SELECT color, coalesce(sum(sales_volume), 0)::BIGINT AS volume, count(sales_volume)::BIGINT AS records,
+           {_round_sql("sum(price_usd)::DOUBLE / count(price_usd)::DOUBLE", 2)} AS avg_price,
+           min(price_usd) AS min_price, max(price_usd) AS max_price,
+           coalesce(sum(price_usd * sales_volume), 0)::DECIMAL(38,2) AS revenue
+    FROM labelled GROUP BY color
+)
+SELECT color, volume, records, avg_price, min_price, max_price,
+       {_round_sql("volume::DOUBLE * 100.0 / nullif(sum(volume) OVER (), 0)::DOUBLE", 1)} AS share_pct, revenue,
+       (row_number() OVER (ORDER BY volume DESC, color))::INTEGER AS position
+FROM per_color
+"""
+
+COLOR_LEADERS_SQL = f"""
+WITH m AS ({COLOR_METRICS_SQL})
+SELECT * FROM (SELECT 'best_seller' AS role, * FROM m ORDER BY position LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'top_revenue' AS role, * FROM m ORDER BY revenue DESC, position LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'highest_avg_price' AS role, * FROM m WHERE avg_price IS NOT NULL
+               ORDER BY avg_price DESC, position LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'worst_seller' AS role, * FROM m ORDER BY position DESC LIMIT 1)
+"""
+
+COLOR_CONCENTRATION_SQL = f"""
+WITH m AS ({COLOR_METRICS_SQL})
+SELECT count(*)::BIGINT AS colors, {_round_sql("sum(share_pct) FILTER (WHERE position <= 3)", 1)} AS top3_share_pct,
+       max(color) FILTER (WHERE position = 1) AS leader, max(share_pct) FILTER (WHERE position = 1) AS leader_share_pct
+FROM m HAVING count(*) > 0
+"""
+
+COLOR_PRICE_SPREAD_SQL = f"""
+WITH m AS ({COLOR_METRICS_SQL})
+SELECT (SELECT color FROM m WHERE avg_price IS NOT NULL ORDER BY avg_price DESC, position LIMIT 1) AS premium_color,
+       max(avg_price) - min(avg_price) AS spread
+FROM m HAVING count(avg_price) > 0
+"""
+
+COLOR_POSITIONING_SQL = f"""
+WITH m AS ({COLOR_METRICS_SQL}),
+p AS (SELECT color FROM m WHERE avg_price IS NOT NULL ORDER BY avg_price DESC, position LIMIT 1)
+SELECT max(color) FILTER (WHERE position = 1) AS volume_leader, (SELECT color FROM p) AS price_leader,
+       coalesce(max(color) FILTER (WHERE position = 1) = (SELECT color FROM p), false) AS same_leader
+FROM m HAVING count(*) > 0
+"""
+
+COLOR_TABLE_SQL = f"""
+SELECT color, format('{{:,}}', volume) AS volume, records,
+       '$' || format('{{:,}}', round_even(avg_price, 0)::BIGINT) AS avg_price,
+       '$' || format('{{:,}}', round_even(min_price, 0)::BIGINT) AS min_price,
+       '$' || format('{{:,}}', round_even(max_price, 0)::BIGINT) AS max_price,
+       share_pct,
+       '$' || format('{{:,}}', round_even(revenue, 0)::HUGEINT) AS revenue,
+       position
+FROM ({COLOR_METRICS_SQL})
+"""

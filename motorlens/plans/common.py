@@ -23,3 +23,26 @@ def labelled(df: DataFrame, tables: SalesTables, dimension: str) -> DataFrame:
 
 def only_labelled(df: DataFrame, tables: SalesTables, dimension: str) -> DataFrame:
     return labelled(df, tables, dimension).where(F.col(dimension).isNotNull())
+
+
+# Reference SQL (DuckDB dialect) for the default selection, used as a CTE named
+# ``selected`` by the reports' reference queries.
+SELECTED_SALES_SQL = """
+WITH selected AS (
+    SELECT * FROM car_sales
+    WHERE year IS NOT NULL
+      AND region_id IN (SELECT id FROM region_lookup)
+      AND transmission_id IN (SELECT id FROM transmission_lookup)
+      AND sales_class_id IN (SELECT id FROM sales_class_lookup)
+)
+"""
+
+
+def labelled_sql(dimension: str) -> str:
+    """A CTE ``labelled`` of the selected rows with one dimension's label (inner join)."""
+    dim = DIMENSIONS[dimension]
+    return f"""
+, labelled AS (
+    SELECT s.*, d.{dimension} FROM selected s JOIN {dim.table} d ON s.{dim.foreign_key} = d.id
+)
+"""

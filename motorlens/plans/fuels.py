@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import argmax_rows
-from motorlens.plans.common import labelled, only_labelled
+from motorlens.plans.common import SELECTED_SALES_SQL, labelled, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
 
 
@@ -110,3 +110,83 @@ def fuel_premium_segment(sel: DataFrame, tables: SalesTables) -> DataFrame:
         ).cast("bigint").alias("premium_fuels")
     )
     return counted.select(avg_price.alias("avg_price"), "premium_fuels")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MEAN = "(sum(price_usd)::DOUBLE / count(price_usd)::DOUBLE)"
+_VOLUME = "coalesce(sum(sales_volume), 0)::BIGINT"
+
+
+def _round_sql(x: str, digits: int) -> str:
+    scale = 10**digits
+    return f"(round_even(({x}) * {scale}.0, 0) / {scale}.0)"
+
+
+_FUEL = SELECTED_SALES_SQL + labelled_sql("fuel_type")
+
+FUEL_METRICS_SQL = _FUEL + f"""
+SELECT fuel_type, {_VOLUME} AS volume, {_round_sql(_MEAN, 0)} AS avg_price,
+       count(DISTINCT year)::BIGINT AS years_present
+FROM labelled GROUP BY fuel_type
+"""
+
+FUEL_VOLUME_TREND_SQL = _FUEL + f"SELECT year, fuel_type, {_VOLUME} AS volume FROM labelled GROUP BY year, fuel_type"
+
+FUEL_PRICE_TREND_SQL = _FUEL + f"SELECT year, fuel_type, {_MEAN} AS avg_price FROM labelled GROUP BY year, fuel_type"
+
+FUEL_PRICE_VOLUME_SQL = _FUEL + f"""
+SELECT year, fuel_type, {_MEAN} AS avg_price, {_VOLUME} AS volume FROM labelled GROUP BY year, fuel_type
+"""
+
+FUEL_SHARE_SQL = _FUEL + f"""
+SELECT fuel_type, volume,
+       {_round_sql("volume::DOUBLE * 100.0 / nullif(sum(volume) OVER (), 0)::DOUBLE", 1)} AS share_pct
+FROM (SELECT fuel_type, {_VOLUME} AS volume FROM labelled GROUP BY fuel_type)
+"""
+
+FUEL_GROWTH_SQL = _FUEL + f"""
+, latest AS (SELECT max(year) AS y FROM selected)
+, per_fuel AS (
+    SELECT fuel_type,
+           count(*) FILTER (WHERE year = (SELECT y FROM latest)) AS rows_latest,
+           count(*) FILTER (WHERE year = (SELECT y FROM latest) - 1) AS rows_prev,
+           coalesce(sum(sales_volume) FILTER (WHERE year = (SELECT y FROM latest)), 0)::DOUBLE AS vol_latest,
+           coalesce(sum(sales_volume) FILTER (WHERE year = (SELECT y FROM latest) - 1), 0)::DOUBLE AS vol_prev,
+           (sum(price_usd) FILTER (WHERE year = (SELECT y FROM latest)))::DOUBLE
+             / (count(price_usd) FILTER (WHERE year = (SELECT y FROM latest)))::DOUBLE AS price_latest,
+           (sum(price_usd) FILTER (WHERE year = (SELECT y FROM latest) - 1))::DOUBLE
+             / (count(price_usd) FILTER (WHERE year = (SELECT y FROM latest) - 1))::DOUBLE AS price_prev
+    FROM labelled
+    WHERE year IN ((SELECT y FROM latest), (SELECT y FROM latest) - 1)
+    GROUP BY fuel_type
+)
+SELECT fuel_type,
+       CASE WHEN rows_latest > 0 AND rows_prev > 0
+            THEN {_round_sql("(vol_latest - vol_prev) / nullif(vol_prev, 0) * 100.0", 1)} END AS volume_growth_pct,
+       CASE WHEN rows_latest > 0 AND rows_prev > 0
+            THEN {_round_sql("(price_latest - price_prev) / nullif(price_prev, 0) * 100.0", 1)} END AS price_growth_pct
+FROM per_fuel
+WHERE (SELECT sum(rows_latest) FROM per_fuel) > 0 AND (SELECT sum(rows_prev) FROM per_fuel) > 0
+"""
+
+FUEL_LEADERS_SQL = f"""
+WITH share AS ({FUEL_SHARE_SQL}), growth AS ({FUEL_GROWTH_SQL})
+SELECT * FROM (SELECT 'largest' AS role, fuel_type, share_pct AS value FROM share
+               ORDER BY volume DESC, fuel_type LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'fastest_growing' AS role, fuel_type, volume_growth_pct AS value FROM growth
+               WHERE volume_growth_pct IS NOT NULL ORDER BY volume_growth_pct DESC, fuel_type LIMIT 1)
+"""
+
+FUEL_PREMIUM_SEGMENT_SQL = SELECTED_SALES_SQL + f"""
+, overall AS (SELECT {_MEAN} AS avg_price FROM selected)
+, above AS (
+    SELECT f.fuel_type FROM selected s LEFT JOIN fuel_type_lookup f ON s.fuel_type_id = f.id
+    WHERE s.price_usd::DOUBLE > (SELECT avg_price FROM overall)
+)
+SELECT (SELECT avg_price FROM overall) AS avg_price,
+       (count(DISTINCT fuel_type) + CASE WHEN count(*) FILTER (WHERE fuel_type IS NULL) > 0 THEN 1 ELSE 0 END)::BIGINT
+         AS premium_fuels
+FROM above
+"""

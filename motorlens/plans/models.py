@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import extreme_row
+from motorlens.plans.common import SELECTED_SALES_SQL
 
 
 def model_price_trend(sel: DataFrame) -> DataFrame:
@@ -98,3 +99,58 @@ def highest_revenue_year(sel: DataFrame) -> DataFrame:
 
 def lowest_revenue_year(sel: DataFrame) -> DataFrame:
     return extreme_row(_revenue_by(sel, "year"), "revenue", False, ["year"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MEAN = "(sum(price_usd)::DOUBLE / count(price_usd)::DOUBLE)"
+_VOLUME = "coalesce(sum(sales_volume), 0)::BIGINT"
+_REVENUE = "coalesce(sum(price_usd * sales_volume), 0)::DECIMAL(38,2)"
+
+MODEL_PRICE_TREND_SQL = SELECTED_SALES_SQL + f"""
+SELECT model, year, {_MEAN} AS avg_price FROM selected GROUP BY model, year
+"""
+
+MODEL_VOLUME_TREND_SQL = SELECTED_SALES_SQL + f"""
+SELECT model, year, {_VOLUME} AS volume FROM selected GROUP BY model, year
+"""
+
+MODEL_YEAR_SUMMARY_SQL = SELECTED_SALES_SQL + f"""
+SELECT model, year, count(*)::BIGINT AS records, {_VOLUME} AS volume, {_MEAN} AS avg_price,
+       {_REVENUE} AS revenue
+FROM selected GROUP BY model, year
+"""
+
+MODEL_KPIS_SQL = SELECTED_SALES_SQL + f"""
+, per_model AS (
+    SELECT model, count(*)::BIGINT AS records, {_MEAN} AS avg_price,
+           var_samp(price_usd::DOUBLE) AS price_variance, {_VOLUME} AS volume, {_REVENUE} AS revenue
+    FROM selected GROUP BY model
+)
+SELECT model, records, avg_price, price_variance, volume,
+       volume::DOUBLE * 100.0 / nullif(sum(volume) OVER (), 0)::DOUBLE AS share_pct, revenue
+FROM per_model
+"""
+
+
+def _extreme_sql(measure_sql: str, name: str, key: str, descending: bool) -> str:
+    order = "DESC" if descending else "ASC"
+    return SELECTED_SALES_SQL + f"""
+SELECT {key}, {name} FROM (SELECT {key}, {measure_sql} AS {name} FROM selected GROUP BY {key})
+ORDER BY {name} {order} NULLS LAST, {key} LIMIT 1
+"""
+
+
+HIGHEST_AVG_PRICE_MODEL_SQL = _extreme_sql(_MEAN, "avg_price", "model", True)
+LOWEST_AVG_PRICE_MODEL_SQL = _extreme_sql(_MEAN, "avg_price", "model", False)
+HIGHEST_VARIANCE_MODEL_SQL = _extreme_sql("var_samp(price_usd::DOUBLE)", "price_variance", "model", True)
+LOWEST_VARIANCE_MODEL_SQL = _extreme_sql("var_samp(price_usd::DOUBLE)", "price_variance", "model", False)
+HIGHEST_REVENUE_MODEL_SQL = _extreme_sql(_REVENUE, "revenue", "model", True)
+LOWEST_REVENUE_MODEL_SQL = _extreme_sql(_REVENUE, "revenue", "model", False)
+HIGHEST_REVENUE_YEAR_SQL = _extreme_sql(_REVENUE, "revenue", "year", True)
+LOWEST_REVENUE_YEAR_SQL = _extreme_sql(_REVENUE, "revenue", "year", False)
+
+TOP_SHARE_MODEL_SQL = f"""
+WITH k AS ({MODEL_KPIS_SQL})
+SELECT model, share_pct FROM k ORDER BY share_pct DESC NULLS LAST, model LIMIT 1
+"""

@@ -143,3 +143,52 @@ def view_region_volume(views: DataFrame, tables: SalesTables) -> DataFrame:
         F.coalesce(F.sum("_volume"), F.lit(0)).cast("bigint").alias("volume"),
         X.safe_divide(F.sum("_price_sum").cast("double"), F.sum("_price_n").cast("double")).alias("avg_price"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VIEW_SELECTION_SQL = """
+WITH v AS (
+    SELECT view_id, year_from, year_to, regions, transmissions, sales_classes,
+           CASE WHEN stocks IS NULL THEN NULL ELSE string_split(stocks, ',') END AS models
+    FROM saved_views
+)
+, ids AS (
+    SELECT v.view_id,
+           (SELECT list(id) FROM region_lookup r WHERE list_contains(v.regions, r.region)) AS region_ids,
+           (SELECT list(id) FROM transmission_lookup t WHERE list_contains(v.transmissions, t.transmission))
+             AS transmission_ids,
+           (SELECT list(id) FROM sales_class_lookup c WHERE list_contains(v.sales_classes, c.sales_class))
+             AS sales_class_ids
+    FROM v
+)
+, picked AS (
+    SELECT v.view_id, s.*
+    FROM v JOIN ids USING (view_id) JOIN car_sales s
+      ON (v.models IS NULL OR list_contains(v.models, s.model))
+     AND s.year BETWEEN v.year_from AND v.year_to
+     AND (len(v.regions) = 0 OR list_contains(coalesce(ids.region_ids, []), s.region_id))
+     AND (len(v.transmissions) = 0 OR list_contains(coalesce(ids.transmission_ids, []), s.transmission_id))
+     AND (len(v.sales_classes) = 0 OR list_contains(coalesce(ids.sales_class_ids, []), s.sales_class_id))
+)
+"""
+
+VIEW_TOTALS_SQL = _VIEW_SELECTION_SQL + """
+SELECT v.view_id, count(p.view_id)::BIGINT AS rows, coalesce(sum(p.sales_volume), 0)::BIGINT AS volume,
+       coalesce(sum(p.price_usd * p.sales_volume), 0)::DECIMAL(38,2) AS revenue,
+       sum(p.price_usd)::DOUBLE / nullif(count(p.price_usd), 0)::DOUBLE AS avg_price
+FROM saved_views v LEFT JOIN picked p ON p.view_id = v.view_id
+GROUP BY v.view_id
+"""
+
+VIEW_MODEL_PRICE_TREND_SQL = _VIEW_SELECTION_SQL + """
+SELECT view_id, model, year, sum(price_usd)::DOUBLE / nullif(count(price_usd), 0)::DOUBLE AS avg_price
+FROM picked GROUP BY view_id, model, year
+"""
+
+VIEW_REGION_VOLUME_SQL = _VIEW_SELECTION_SQL + """
+SELECT p.view_id, r.region, coalesce(sum(p.sales_volume), 0)::BIGINT AS volume,
+       sum(p.price_usd)::DOUBLE / nullif(count(p.price_usd), 0)::DOUBLE AS avg_price
+FROM picked p JOIN region_lookup r ON p.region_id = r.id
+GROUP BY p.view_id, r.region
+"""

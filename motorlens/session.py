@@ -64,3 +64,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path the streaming file source accepts: folders as they are; a single file as a
+    glob in its folder that matches only that file (new files appear beside it)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        name = hpath.getName()
+        return f"{hpath.getParent().toString()}/{name[:-1]}[{name[-1]}]"
+    return path

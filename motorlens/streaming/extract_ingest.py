@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motorlens.session import stream_source
+
 from motorlens.sources.extract import (
     RECORD_COLUMNS,
     REJECT_COLUMNS,
@@ -34,7 +36,11 @@ from motorlens.sources.extract import (
 OUTPUT_COLUMNS = ("kind", *RECORD_COLUMNS, "reason", "line")
 
 
-def _as_output(df: DataFrame, kind: str) -> DataFrame:
+def _as_output(df: DataFrame, kind: str, like: DataFrame) -> DataFrame:
+    """``df`` in the output layout; columns it lacks are typed nulls taken from ``like``."""
+    types = {f.name: f.dataType for f in like.schema.fields}
+    types.update({f.name: f.dataType for f in df.schema.fields})
+    types["reason"] = types["line"] = "string"
     cols = []
     for c in OUTPUT_COLUMNS:
         if c == "kind":
@@ -42,7 +48,7 @@ def _as_output(df: DataFrame, kind: str) -> DataFrame:
         elif c in df.columns:
             cols.append(F.col(c))
         else:
-            cols.append(F.lit(None).alias(c))
+            cols.append(F.lit(None).cast(types[c]).alias(c))
     return df.select(*cols)
 
 
@@ -52,10 +58,9 @@ def ingest_stream(lines: DataFrame) -> DataFrame:
     unique = distinct_lines(lines.select("file_name", "line_no", "line"))
     headers = header_table(unique)
     parsed = parse_lines(unique, headers)
-    records = _as_output(records_of(parsed), "record")
-    rejects = _as_output(file_rejects(headers).unionByName(line_rejects(parsed)), "reject")
-    schema_cast = records.schema
-    rejects = rejects.select(*[F.col(f.name).cast(f.dataType) for f in schema_cast.fields])
+    good = records_of(parsed)
+    records = _as_output(good, "record", good)
+    rejects = _as_output(file_rejects(headers).unionByName(line_rejects(parsed)), "reject", good)
     return records.unionByName(rejects)
 
 
@@ -74,6 +79,7 @@ def start_extract_ingest(
     """
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
+    source_path = stream_source(spark, source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     out = ingest_stream(reader.parquet(source_path))

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motorlens.session import stream_source
+
 from motorlens.functions import expressions as X
 from motorlens.operators.filters import filter_sales
+from motorlens.plans.common import SELECTED_SALES_SQL
 from motorlens.schema import DEFAULT_SELECTION, Selection
 from motorlens.sources.tables import SalesTables, conform_sales
 
@@ -38,6 +41,7 @@ def start_model_volume(
 ) -> StreamingQuery:
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema)
+    source_path = stream_source(spark, source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = running_model_volume(reader.parquet(source_path), tables)
@@ -59,3 +63,10 @@ def read_model_volume(spark: SparkSession, output_path: str) -> DataFrame:
     df = spark.read.parquet(output_path)
     newest = df.agg(F.max("epoch")).scalar()
     return df.where(F.col("epoch") == newest).select("model", "year", "volume", "records")
+
+
+# Reference SQL (DuckDB): the batch result the stream converges to.
+STREAMING_MODEL_VOLUME_SQL = SELECTED_SALES_SQL + """
+SELECT model, year, coalesce(sum(sales_volume), 0)::BIGINT AS volume, count(*)::BIGINT AS records
+FROM selected GROUP BY model, year
+"""
