@@ -18,8 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from motorlens.schema import SALES_FIELDS
 from motorlens.session import stream_source
 
 from motorlens.sources.extract import (
@@ -35,6 +37,14 @@ from motorlens.sources.extract import (
 
 OUTPUT_COLUMNS = ("kind", *RECORD_COLUMNS, "reason", "line")
 
+# Layout of the output table; reading with it works before the first file exists.
+OUTPUT_SCHEMA = T.StructType(
+    [T.StructField("kind", T.StringType())]
+    + [T.StructField(c, T.StringType() if c in ("file_name", "model") else T.LongType()) for c in RECORD_COLUMNS[:3]]
+    + [T.StructField(n, t) for n, t in SALES_FIELDS if n != "model" and n != "loaded_at"]
+    + [T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())]
+)
+
 
 def _as_output(df: DataFrame, kind: str, like: DataFrame) -> DataFrame:
     """``df`` in the output layout; columns it lacks are typed nulls taken from ``like``."""
@@ -96,7 +106,7 @@ def start_extract_ingest(
 
 def read_ingested(spark: SparkSession, output_path: str) -> tuple[DataFrame, DataFrame]:
     """(records, rejects) of an ingestion output table, read through its commit log."""
-    df = spark.read.parquet(output_path)
+    df = spark.read.schema(OUTPUT_SCHEMA).parquet(output_path)
     records = df.where(F.col("kind") == "record").select(
         *[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in RECORD_COLUMNS]
     )

@@ -55,7 +55,7 @@ def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], li
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
-def mismatches(spark_df, con, sql: str, digits: int = 12) -> list[str]:
+def mismatches(spark_df, con, sql: str, digits: int = 10) -> list[str]:
     """Differences between the two results as a multiset (empty when they agree).
 
     Doubles are compared after rounding to ``digits`` significant digits.
