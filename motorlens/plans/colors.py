@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import argmax_rows, number_small
+from motorlens.operators.windows import share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
 
@@ -27,9 +28,7 @@ def color_metrics(sel: DataFrame, tables: SalesTables) -> DataFrame:
         F.max("price_usd").alias("max_price"),
         X.revenue_sum().alias("revenue"),
     )
-    total = F.sum("volume").over(Window.partitionBy())
-    share = X.round_half_even(X.safe_divide(F.col("volume") * F.lit(100.0), total.cast("double")), 1)
-    with_share = per_color.withColumn("share_pct", share)
+    with_share = share_of_total(per_color, "volume", digits=1)
     return number_small(with_share, [F.col("volume").desc(), F.col("color").asc()]).select(*METRIC_COLUMNS)
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import argmax_rows
+from motorlens.operators.windows import period_growth, share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL, labelled, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
 
@@ -38,14 +39,7 @@ def fuel_price_volume(sel: DataFrame, tables: SalesTables) -> DataFrame:
 def fuel_share(sel: DataFrame, tables: SalesTables) -> DataFrame:
     """Units and share of units per fuel (1 decimal); unlabelled rows are outside the total."""
     per_fuel = only_labelled(sel, tables, "fuel_type").groupBy("fuel_type").agg(X.volume_sum().alias("volume"))
-    total = F.sum("volume").over(Window.partitionBy())
-    share = X.safe_divide(F.col("volume") * F.lit(100.0), total.cast("double"))
-    return per_fuel.select("fuel_type", "volume", X.round_half_even(share, 1).alias("share_pct"))
-
-
-def _growth(latest, previous):
-    # (latest - previous) / previous x 100, then 1 decimal; a zero base gives null.
-    return X.round_half_even(X.safe_divide(latest - previous, previous) * F.lit(100.0), 1)
+    return share_of_total(per_fuel, "volume", digits=1)
 
 
 def fuel_growth(sel: DataFrame, tables: SalesTables) -> DataFrame:
@@ -56,34 +50,12 @@ def fuel_growth(sel: DataFrame, tables: SalesTables) -> DataFrame:
     zero base gives a null rate.
     """
     latest = sel.agg(F.max("year")).scalar()
-    rows = only_labelled(sel.where(F.col("year").isin(latest, latest - 1)), tables, "fuel_type")
-    is_latest = F.col("year") == latest
-    is_prev = F.col("year") == latest - 1
-
-    def when_in(cond, col):
-        return F.when(cond, F.col(col))
-
-    per_fuel = rows.groupBy("fuel_type").agg(
-        F.count(F.when(is_latest, 1)).alias("_rows_latest"),
-        F.count(F.when(is_prev, 1)).alias("_rows_prev"),
-        F.sum(when_in(is_latest, "sales_volume")).alias("_vol_latest"),
-        F.sum(when_in(is_prev, "sales_volume")).alias("_vol_prev"),
-        X.mean_of(when_in(is_latest, "price_usd")).alias("_price_latest"),
-        X.mean_of(when_in(is_prev, "price_usd")).alias("_price_prev"),
-    )
-    everywhere = Window.partitionBy()
-    both_years = (F.sum("_rows_latest").over(everywhere) > 0) & (F.sum("_rows_prev").over(everywhere) > 0)
-    present = (F.col("_rows_latest") > 0) & (F.col("_rows_prev") > 0)
-    vol_latest = F.coalesce(F.col("_vol_latest"), F.lit(0)).cast("double")
-    vol_prev = F.coalesce(F.col("_vol_prev"), F.lit(0)).cast("double")
-    return (
-        per_fuel.withColumn("_keep", both_years)
-        .where(F.col("_keep"))
-        .select(
-            "fuel_type",
-            F.when(present, _growth(vol_latest, vol_prev)).alias("volume_growth_pct"),
-            F.when(present, _growth(F.col("_price_latest"), F.col("_price_prev"))).alias("price_growth_pct"),
-        )
+    return period_growth(
+        only_labelled(sel, tables, "fuel_type"),
+        "fuel_type",
+        "year",
+        {"volume_growth_pct": ("sum", "sales_volume"), "price_growth_pct": ("mean", "price_usd")},
+        latest=latest,
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import extreme_row
+from motorlens.operators.windows import share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL
 
 
@@ -44,9 +45,8 @@ def model_kpis(sel: DataFrame) -> DataFrame:
         X.revenue_sum().alias("revenue"),
     )
     total = per_model.agg(F.sum("volume")).scalar()
-    share = X.safe_divide(F.col("volume") * F.lit(100.0), total.cast("double"))
-    return per_model.select(
-        "model", "records", "avg_price", "price_variance", "volume", share.alias("share_pct"), "revenue"
+    return share_of_total(per_model, "volume", total=total).select(
+        "model", "records", "avg_price", "price_variance", "volume", "share_pct", "revenue"
     )
 
 

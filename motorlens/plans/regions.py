@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import argmax_rows, number_small
+from motorlens.operators.windows import share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
 
@@ -45,16 +46,15 @@ def region_summary(sel: DataFrame, tables: SalesTables) -> DataFrame:
         X.price_stddev().alias("price_stddev"),
         F.count_distinct("model").alias("models"),
     )
-    total = F.sum("volume").over(Window.partitionBy())
-    share = X.safe_divide(F.col("volume") * F.lit(100.0), total.cast("double"))
-    return per_region.select(
+    with_share = share_of_total(per_region, "volume", "_share")
+    return with_share.select(
         "region",
         "volume",
         X.round_half_even("avg_volume", 2).alias("avg_volume"),
         X.round_half_even("avg_price", 2).alias("avg_price"),
         X.round_half_even("price_stddev", 2).alias("price_stddev"),
         F.col("models").cast("bigint").alias("models"),
-        X.round_half_even(share, 1).alias("share_pct"),
+        X.round_half_even("_share", 1).alias("share_pct"),
     )
 
 
