@@ -15,8 +15,9 @@ instead finds each target rank by counting:
    interpolated linearly.
 
 Groups no larger than ``full_range_rows`` skip the bracket and count their whole range.
-Every bracket is verified; a (group, target) whose bracket misses its rank is recounted
-over the group's whole range, so results are always exact.
+The picks (one small row per group and target) are written to the checkpoint folder and
+verified; a group whose bracket missed a rank is recounted over its whole range, so
+results are always exact. Building the result therefore runs the two passes eagerly.
 
 The quantile at p is the value at 0-based position p x (n - 1) of the ascending values,
 interpolated linearly between neighbours; repeats count.
@@ -29,11 +30,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlens.session import materialize
+
 
 DEFAULT_ACCURACY = 10_000
 # Groups up to this many values are counted over their whole range. Above it the sketch's
-# bracket (3 / accuracy either side of p) provably holds both neighbouring ranks.
-DEFAULT_FULL_RANGE_ROWS = 10_000
+# bracket (3 / accuracy either side of p, rank error at most n / accuracy) provably holds
+# both neighbouring ranks: 2n / accuracy >= p once n >= accuracy / 2.
+DEFAULT_FULL_RANGE_ROWS = 5_000
 
 
 def _values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
@@ -91,17 +95,19 @@ def exact_quantiles(
     keys: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     full_range_rows: int = DEFAULT_FULL_RANGE_ROWS,
+    bracket_margin: float | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
 
     Returns ``keys``, ``n`` (non-null values) and one double column per entry of ``probs``
     (``{"q1": 0.25, ...}``). Null and NaN values are ignored; groups without values are
-    omitted.
+    omitted. ``bracket_margin`` (default 3 / accuracy) is the rank fraction added on each
+    side of a target to form its bracket.
     """
     keys = list(keys)
     names = list(probs)
     ps = [float(probs[n]) for n in names]
-    margin = 3.0 / accuracy
+    margin = 3.0 / accuracy if bracket_margin is None else bracket_margin
     lo_ps = [p - margin for p in ps]
     hi_ps = [p + margin for p in ps]
     grid = sorted({min(max(p, 0.0), 1.0) for p in lo_ps + hi_ps})
@@ -140,20 +146,23 @@ def exact_quantiles(
     )
     picked = _pick(_counts(hits, keys), keys, ps)
 
-    # A bracket that misses its rank (never expected) sends its whole group to a recount
-    # over the full range.
+    # The picks (one row per group and bracket) are written once; a bracket that missed
+    # its rank (never expected) sends its whole group to a recount over the full range.
+    picked = materialize(picked, "quantile_picks")
     found = F.lit(True)
     for t in range(len(ps)):
         covers = F.col(f"_v0_{t}").isNotNull() & F.col(f"_v1_{t}").isNotNull()
         found = found & ((F.col("_t") != t) | covers)
     missed = picked.where(~found).select(*keys).distinct()
-    recount = _join_on(v, missed, keys, "left_semi")
-    recount = _join_on(recount, stats.select(*keys, "_n"), keys, "inner").select(
-        *keys, "_n", F.lit(-1).alias("_t"), F.col("_v").alias("_val")
-    )
-    repicked = _pick(_counts(recount, keys), keys, ps)
-    kept = _join_on(picked, missed, keys, "left_anti")
-    result = kept.unionByName(repicked)
+    if missed.isEmpty():
+        result = picked
+    else:
+        recount = _join_on(v, missed, keys, "left_semi")
+        recount = _join_on(recount, stats.select(*keys, "_n"), keys, "inner").select(
+            *keys, "_n", F.lit(-1).alias("_t"), F.col("_v").alias("_val")
+        )
+        repicked = _pick(_counts(recount, keys), keys, ps)
+        result = _join_on(picked, missed, keys, "left_anti").unionByName(repicked)
 
     cols = []
     for t, name in enumerate(names):

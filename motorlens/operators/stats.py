@@ -177,26 +177,34 @@ def bin_edges(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
     return b.select(*[e.alias(f"e{k}") for k, e in enumerate(edges)])
 
 
-def equal_width_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
-    """Add ``bin`` (1..bins), ``lower`` and ``upper``: the right-closed band of each value.
+def bin_bounds(edges: DataFrame, bins: int = 5) -> DataFrame:
+    """``(bin, lower, upper)`` rows from the one-row edges table of ``bin_edges``."""
+    rows = [
+        F.struct(F.lit(k).alias("bin"), F.col(f"e{k - 1}").alias("lower"), F.col(f"e{k}").alias("upper"))
+        for k in range(1, bins + 1)
+    ]
+    return edges.select(F.inline(F.array(*rows)))
+
 
-    The edges are one row joined on a constant (broadcast); rows with a null value get no
-    band.
+def assign_bins(df: DataFrame, column: str, bins: int = 5, edges: DataFrame | None = None) -> DataFrame:
+    """Add ``bin`` (1..bins): the right-closed band of each value; null values get none.
+
+    The edges are one row joined on a constant (broadcast).
     """
-    edges = bin_edges(df, column, bins)
+    edges = bin_edges(df, column, bins) if edges is None else edges
     j = attach_group_stats(df, edges, [])
     x = F.col(column).cast("double")
     band = F.lit(1)
     for k in range(1, bins):
         band = band + F.when(x > F.col(f"e{k}"), 1).otherwise(0)
-    band = F.when(x.isNotNull(), band)
-    lower = F.lit(None).cast("double")
-    upper = F.lit(None).cast("double")
-    for k in range(1, bins + 1):
-        lower = F.when(band == k, F.col(f"e{k - 1}")).otherwise(lower)
-        upper = F.when(band == k, F.col(f"e{k}")).otherwise(upper)
-    out = j.withColumn("bin", band.cast("int")).withColumn("lower", lower).withColumn("upper", upper)
-    return out.drop(*[f"e{k}" for k in range(bins + 1)])
+    return j.withColumn("bin", F.when(x.isNotNull(), band).cast("int")).drop(*[f"e{k}" for k in range(bins + 1)])
+
+
+def equal_width_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
+    """Add ``bin`` (1..bins), ``lower`` and ``upper``: the right-closed band of each value."""
+    edges = bin_edges(df, column, bins)
+    bounds = bin_bounds(edges, bins)
+    return assign_bins(df, column, bins, edges).join(bounds, "bin", "left")
 
 
 def box_fences(

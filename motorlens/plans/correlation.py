@@ -16,7 +16,9 @@ from motorlens.operators.stats import (
     correlation_insights as tag_insights,
     correlation_matrix,
     correlation_summary as summarize_pairs,
-    equal_width_bins,
+    assign_bins,
+    bin_bounds,
+    bin_edges,
     linear_trend,
     pair_correlation,
     significant_correlations as significant_pairs,
@@ -105,8 +107,11 @@ def price_mileage_trend(points: DataFrame) -> DataFrame:
 
 def price_by_mileage_band(points: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
     """Price box figures in each of five equal-width mileage bands."""
-    banded = equal_width_bins(points.select("mileage_km", "price_usd"), "mileage_km", 5)
-    return box_summary(banded, ["bin", "lower", "upper"], "price_usd", full_range_rows).select(
+    pts = points.select("mileage_km", "price_usd")
+    edges = bin_edges(pts, "mileage_km", 5)
+    banded = assign_bins(pts, "mileage_km", 5, edges).select("bin", "price_usd")
+    boxes = box_summary(banded, ["bin"], "price_usd", full_range_rows)
+    return boxes.join(bin_bounds(edges, 5), "bin", "inner").select(
         "bin", "lower", "upper", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
     )
 

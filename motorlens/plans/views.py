@@ -63,13 +63,25 @@ def sales_cells(sales: DataFrame, always: Sequence[str], rollable: Sequence[str]
     ``rollable`` is also rolled up (``_g_k`` = 1 where k means "any")."""
     always, rollable = list(always), list(rollable)
     sets = [always + list(sub) for r in range(len(rollable) + 1) for sub in combinations(rollable, r)]
-    rows = sales.where(F.col("year").isNotNull())
-    return rows.groupingSets(sets, *always, *rollable).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("sales_volume").alias("_volume"),
-        F.sum("price_usd").alias("_price_sum"),
-        F.count("price_usd").alias("_price_n"),
-        F.sum(X.revenue_of()).alias("_revenue"),
+    # First the finest cells (one pass over the rows, combined map-side), then the roll-ups
+    # over those cells, so grouping sets multiply cells rather than rows.
+    finest = (
+        sales.where(F.col("year").isNotNull())
+        .groupBy(*always, *rollable)
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.sum("sales_volume").alias("_volume"),
+            F.sum("price_usd").alias("_price_sum"),
+            F.count("price_usd").alias("_price_n"),
+            F.sum(X.revenue_of()).alias("_revenue"),
+        )
+    )
+    return finest.groupingSets(sets, *always, *rollable).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum("_volume").alias("_volume"),
+        F.sum("_price_sum").alias("_price_sum"),
+        F.sum("_price_n").alias("_price_n"),
+        F.sum("_revenue").alias("_revenue"),
         *[(1 - F.grouping(k)).cast("boolean").alias(f"_kept_{k}") for k in rollable],
     )
 

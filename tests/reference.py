@@ -8,7 +8,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,28 +20,36 @@ def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.{digits}g}") + 0.0
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+    if getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     return v
 
 
-def rows_of(records: list[tuple], digits: int) -> list[tuple]:
-    return sorted((tuple(_norm(x, digits) for x in r) for r in records), key=repr)
+def _sort_key(row: tuple):
+    exact = tuple(repr(x) for x in row if not isinstance(x, float))
+    approx = tuple(x for x in row if isinstance(x, float))
+    return exact, approx
+
+
+def rows_of(records: list[tuple]) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -55,23 +62,18 @@ def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], li
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
-def mismatches(spark_df, con, sql: str, digits: int = 10) -> list[str]:
+def mismatches(spark_df, con, sql: str, rel: float = 1e-9) -> list[str]:
     """Differences between the two results as a multiset (empty when they agree).
 
-    Doubles are compared after rounding to ``digits`` significant digits.
+    Rows are sorted on their exact values, then their doubles; doubles must agree to a
+    relative ``rel`` (the engines sum in different orders).
     """
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(con, sql)
-    problems = []
     if s_cols != d_cols:
-        problems.append(f"columns differ: {s_cols} vs {d_cols}")
-        return problems
-    a, b = rows_of(s_rows, digits), rows_of(d_rows, digits)
+        return [f"columns differ: {s_cols} vs {d_cols}"]
+    a, b = rows_of(s_rows), rows_of(d_rows)
     if len(a) != len(b):
-        problems.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
-    sa, sb = pd.Series(a, dtype=object).value_counts(), pd.Series(b, dtype=object).value_counts()
-    only_a = [r for r in sa.index if sb.get(r, 0) != sa[r]]
-    only_b = [r for r in sb.index if sa.get(r, 0) != sb[r]]
-    if only_a or only_b:
-        problems.append(f"spark only: {only_a[:3]}; reference only: {only_b[:3]}")
-    return problems
+        return [f"row counts differ: spark {len(a)} vs reference {len(b)}"]
+    bad = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_same(p, q, rel) for p, q in zip(x, y))]
+    return [f"{len(bad)} rows differ, first: spark {bad[0][0]} vs reference {bad[0][1]}"] if bad else []
