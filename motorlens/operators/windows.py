@@ -59,8 +59,9 @@ def period_growth(
             agg = F.coalesce(F.sum(value), F.lit(0)).cast("double") if kind == "sum" else X.mean_of(value)
             aggs.append(agg.alias(f"_m{i}_{tag}"))
     per_key = rows.groupBy(key).agg(*aggs)
-    everywhere = Window.partitionBy()
-    both_periods = (F.sum("_rows_latest").over(everywhere) > 0) & (F.sum("_rows_prev").over(everywhere) > 0)
+    # Whether both periods have rows at all: one scalar subquery over the per-key table.
+    counts = per_key.agg(F.sum("_rows_latest").alias("_l"), F.sum("_rows_prev").alias("_p"))
+    both_periods = counts.select((F.col("_l") > 0) & (F.col("_p") > 0)).scalar()
     present = (F.col("_rows_latest") > 0) & (F.col("_rows_prev") > 0)
     out = []
     for i, name in enumerate(measures):
@@ -69,7 +70,7 @@ def period_growth(
         if digits is not None:
             rate = X.round_half_even(rate, digits)
         out.append(F.when(present, rate).alias(name))
-    return per_key.withColumn("_keep", both_periods).where(F.col("_keep")).select(key, *out)
+    return per_key.where(both_periods).select(key, *out)
 
 
 def group_shares(df: DataFrame, keys: Sequence[str], column: str, digits: int | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from motorlens.schema import PRICE_TYPE, SOURCE_HEADERS
+from motorlens.schema import PRICE_TYPE, SALES_FIELDS, SOURCE_HEADERS
 
 # Text that stands for a missing number, compared after trimming spaces.
 MISSING_MARKERS: tuple[str, ...] = ("", "NaN", "nan", "n/a", "NULL")
@@ -55,6 +56,12 @@ RECORD_COLUMNS: tuple[str, ...] = (
 )
 REJECT_COLUMNS: tuple[str, ...] = ("file_name", "line_no", "reason", "line")
 
+# Layout of a written records table (year is its partition column).
+RECORD_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(n, t) for n, t in SALES_FIELDS if n != "loaded_at"]
+)
+
 
 def strip_carriage_return(line: Column) -> Column:
     """Remove one trailing carriage return."""
@@ -190,5 +197,4 @@ def write_records(records: DataFrame, path: str) -> None:
 
 def read_records(spark, path: str) -> DataFrame:
     """Read a records table written by ``write_records`` back in record column order."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in RECORD_COLUMNS])
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)

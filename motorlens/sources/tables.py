@@ -11,8 +11,38 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from motorlens.schema import DIMENSIONS, SALES_FIELDS
+from pyspark.sql import types as T
+
+from motorlens.schema import DIMENSIONS, SALES_FIELDS, SALES_SCHEMA
+
+# Declared layouts of the dataset's tables. Reading with a declared schema skips the
+# footer-reading job that schema inference would start for every table on every query.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "car_sales": SALES_SCHEMA,
+    "saved_views": T.StructType(
+        [
+            T.StructField("view_id", T.LongType()),
+            T.StructField("stocks", T.StringType()),
+            T.StructField("regions", T.ArrayType(T.StringType())),
+            T.StructField("transmissions", T.ArrayType(T.StringType())),
+            T.StructField("sales_classes", T.ArrayType(T.StringType())),
+            T.StructField("year_from", T.IntegerType()),
+            T.StructField("year_to", T.IntegerType()),
+            T.StructField("requested_at", T.TimestampType()),
+        ]
+    ),
+    "sales_extract_lines": T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("line_no", T.LongType()),
+            T.StructField("line", T.StringType()),
+        ]
+    ),
+    **{
+        dim.table: T.StructType([T.StructField(name, T.StringType()), T.StructField("id", T.IntegerType())])
+        for name, dim in DIMENSIONS.items()
+    },
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +50,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """One table of a dataset folder, with its declared schema when it has one."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def conform_sales(df: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motorlens.schema import SALES_FIELDS
 from motorlens.session import stream_source
+from motorlens.sources.tables import TABLE_SCHEMAS
 
 from motorlens.sources.extract import (
     RECORD_COLUMNS,
@@ -87,8 +88,7 @@ def start_extract_ingest(
     With ``available_now`` the query processes what is there and stops; otherwise it keeps
     polling for new files. Restarting with the same checkpoint resumes where it stopped.
     """
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS["sales_extract_lines"])
     source_path = stream_source(spark, source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

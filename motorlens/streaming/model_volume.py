@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from motorlens.session import stream_source
@@ -18,7 +19,19 @@ from motorlens.functions import expressions as X
 from motorlens.operators.filters import filter_sales
 from motorlens.plans.common import SELECTED_SALES_SQL
 from motorlens.schema import DEFAULT_SELECTION, Selection
-from motorlens.sources.tables import SalesTables, conform_sales
+from motorlens.sources.tables import TABLE_SCHEMAS, SalesTables, conform_sales
+
+
+# Layout of the written totals; ``epoch`` is the micro-batch folder.
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
 
 
 def running_model_volume(stream: DataFrame, tables: SalesTables, sel: Selection = DEFAULT_SELECTION) -> DataFrame:
@@ -39,8 +52,7 @@ def start_model_volume(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(TABLE_SCHEMAS["car_sales"])
     source_path = stream_source(spark, source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -60,7 +72,7 @@ def start_model_volume(
 
 def read_model_volume(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest complete table written by the stream."""
-    df = spark.read.parquet(output_path)
+    df = spark.read.schema(TOTALS_SCHEMA).parquet(output_path)
     newest = df.agg(F.max("epoch")).scalar()
     return df.where(F.col("epoch") == newest).select("model", "year", "volume", "records")
 
