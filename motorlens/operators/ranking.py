@@ -70,14 +70,20 @@ def number_small(df: DataFrame, order: Sequence[Column], name: str = "position")
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..n in ``order`` for results of any size.
 
-    The rows are range-partitioned and sorted; every partition numbers its own rows and
-    adds the row count of the partitions before it (a table with one row per partition).
-    ``order`` must be a total order (unique keys), or equal keys get arbitrary numbers.
+    The rows are range-partitioned and sorted, and each is tagged with its partition and
+    its place there; that tagged table is written once (under the checkpoint folder), so
+    the per-partition counts and the rows come from the same data even if an executor is
+    lost. Each row's number is its place plus the row count of the partitions before it (a
+    table with one row per partition). ``order`` must be a total order (unique keys), or
+    equal keys get arbitrary numbers.
     """
-    ranked = (
+    from motorlens.session import materialize
+
+    ranked = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "row_numbers",
     )
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_row").alias("_first"))
     offsets = sizes.withColumn(

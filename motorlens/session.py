@@ -63,13 +63,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stream_source(spark: SparkSession, path: str) -> str:
-    """A path the streaming file source accepts: folders as they are; a single file as a
-    glob in its folder that matches only that file (new files appear beside it)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        name = hpath.getName()
-        return f"{hpath.getParent().toString()}/{name[:-1]}[{name[-1]}]"
-    return path
+def stream_source(path: str) -> str:
+    """A path the streaming file source accepts for a table stored either as one file or
+    as a folder of files: a glob matching exactly that name, so the stream lists the file
+    itself or every file inside the folder. A path that is already a pattern is kept."""
+    path = path.rstrip("/")
+    folder, _, name = path.rpartition("/")
+    if any(ch in name for ch in "*?[{"):
+        return path  # already a pattern
+    return f"{folder}/{name[:-1]}[{name[-1]}]"

@@ -89,7 +89,7 @@ def start_extract_ingest(
     polling for new files. Restarting with the same checkpoint resumes where it stopped.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS["sales_extract_lines"])
-    source_path = stream_source(spark, source_path)
+    source_path = stream_source(source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     out = ingest_stream(reader.parquet(source_path))

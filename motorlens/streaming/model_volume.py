@@ -53,7 +53,7 @@ def start_model_volume(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(TABLE_SCHEMAS["car_sales"])
-    source_path = stream_source(spark, source_path)
+    source_path = stream_source(source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = running_model_volume(reader.parquet(source_path), tables)
