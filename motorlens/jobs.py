@@ -246,6 +246,10 @@ def view_region_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_region_volume(*_views(spark, data_dir))
 
 
+def view_fuel_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.view_fuel_share(*_views(spark, data_dir))
+
+
 # ------------------------------------------------------------------ catalog and raw data
 
 

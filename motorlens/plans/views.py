@@ -157,6 +157,25 @@ def view_region_volume(views: DataFrame, tables: SalesTables) -> DataFrame:
     )
 
 
+
+def view_fuel_share(views: DataFrame, tables: SalesTables) -> DataFrame:
+    """Units and share of units (1 decimal) per (view, fuel label) for every saved view.
+
+    The share divides by the units of the view's labelled fuel rows, like the dashboard's
+    fuel share; rows without a fuel label form no group and stay outside the total.
+    """
+    keys = view_keys(views, tables)
+    cells = sales_cells(tables.sales, ["year", "fuel_type_id"], VIEW_KEYS)
+    matched = _match(keys, cells, VIEW_KEYS).select("view_id", F.col("fuel_type_id").alias("_fid"), "_volume")
+    fuels_ = tables.lookup("fuel_type").select(F.col("id").alias("_fid"), F.col("label").alias("fuel_type"))
+    per_fuel = matched.join(fuels_, "_fid", "inner").groupBy("view_id", "fuel_type").agg(
+        F.coalesce(F.sum("_volume"), F.lit(0)).cast("bigint").alias("volume")
+    )
+    totals = per_fuel.groupBy("view_id").agg(F.sum("volume").alias("_total"))
+    share = X.round_half_even(X.safe_divide(F.col("volume") * F.lit(100.0), F.col("_total").cast("double")), 1)
+    return per_fuel.join(totals, "view_id").select("view_id", "fuel_type", "volume", share.alias("share_pct"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _VIEW_SELECTION_SQL = """
@@ -204,3 +223,15 @@ SELECT p.view_id, r.region, coalesce(sum(p.sales_volume), 0)::BIGINT AS volume,
 FROM picked p JOIN region_lookup r ON p.region_id = r.id
 GROUP BY p.view_id, r.region
 """
+
+VIEW_FUEL_SHARE_SQL = _VIEW_SELECTION_SQL + """
+, per_fuel AS (
+    SELECT p.view_id, f.fuel_type, coalesce(sum(p.sales_volume), 0)::BIGINT AS volume
+    FROM picked p JOIN fuel_type_lookup f ON p.fuel_type_id = f.id
+    GROUP BY p.view_id, f.fuel_type
+)
+SELECT view_id, fuel_type, volume,
+       round_even(volume::DOUBLE * 100.0 / nullif(sum(volume) OVER (PARTITION BY view_id), 0)::DOUBLE * 10.0, 0) / 10.0
+         AS share_pct
+FROM per_fuel
+"""

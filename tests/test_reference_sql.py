@@ -63,6 +63,7 @@ CASES = {
     "view_totals": (jobs.view_totals, views.VIEW_TOTALS_SQL),
     "view_model_price_trend": (jobs.view_model_price_trend, views.VIEW_MODEL_PRICE_TREND_SQL),
     "view_region_volume": (jobs.view_region_volume, views.VIEW_REGION_VOLUME_SQL),
+    "view_fuel_share": (jobs.view_fuel_share, views.VIEW_FUEL_SHARE_SQL),
     "streaming_model_volume": (jobs.streaming_model_volume, model_volume.STREAMING_MODEL_VOLUME_SQL),
 }
 
