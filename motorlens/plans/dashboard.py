@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,39 +13,50 @@ from motorlens.schema import DEFAULT_SELECTION, Selection
 from motorlens.sources.tables import SalesTables
 
 
-def dashboard_sections(tables: SalesTables, sel: Selection = DEFAULT_SELECTION) -> dict[str, DataFrame]:
-    """Every section of the dashboard for one selection, as lazy DataFrames.
+def dashboard_sections(
+    tables: SalesTables, sel: Selection = DEFAULT_SELECTION, parallelism: int = 4
+) -> dict[str, DataFrame]:
+    """Every section of the dashboard for one selection, as DataFrames.
 
     Sections share nothing but the selection's plan: each scans only the columns it needs,
-    which at scale is cheaper than caching the whole selection.
+    which at scale is cheaper than caching the whole selection. Some sections run stages
+    while they are built (trims, quantile picks); they are built from ``parallelism``
+    threads, so their Spark jobs run side by side in the session.
     """
     rows = selected(tables, sel)
-    points = correlation.correlation_input(rows)
-    return {
-        "selection_totals": catalog.selection_totals(rows),
-        "model_price_trend": models.model_price_trend(rows),
-        "model_volume_trend": models.model_volume_trend(rows),
-        "model_price_distribution": distribution.model_price_distribution(rows),
-        "model_kpis": models.model_kpis(rows),
-        "highest_revenue_year": models.highest_revenue_year(rows),
-        "lowest_revenue_year": models.lowest_revenue_year(rows),
-        "region_summary": regions.region_summary(rows, tables),
-        "region_table": regions.region_table(rows, tables),
-        "fuel_metrics": fuels.fuel_metrics(rows, tables),
-        "fuel_price_volume": fuels.fuel_price_volume(rows, tables),
-        "fuel_share": fuels.fuel_share(rows, tables),
-        "fuel_growth": fuels.fuel_growth(rows, tables),
-        "fuel_premium_segment": fuels.fuel_premium_segment(rows, tables),
-        "color_table": colors.color_table(rows, tables),
-        "color_concentration": colors.color_concentration(rows, tables),
-        "color_positioning": colors.color_positioning(rows, tables),
-        "sales_correlations": correlation.sales_correlations(points),
-        "correlation_table": correlation.correlation_table(points),
-        "correlation_insights": correlation.correlation_insights(points),
-        "price_mileage_trend": correlation.price_mileage_trend(points),
-        "price_by_mileage_band": correlation.price_by_mileage_band(points),
-        "raw_view": catalog.denormalized_sales(tables),
+    study = ThreadPoolExecutor(max_workers=1)
+    points_future = study.submit(correlation.correlation_input, rows)
+    builders = {
+        "selection_totals": lambda: catalog.selection_totals(rows),
+        "model_price_trend": lambda: models.model_price_trend(rows),
+        "model_volume_trend": lambda: models.model_volume_trend(rows),
+        "model_price_distribution": lambda: distribution.model_price_distribution(rows),
+        "model_kpis": lambda: models.model_kpis(rows),
+        "highest_revenue_year": lambda: models.highest_revenue_year(rows),
+        "lowest_revenue_year": lambda: models.lowest_revenue_year(rows),
+        "region_summary": lambda: regions.region_summary(rows, tables),
+        "region_table": lambda: regions.region_table(rows, tables),
+        "fuel_metrics": lambda: fuels.fuel_metrics(rows, tables),
+        "fuel_price_volume": lambda: fuels.fuel_price_volume(rows, tables),
+        "fuel_share": lambda: fuels.fuel_share(rows, tables),
+        "fuel_growth": lambda: fuels.fuel_growth(rows, tables),
+        "fuel_premium_segment": lambda: fuels.fuel_premium_segment(rows, tables),
+        "color_table": lambda: colors.color_table(rows, tables),
+        "color_concentration": lambda: colors.color_concentration(rows, tables),
+        "color_positioning": lambda: colors.color_positioning(rows, tables),
+        "sales_correlations": lambda: correlation.sales_correlations(points_future.result()),
+        "correlation_table": lambda: correlation.correlation_table(points_future.result()),
+        "correlation_insights": lambda: correlation.correlation_insights(points_future.result()),
+        "price_mileage_trend": lambda: correlation.price_mileage_trend(points_future.result()),
+        "price_by_mileage_band": lambda: correlation.price_by_mileage_band(points_future.result()),
+        "raw_view": lambda: catalog.denormalized_sales(tables),
     }
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(build) for name, build in builders.items()}
+            return {name: f.result() for name, f in futures.items()}
+    finally:
+        study.shutdown(wait=True)
 
 
 def dashboard_refresh(tables: SalesTables, sel: Selection = DEFAULT_SELECTION) -> DataFrame:
