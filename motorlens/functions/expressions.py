@@ -65,6 +65,38 @@ def format_fixed(c: ColumnOrName, digits: int) -> Column:
     return F.regexp_replace(F.format_number(F.bround(exact, digits), digits), ",", "")
 
 
+def format_percent(c: ColumnOrName, digits: int = 1, signed: bool = False) -> Column:
+    """A percentage with ``digits`` decimals (half to even on x * 10^digits) and a '%'
+    sign, no grouping; ``signed`` puts '+' before positive values: 12.34 -> '12.3%',
+    '+12.3%'."""
+    x = round_half_even(c, digits)
+    text = F.concat(F.regexp_replace(F.format_number(x, digits), ",", ""), F.lit("%"))
+    if signed:
+        text = F.when(x > 0, F.concat(F.lit("+"), text)).otherwise(text)
+    return text
+
+
+# Display styles of report measures.
+MEASURE_STYLES = ("grouped", "dollars", "coefficient", "percent", "signed_percent")
+
+
+def format_measure(c: ColumnOrName, style: str) -> Column:
+    """Text for a report table: 'grouped' integer ('1,234,567'), whole 'dollars'
+    ('$1,234'), 3-decimal 'coefficient' ('-0.610'), 'percent' ('12.3%') or
+    'signed_percent' ('+12.3%'). Null stays null."""
+    if style == "grouped":
+        return format_grouped(F.rint(_col(c).cast("double")))
+    if style == "dollars":
+        return format_dollars_double(c)
+    if style == "coefficient":
+        return format_fixed(c, 3)
+    if style == "percent":
+        return format_percent(c, 1)
+    if style == "signed_percent":
+        return format_percent(c, 1, signed=True)
+    raise ValueError(f"unknown style {style!r}; expected one of {MEASURE_STYLES}")
+
+
 def humanize_name(c: ColumnOrName) -> Column:
     """Underscores become spaces: 'Price_USD' -> 'Price USD'."""
     return F.translate(_col(c), "_", " ")
@@ -80,6 +112,13 @@ def classify_direction(r: ColumnOrName) -> Column:
     return F.when(_col(r) > 0, F.lit("positive")).otherwise(F.lit("negative"))
 
 
+def classify_correlation(r: ColumnOrName, strong_at: float = 0.7) -> Column:
+    """'strong positive', 'moderate negative' and so on; null for a null r."""
+    return F.when(
+        _col(r).isNotNull(), F.concat(classify_strength(r, strong_at), F.lit(" "), classify_direction(r))
+    )
+
+
 def is_finite(c: ColumnOrName) -> Column:
     """True when the value is not null, not NaN and not infinite."""
     x = _col(c).cast("double")

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.filters import select_finite_rows
-from motorlens.operators.joins import attach_group_stats
-from motorlens.operators.quantiles import DEFAULT_FULL_RANGE_ROWS, exact_quantiles
-from motorlens.plans.common import SELECTED_SALES_SQL
-from motorlens.session import materialize
+from motorlens.operators.quantiles import DEFAULT_FULL_RANGE_ROWS, trim_quantiles
+from motorlens.operators.stats import INSIGHT_RULES
 from motorlens.operators.stats import (
     box_summary,
     correlation_insights as tag_insights,
@@ -23,7 +21,8 @@ from motorlens.operators.stats import (
     pair_correlation,
     significant_correlations as significant_pairs,
 )
-from motorlens.operators.stats import INSIGHT_RULES
+from motorlens.plans.common import SELECTED_SALES_SQL
+from motorlens.session import materialize
 
 # The study's variables in their fixed order, which also orders pairs.
 STUDY_COLUMNS: tuple[str, ...] = ("price_usd", "sales_volume", "engine_size_l", "mileage_km", "year")
@@ -38,17 +37,6 @@ DISPLAY_NAMES: dict[str, str] = {
 }
 
 
-def trim_quantiles(
-    df: DataFrame, column: str, lo: float = 0.01, hi: float = 0.99, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS
-) -> DataFrame:
-    """Drop rows whose ``column`` lies outside its exact ``lo`` to ``hi`` quantiles
-    (inclusive). The bounds are one row, joined on a constant and broadcast."""
-    bounds = exact_quantiles(df, column, {"_lo": lo, "_hi": hi}, full_range_rows=full_range_rows).drop("n")
-    x = F.col(column).cast("double")
-    kept = attach_group_stats(df, bounds, []).where((x >= F.col("_lo")) & (x <= F.col("_hi")))
-    return kept.drop("_lo", "_hi")
-
-
 def correlation_input(sel: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
     """Finite rows of the five study columns, mileage tails removed, then price tails
     removed over the survivors (the order matters).

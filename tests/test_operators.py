@@ -131,3 +131,29 @@ def test_mean_of_decimals_is_exact(spark):
     df = spark.createDataFrame([("0.10",), ("0.20",), ("0.20",)], "p string").select(F.col("p").cast("decimal(18,2)").alias("p"))
     assert df.agg(X.mean_of("p")).collect()[0][0] == pytest.approx(0.5 / 3, rel=1e-15)
     assert not math.isnan(df.agg(X.mean_of("p")).collect()[0][0])
+
+
+def test_measure_styles_and_correlation_classes(spark):
+    df = spark.createDataFrame([(1234567.0, 1234.5, -0.61, 12.345, -3.25, 0.7)], "a double, b double, c double, d double, e double, r double")
+    r = df.select(
+        X.format_measure("a", "grouped").alias("a"),
+        X.format_measure("b", "dollars").alias("b"),
+        X.format_measure("c", "coefficient").alias("c"),
+        X.format_measure("d", "percent").alias("d"),
+        X.format_measure("d", "signed_percent").alias("d2"),
+        X.format_measure("e", "signed_percent").alias("e"),
+        X.classify_correlation("r").alias("r1"),
+        X.classify_correlation(F.lit(-0.3)).alias("r2"),
+    ).collect()[0]
+    assert tuple(r) == ("1,234,567", "$1,234", "-0.610", "12.3%", "+12.3%", "-3.2%", "strong positive", "moderate negative")
+    with pytest.raises(ValueError):
+        X.format_measure("a", "roman")
+
+
+def test_trim_is_inclusive_and_exact(spark):
+    from motorlens.operators.quantiles import trim_quantiles
+
+    values = [float(v) for v in range(1, 102)]  # 1..101: 1% and 99% quantiles are 2 and 100
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    kept = sorted(r.x for r in trim_quantiles(df, "x").collect())
+    assert kept == [float(v) for v in range(2, 101)]
