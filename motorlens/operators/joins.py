@@ -48,13 +48,25 @@ def align_periods(current: DataFrame, previous: DataFrame, keys: Sequence[str])
     return current.join(previous, list(keys), "full")
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key, as grouping treats it.
+
+    The keys appear once in the result. Without keys the right side is joined on a
+    constant; used for one-row statistics, which the planner broadcasts.
+    """
+    keys = list(keys)
+    if not keys:
+        one = F.lit(1)
+        return left.withColumn("_one", one).join(right.withColumn("_one", one), "_one", how).drop("_one")
+    renamed = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def attach_group_stats(df: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every row the statistics of its group.
+    """Give every row the statistics of its group (null keys form a group too).
 
     With keys this is an equi-join on them. Without keys the statistics are one row, joined
     on a constant: the planner sizes a global aggregate at one row and broadcasts it.
     """
-    keys = list(keys)
-    if keys:
-        return df.join(stats, keys, "inner")
-    return df.withColumn("_one", F.lit(1)).join(stats.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    return join_on_keys(df, stats, keys, "inner")

@@ -30,10 +30,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlens.operators.joins import attach_group_stats
+from motorlens.operators.joins import attach_group_stats, join_on_keys
 from motorlens.session import materialize
 
-
 DEFAULT_ACCURACY = 10_000
 # Groups up to this many values are counted over their whole range. Above it the sketch's
 # bracket (3 / accuracy either side of p, rank error at most n / accuracy) provably holds
@@ -47,10 +46,7 @@ def _values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    if keys:
-        return left.join(right, keys, how)
-    one = F.lit(1)
-    return left.withColumn("_one", one).join(right.withColumn("_one", one), "_one", how).drop("_one")
+    return join_on_keys(left, right, keys, how)
 
 
 def _ranks(p: float) -> tuple[Column, Column, Column]:

@@ -157,3 +157,12 @@ def test_trim_is_inclusive_and_exact(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     kept = sorted(r.x for r in trim_quantiles(df, "x").collect())
     assert kept == [float(v) for v in range(2, 101)]
+
+
+def test_null_keys_form_their_own_group(spark):
+    rows = [(None, float(v)) for v in (1, 2, 3, 4, 100)] + [("a", float(v)) for v in (5, 6, 7)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: (r.n, r.p50) for r in exact_quantiles(df, "x", {"p50": 0.5}, ["k"]).collect()}
+    assert got == {None: (5, 3.0), "a": (3, 6.0)}
+    boxes = {r.k: r.outliers for r in box_summary(df, ["k"], "x").collect()}
+    assert boxes == {None: 1, "a": 0}
