@@ -85,19 +85,24 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
-def header_table(lines: DataFrame) -> DataFrame:
-    """Per file: the header's field count, the 1-based position of every required field
-    (0 if absent) and whether all are present."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("_header_line"), split_fields(strip_carriage_return(F.col("line"))).alias("_h")
-    )
-    positions = [F.array_position(F.col("_h"), name).cast("int").alias(f"_pos_{name}") for name in REQUIRED_FIELDS]
+def _header_columns(header_line: Column) -> list[Column]:
+    """Width, completeness and required-field positions of a header line."""
+    fields = split_fields(strip_carriage_return(header_line))
     complete = F.lit(True)
     for name in REQUIRED_FIELDS:
-        complete = complete & (F.array_position(F.col("_h"), name) > 0)
-    return headers.select(
-        "file_name", "_header_line", F.size("_h").alias("_width"), complete.alias("_complete"), *positions
-    )
+        complete = complete & (F.array_position(fields, name) > 0)
+    return [
+        F.size(fields).alias("_width"),
+        complete.alias("_complete"),
+        *[F.array_position(fields, name).cast("int").alias(f"_pos_{name}") for name in REQUIRED_FIELDS],
+    ]
+
+
+def header_table(lines: DataFrame) -> DataFrame:
+    """Per file: the header's stored text, field count, the 1-based position of every
+    required field (0 if absent) and whether all are present."""
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header_line"))
+    return headers.select("file_name", "_header_line", *_header_columns(F.col("_header_line")))
 
 
 def _typed(text: Column, field: str) -> tuple[Column, Column]:
@@ -121,21 +126,17 @@ def _typed(text: Column, field: str) -> tuple[Column, Column]:
     return value.cast(dtype), ok
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines of files with a complete header, bound by header name.
-
-    Returns every non-empty data line with its typed fields, ``_status`` ('ok',
-    'field_count' or 'bad_number') and the stored ``line``.
-    """
-    data = lines.where(F.col("line_no") > 1).withColumn("_text", strip_carriage_return(F.col("line")))
-    data = data.where(F.col("_text") != "")
-    joined = data.join(headers.where(F.col("_complete")), "file_name", "inner")
-    fields = split_fields(F.col("_text"))
-    joined = joined.withColumn("_f", fields)
+def line_fields(joined: DataFrame) -> DataFrame:
+    """Add, to lines that carry their file's header columns (``_width``, ``_complete``,
+    ``_pos_*``), the text without its carriage return (``_text``), every typed record
+    column and ``_status`` ('ok', 'field_count' or 'bad_number'). Nothing is filtered."""
+    data = joined.withColumn("_text", strip_carriage_return(F.col("line")))
+    data = data.withColumn("_f", split_fields(F.col("_text")))
     values = {}
     oks = []
     for field in REQUIRED_FIELDS:
-        raw = F.element_at(F.col("_f"), F.col(f"_pos_{field}"))
+        pos = F.col(f"_pos_{field}")
+        raw = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
         if field == "Model":
             values["model"] = raw
             continue
@@ -150,13 +151,28 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(~all_ok, F.lit("bad_number"))
         .otherwise(F.lit("ok"))
     )
-    return joined.select(
-        "file_name",
-        "line_no",
-        *[values[c].alias(c) for c in RECORD_COLUMNS[2:]],
-        status.alias("_status"),
-        "line",
-    )
+    return data.select("*", *[values[c].alias(c) for c in RECORD_COLUMNS[2:]], status.alias("_status"))
+
+
+def is_data_line() -> Column:
+    """A non-empty data line of a file whose header has every required field."""
+    return (F.col("line_no") > 1) & F.col("_complete") & (F.col("_text") != "")
+
+
+def parse_with_headers(joined: DataFrame) -> DataFrame:
+    """Parse data lines that already carry their file's header columns. Lines of
+    incomplete files and empty lines give nothing.
+
+    Returns every remaining line with its typed fields, ``_status`` and the stored ``line``.
+    """
+    return line_fields(joined).where(is_data_line()).select(*RECORD_COLUMNS, "_status", "line")
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Data lines of files with a complete header, bound by header name (see
+    ``parse_with_headers``). The header table is joined by ``file_name``."""
+    joined = lines.where(F.col("line_no") > 1).join(headers.where(F.col("_complete")), "file_name", "inner")
+    return parse_with_headers(joined)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

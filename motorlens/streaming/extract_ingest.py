@@ -1,14 +1,15 @@
 """Continuous ingestion of dealer extract lines.
 
-Lines arrive in any order and any number of batches, and may arrive again. The stream:
-
-1. drops repeated ``(file_name, line_no)`` pairs with streaming deduplication, whose seen
-   keys live in the checkpoint, so a line loads at most once, also across restarts;
-2. joins data lines to their file's header with a stream-stream inner join, which keeps
-   lines whose header has not arrived yet in state until it does;
-3. parses and types them with the batch rules (``motorlens.sources.extract``);
-4. appends records and rejects to one Parquet table partitioned by ``kind`` and ``year``
-   through the file sink, whose commit log makes each batch land exactly once.
+Lines arrive in any order and any number of batches, and may arrive again. The stream
+groups each micro-batch by file and keeps, per file, a small state in the checkpoint: the
+header once it has arrived, the line numbers already seen, and only the data lines still
+waiting for their header. A line is released once (a repeat is recognised by its line
+number, also after a restart), together with its file's header, as soon as the header is
+known; the header itself is released once so an incomplete file can be reported. The
+per-file logic is a few lines of pandas over each file's new lines; parsing and typing
+stay in Spark SQL with the batch rules (``motorlens.sources.extract``). Records and
+rejects are appended to one Parquet table partitioned by ``kind`` and ``year`` through
+the file sink, whose commit log makes each batch land exactly once.
 
 The output table is read back through its commit log (``read_ingested``), never by
 listing files, so a half-written batch is never seen.
@@ -16,10 +17,13 @@ listing files, so a half-written batch is never seen.
 
 from __future__ import annotations
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from motorlens.schema import SALES_FIELDS
 from motorlens.session import stream_source
@@ -28,12 +32,9 @@ from motorlens.sources.tables import TABLE_SCHEMAS
 from motorlens.sources.extract import (
     RECORD_COLUMNS,
     REJECT_COLUMNS,
-    distinct_lines,
-    file_rejects,
-    header_table,
-    line_rejects,
-    parse_lines,
-    records_of,
+    _header_columns,
+    is_data_line,
+    line_fields,
 )
 
 OUTPUT_COLUMNS = ("kind", *RECORD_COLUMNS, "reason", "line")
@@ -47,32 +48,75 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
-def _as_output(df: DataFrame, kind: str, like: DataFrame) -> DataFrame:
-    """``df`` in the output layout; columns it lacks are typed nulls taken from ``like``."""
-    types = {f.name: f.dataType for f in like.schema.fields}
-    types.update({f.name: f.dataType for f in df.schema.fields})
-    types["reason"] = types["line"] = "string"
-    cols = []
-    for c in OUTPUT_COLUMNS:
-        if c == "kind":
-            cols.append(F.lit(kind).alias("kind"))
-        elif c in df.columns:
-            cols.append(F.col(c))
-        else:
-            cols.append(F.lit(None).cast(types[c]).alias(c))
-    return df.select(*cols)
+# What the per-file state holds and what it releases.
+RELEASED_SCHEMA = "file_name string, line_no bigint, line string, header_line string"
+STATE_SCHEMA = "header_line string, seen array<bigint>, waiting_no array<bigint>, waiting_line array<string>"
+
+
+def release_lines(key, batches, state):
+    """Per file: drop repeated line numbers, hold data lines until the header is known,
+    then release them with the header; release the header line itself once."""
+    (file_name,) = key
+    if state.exists:
+        header, seen, waiting_no, waiting_line = state.get
+        seen = set(seen)
+        waiting = dict(zip(waiting_no, waiting_line))
+    else:
+        header, seen, waiting = None, set(), {}
+    out_no, out_line = [], []
+    for pdf in batches:
+        for no, line in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
+            if no in seen:
+                continue
+            seen.add(no)
+            if no == 1:
+                header = line
+                out_no.append(1)
+                out_line.append(line)
+            else:
+                waiting[no] = line
+    if header is not None and waiting:
+        out_no += list(waiting)
+        out_line += list(waiting.values())
+        waiting = {}
+    state.update((header, sorted(seen), list(waiting), list(waiting.values())))
+    if out_no:
+        yield pd.DataFrame({"file_name": file_name, "line_no": out_no, "line": out_line, "header_line": header})
 
 
 def ingest_stream(lines: DataFrame) -> DataFrame:
-    """The streaming plan: deduplicated lines in, records and rejects out (``kind``
-    'record' or 'reject')."""
-    unique = distinct_lines(lines.select("file_name", "line_no", "line"))
-    headers = header_table(unique)
-    parsed = parse_lines(unique, headers)
-    good = records_of(parsed)
-    records = _as_output(good, "record", good)
-    rejects = _as_output(file_rejects(headers).unionByName(line_rejects(parsed)), "reject", good)
-    return records.unionByName(rejects)
+    """The streaming plan: lines in, records and rejects out (``kind`` 'record' or
+    'reject')."""
+    released = (
+        lines.select("file_name", "line_no", "line")
+        .groupBy("file_name")
+        .applyInPandasWithState(release_lines, RELEASED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    )
+    with_header = released.select(
+        "file_name", "line_no", "line", F.col("header_line").alias("_header_line"), *_header_columns(F.col("header_line"))
+    )
+    fields = line_fields(with_header)
+    incomplete_header = (F.col("line_no") == 1) & ~F.col("_complete")
+    data = is_data_line()
+    kind = (
+        F.when(incomplete_header, F.lit("reject"))
+        .when(data & (F.col("_status") == "ok"), F.lit("record"))
+        .when(data, F.lit("reject"))
+    )
+    reason = F.when(incomplete_header, F.lit("missing_field")).when(
+        data & (F.col("_status") != "ok"), F.col("_status")
+    )
+    record = F.col("kind") == "record"
+    reject_line = F.col("kind") == "reject"
+    out = fields.select("*", kind.alias("kind"), reason.alias("reason")).where(F.col("kind").isNotNull())
+    return out.select(
+        "kind",
+        "file_name",
+        "line_no",
+        *[F.when(record, F.col(c)).alias(c) for c in RECORD_COLUMNS[2:]],
+        "reason",
+        F.when(reject_line, F.col("line")).alias("line"),
+    )
 
 
 def start_extract_ingest(
