@@ -1,15 +1,18 @@
 """Continuous ingestion of dealer extract lines.
 
 Lines arrive in any order and any number of batches, and may arrive again. The stream
-groups each micro-batch by file and keeps, per file, a small state in the checkpoint: the
-header once it has arrived, the line numbers already seen, and only the data lines still
-waiting for their header. A line is released once (a repeat is recognised by its line
-number, also after a restart), together with its file's header, as soon as the header is
-known; the header itself is released once so an incomplete file can be reported. The
-per-file logic is a few lines of pandas over each file's new lines; parsing and typing
-stay in Spark SQL with the batch rules (``motorlens.sources.extract``). Records and
-rejects are appended to one Parquet table partitioned by ``kind`` and ``year`` through
-the file sink, whose commit log makes each batch land exactly once.
+first drops repeated lines with Spark's streaming deduplication on (file_name, line_no),
+whose state is spread over the state store by the full key, so a line loads at most once,
+also after a restart. Each file's lines are then spread over ``buckets`` groups by line
+number, and the header line is copied to every group of its file, so a file holding a
+large share of all lines still spreads over many tasks. Per (file, bucket) the checkpoint
+keeps only the header once it has arrived and the data lines still waiting for it; a line
+is released with its file's header as soon as the header is known, and the header itself
+is released once (from bucket 0) so an incomplete file can be reported. The per-group
+logic is a few lines of pandas over each group's new lines; parsing and typing stay in
+Spark SQL with the batch rules (``motorlens.sources.extract``). Records and rejects are
+appended to one Parquet table partitioned by ``kind`` and ``year`` through the file sink,
+whose commit log makes each batch land exactly once.
 
 The output table is read back through its commit log (``read_ingested``), never by
 listing files, so a half-written batch is never seen.
@@ -48,48 +51,54 @@ OUTPUT_SCHEMA = T.StructType(
 )
 
 
-# What the per-file state holds and what it releases.
+# What each (file, bucket) group's state holds and what it releases.
 RELEASED_SCHEMA = "file_name string, line_no bigint, line string, header_line string"
-STATE_SCHEMA = "header_line string, seen array<bigint>, waiting_no array<bigint>, waiting_line array<string>"
+STATE_SCHEMA = "header_line string, waiting_no array<bigint>, waiting_line array<string>"
+
+# Groups per file; a file's data lines are spread over them by line number.
+DEFAULT_BUCKETS = 64
 
 
 def release_lines(key, batches, state):
-    """Per file: drop repeated line numbers, hold data lines until the header is known,
-    then release them with the header; release the header line itself once."""
-    (file_name,) = key
+    """Per (file, bucket): hold data lines until the header is known, then release them
+    with the header; bucket 0 also releases the header line itself. Lines reaching here
+    are already free of repeats."""
+    file_name, bucket = key
     if state.exists:
-        header, seen, waiting_no, waiting_line = state.get
-        seen = set(seen)
+        header, waiting_no, waiting_line = state.get
         waiting = dict(zip(waiting_no, waiting_line))
     else:
-        header, seen, waiting = None, set(), {}
+        header, waiting = None, {}
     out_no, out_line = [], []
     for pdf in batches:
         for no, line in zip(pdf["line_no"].tolist(), pdf["line"].tolist()):
-            if no in seen:
-                continue
-            seen.add(no)
             if no == 1:
                 header = line
-                out_no.append(1)
-                out_line.append(line)
+                if bucket == 0:
+                    out_no.append(1)
+                    out_line.append(line)
             else:
                 waiting[no] = line
     if header is not None and waiting:
         out_no += list(waiting)
         out_line += list(waiting.values())
         waiting = {}
-    state.update((header, sorted(seen), list(waiting), list(waiting.values())))
+    state.update((header, list(waiting), list(waiting.values())))
     if out_no:
         yield pd.DataFrame({"file_name": file_name, "line_no": out_no, "line": out_line, "header_line": header})
 
 
-def ingest_stream(lines: DataFrame) -> DataFrame:
+def ingest_stream(lines: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The streaming plan: lines in, records and rejects out (``kind`` 'record' or
     'reject')."""
+    bucket = F.pmod(F.xxhash64("line_no"), F.lit(buckets)).cast("int")
+    # The header goes to every bucket of its file; a data line to the bucket of its number.
+    spread = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(bucket))
     released = (
         lines.select("file_name", "line_no", "line")
-        .groupBy("file_name")
+        .dropDuplicates(["file_name", "line_no"])
+        .select("file_name", "line_no", "line", F.explode(spread).alias("bucket"))
+        .groupBy("file_name", "bucket")
         .applyInPandasWithState(release_lines, RELEASED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
     with_header = released.select(
@@ -126,6 +135,7 @@ def start_extract_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start the ingestion stream from a Parquet folder (or file) of extract lines.
 
@@ -136,7 +146,7 @@ def start_extract_ingest(
     source_path = stream_source(source_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    out = ingest_stream(reader.parquet(source_path))
+    out = ingest_stream(reader.parquet(source_path), buckets)
     writer = (
         out.writeStream.format("parquet")
         .partitionBy("kind", "year")

@@ -52,3 +52,21 @@ def test_running_model_volume_survives_restart(spark, sf001, scratch):
     batch = model_year_summary(selected(tables)).select("model", "year", "volume", "records")
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0
+
+
+def test_incremental_ingest_few_buckets_and_full_redelivery(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/sales_extract_lines.parquet")
+    source = os.path.join(scratch, "odd-lines-src")
+    out, ckpt = os.path.join(scratch, "odd-lines-out"), os.path.join(scratch, "odd-lines-ckpt")
+    # Two buckets per file, so every header is shared by several lines of its group; then
+    # every line (copies included) arrives once more after a restart and must not load again.
+    lines.coalesce(1).write.parquet(os.path.join(source, "first"))
+    start_extract_ingest(spark, source + "/first", out, ckpt, buckets=2).awaitTermination()
+    lines.coalesce(1).write.parquet(os.path.join(source, "again"))
+    start_extract_ingest(spark, source + "/{first,again}", out, ckpt, buckets=2).awaitTermination()
+    records, rejects = read_ingested(spark, out)
+    expected = parse_extract(lines)
+    assert records.count() == expected.records.count()
+    assert records.exceptAll(expected.records).count() == 0
+    assert rejects.count() == expected.rejects.count()
+    assert rejects.exceptAll(expected.rejects).count() == 0
