@@ -250,6 +250,10 @@ def view_fuel_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_fuel_share(*_views(spark, data_dir))
 
 
+def view_color_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.view_color_metrics(*_views(spark, data_dir))
+
+
 # ------------------------------------------------------------------ catalog and raw data
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
@@ -58,10 +58,26 @@ def view_keys(views: DataFrame, tables: SalesTables) -> DataFrame:
     return v.drop("stocks", *[c for _, c in _LABEL_LISTS])
 
 
-def sales_cells(sales: DataFrame, always: Sequence[str], rollable: Sequence[str]) -> DataFrame:
+def sales_cells(
+    sales: DataFrame, always: Sequence[str], rollable: Sequence[str], extremes: bool = False
+) -> DataFrame:
     """Partial measures per cell; ``always`` columns are kept in every cell, each subset of
-    ``rollable`` is also rolled up (``_g_k`` = 1 where k means "any")."""
+    ``rollable`` is also rolled up (``_kept_k`` false where k means "any"). With
+    ``extremes`` the cells also carry the lowest and highest price and the count of
+    non-null units, which roll up as exactly as sums do."""
     always, rollable = list(always), list(rollable)
+    extra = (
+        [F.min("price_usd").alias("_price_min"), F.max("price_usd").alias("_price_max"),
+         F.count("sales_volume").alias("_volume_n")]
+        if extremes
+        else []
+    )
+    extra_up = (
+        [F.min("_price_min").alias("_price_min"), F.max("_price_max").alias("_price_max"),
+         F.sum("_volume_n").alias("_volume_n")]
+        if extremes
+        else []
+    )
     sets = [always + list(sub) for r in range(len(rollable) + 1) for sub in combinations(rollable, r)]
     # First the finest cells (one pass over the rows, combined map-side), then the roll-ups
     # over those cells, so grouping sets multiply cells rather than rows.
@@ -74,6 +90,7 @@ def sales_cells(sales: DataFrame, always: Sequence[str], rollable: Sequence[str]
             F.sum("price_usd").alias("_price_sum"),
             F.count("price_usd").alias("_price_n"),
             F.sum(X.revenue_of()).alias("_revenue"),
+            *extra,
         )
     )
     return finest.groupingSets(sets, *always, *rollable).agg(
@@ -82,6 +99,7 @@ def sales_cells(sales: DataFrame, always: Sequence[str], rollable: Sequence[str]
         F.sum("_price_sum").alias("_price_sum"),
         F.sum("_price_n").alias("_price_n"),
         F.sum("_revenue").alias("_revenue"),
+        *extra_up,
         *[(1 - F.grouping(k)).cast("boolean").alias(f"_kept_{k}") for k in rollable],
     )
 
@@ -176,6 +194,42 @@ def view_fuel_share(views: DataFrame, tables: SalesTables) -> DataFrame:
     return per_fuel.join(totals, "view_id").select("view_id", "fuel_type", "volume", share.alias("share_pct"))
 
 
+def view_color_metrics(views: DataFrame, tables: SalesTables) -> DataFrame:
+    """The colour metrics of every saved view: per (view, colour label) units, non-null
+    unit counts, mean price (2 decimals), lowest and highest price, share of the view's
+    labelled units (1 decimal), revenue, and the colour's position by units descending
+    then label within its view.
+
+    Rows without a colour label form no group and stay outside the share's total. The
+    position window is partitioned by view, so each window holds one view's colours.
+    """
+    keys = view_keys(views, tables)
+    cells = sales_cells(tables.sales, ["year", "color_id"], VIEW_KEYS, extremes=True)
+    matched = _match(keys, cells, VIEW_KEYS).select(
+        "view_id", F.col("color_id").alias("_cid"), "_volume", "_volume_n", "_price_sum", "_price_n",
+        "_price_min", "_price_max", "_revenue",
+    )
+    colors = tables.lookup("color").select(F.col("id").alias("_cid"), F.col("label").alias("color"))
+    per_color = matched.join(colors, "_cid", "inner").groupBy("view_id", "color").agg(
+        F.coalesce(F.sum("_volume"), F.lit(0)).cast("bigint").alias("volume"),
+        F.coalesce(F.sum("_volume_n"), F.lit(0)).cast("bigint").alias("records"),
+        X.round_half_even(
+            X.safe_divide(F.sum("_price_sum").cast("double"), F.sum("_price_n").cast("double")), 2
+        ).alias("avg_price"),
+        F.min("_price_min").alias("min_price"),
+        F.max("_price_max").alias("max_price"),
+        F.coalesce(F.sum("_revenue"), F.lit(0).cast(REVENUE_TYPE)).cast(REVENUE_TYPE).alias("revenue"),
+    )
+    per_view = Window.partitionBy("view_id")
+    total = F.sum("volume").over(per_view).cast("double")
+    share = X.round_half_even(X.safe_divide(F.col("volume") * F.lit(100.0), total), 1)
+    position = F.row_number().over(per_view.orderBy(F.col("volume").desc(), F.col("color").asc())).cast("int")
+    return per_color.select(
+        "view_id", "color", "volume", "records", "avg_price", "min_price", "max_price",
+        share.alias("share_pct"), "revenue", position.alias("position"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _VIEW_SELECTION_SQL = """
@@ -235,3 +289,22 @@ SELECT view_id, fuel_type, volume,
          AS share_pct
 FROM per_fuel
 """
+
+VIEW_COLOR_METRICS_SQL = _VIEW_SELECTION_SQL + """
+, per_color AS (
+    SELECT p.view_id, c.color, coalesce(sum(p.sales_volume), 0)::BIGINT AS volume,
+           count(p.sales_volume)::BIGINT AS records,
+           round_even(sum(p.price_usd)::DOUBLE / nullif(count(p.price_usd), 0)::DOUBLE * 100.0, 0) / 100.0
+             AS avg_price,
+           min(p.price_usd) AS min_price, max(p.price_usd) AS max_price,
+           coalesce(sum(p.price_usd * p.sales_volume), 0)::DECIMAL(38,2) AS revenue
+    FROM picked p JOIN color_lookup c ON p.color_id = c.id
+    GROUP BY p.view_id, c.color
+)
+SELECT view_id, color, volume, records, avg_price, min_price, max_price,
+       round_even(volume::DOUBLE * 100.0 / nullif(sum(volume) OVER (PARTITION BY view_id), 0)::DOUBLE * 10.0, 0) / 10.0
+         AS share_pct,
+       revenue,
+       (row_number() OVER (PARTITION BY view_id ORDER BY volume DESC, color))::INTEGER AS position
+FROM per_color
+"""

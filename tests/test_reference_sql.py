@@ -64,6 +64,7 @@ CASES = {
     "view_model_price_trend": (jobs.view_model_price_trend, views.VIEW_MODEL_PRICE_TREND_SQL),
     "view_region_volume": (jobs.view_region_volume, views.VIEW_REGION_VOLUME_SQL),
     "view_fuel_share": (jobs.view_fuel_share, views.VIEW_FUEL_SHARE_SQL),
+    "view_color_metrics": (jobs.view_color_metrics, views.VIEW_COLOR_METRICS_SQL),
     "streaming_model_volume": (jobs.streaming_model_volume, model_volume.STREAMING_MODEL_VOLUME_SQL),
 }
 
