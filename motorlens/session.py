@@ -72,3 +72,16 @@ def stream_source(path: str) -> str:
     if any(ch in name for ch in "*?[{"):
         return path  # already a pattern
     return f"{folder}/{name[:-1]}[{name[-1]}]"
+
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on executor disk, flushed to the checkpoint)
+    unless the session names a state store itself. The default store holds every key in
+    executor memory, which line-level deduplication outgrows. A restarted query keeps the
+    store its checkpoint was written with."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)

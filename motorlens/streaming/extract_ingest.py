@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from motorlens.schema import SALES_FIELDS
-from motorlens.session import stream_source
+from motorlens.session import stream_source, use_disk_backed_state
 from motorlens.sources.tables import TABLE_SCHEMAS
 
 from motorlens.sources.extract import (
@@ -155,6 +155,7 @@ def start_extract_ingest(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    use_disk_backed_state(spark)
     return writer.start()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from motorlens.session import stream_source
+from motorlens.session import stream_source, use_disk_backed_state
 
 from motorlens.functions import expressions as X
 from motorlens.operators.filters import filter_sales
@@ -67,6 +67,7 @@ def start_model_volume(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    use_disk_backed_state(spark)
     return writer.start()
 
 
