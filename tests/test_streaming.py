@@ -70,3 +70,22 @@ def test_incremental_ingest_few_buckets_and_full_redelivery(spark, odd, scratch)
     assert records.exceptAll(expected.records).count() == 0
     assert rejects.count() == expected.rejects.count()
     assert rejects.exceptAll(expected.rejects).count() == 0
+
+
+def test_state_store_choice_respects_the_session(spark):
+    from motorlens.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY, use_disk_backed_state
+
+    before = spark.conf.get(STATE_STORE_KEY, None)
+    hdfs = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    try:
+        spark.conf.set(STATE_STORE_KEY, hdfs)
+        use_disk_backed_state(spark)
+        assert spark.conf.get(STATE_STORE_KEY) == hdfs
+        spark.conf.unset(STATE_STORE_KEY)
+        use_disk_backed_state(spark)
+        assert spark.conf.get(STATE_STORE_KEY) == ROCKSDB_STATE_STORE
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, before)
