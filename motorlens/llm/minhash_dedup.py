@@ -4,8 +4,8 @@ A signature holds 60 MinHash values of 16 bits. It is cut into 10 chunks of 6 va
 signatures that differ in at most 19 places have a chunk with at most one difference
 (pigeonhole), so each chunk is indexed once for every place that may differ: 60 keys per
 document find every pair within that distance. At a similarity of 0.85 two documents
-exceed the distance about three times in ten thousand. Links are confirmed on the full
-shingle sets.
+exceed the distance about three times in ten thousand. Pairs that share a key are weighed by
+a longer sketch, and links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.llm.components import connected_components
@@ -24,12 +24,11 @@ from motorlens.session import materialize
 
 CHUNKS, CHUNK_VALUES = 10, 6
 VALUES = CHUNKS * CHUNK_VALUES
-MAX_DIFFERENCES = 2 * CHUNKS - 1
-LEADER_ROUNDS = 2
-SKETCH_WORDS = 4  # longs that hold the low 4 bits of 15 values each
+SKETCH_VALUES = 240  # the 60 indexed values and more, 2 bits of each
+SKETCH_WORDS = SKETCH_VALUES // 30  # longs of 30 values each
 
 _rng = np.random.default_rng(5)
-_ORDERS = _rng.integers(1, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = _rng.integers(1, 1 << 63, SKETCH_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEY_FACTORS = _rng.integers(1, 1 << 63, (CHUNKS, CHUNK_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEY_SALTS = _rng.integers(1, 1 << 63, (CHUNKS, CHUNK_VALUES), dtype=np.uint64)
 
@@ -38,7 +37,7 @@ _SIGNED = "id long, n_shingles long, set_a long, set_b long, sketch array<long>,
 
 def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     """16-bit MinHash values (rows: texts, columns: orders) of non-empty shingle runs."""
-    out = np.empty((len(at) - 1, VALUES), dtype=np.uint64)
+    out = np.empty((len(at) - 1, SKETCH_VALUES), dtype=np.uint64)
     for k, order in enumerate(_ORDERS):
         out[:, k] = np.minimum.reduceat(hashes * order, at[:-1])
     return mix(out) >> np.uint64(48)
@@ -46,14 +45,14 @@ def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 def index_keys(values: np.ndarray) -> np.ndarray:
     """One key per chunk and place that may differ: a hash of the chunk's other values."""
-    parts = (values.reshape(-1, CHUNKS, CHUNK_VALUES) + np.uint64(1)) * _KEY_FACTORS
+    parts = (values[:, :VALUES].reshape(-1, CHUNKS, CHUNK_VALUES) + np.uint64(1)) * _KEY_FACTORS
     return mix(parts.sum(axis=2, keepdims=True, dtype=np.uint64) - parts + _KEY_SALTS).reshape(-1, VALUES)
 
 
 def sketches(values: np.ndarray) -> np.ndarray:
-    """The low 4 bits of all values, 15 to a long."""
-    low = (values & np.uint64(15)).reshape(-1, SKETCH_WORDS, VALUES // SKETCH_WORDS)
-    return (low << (np.arange(VALUES // SKETCH_WORDS, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64)
+    """The low 2 bits of all values, 30 to a long."""
+    low = (values & np.uint64(3)).reshape(-1, SKETCH_WORDS, 30)
+    return (low << (np.arange(30, dtype=np.uint64) * np.uint64(2))).sum(axis=2, dtype=np.uint64)
 
 
 def _lists(rows: np.ndarray, empty: np.ndarray) -> pa.Array:
@@ -73,20 +72,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes[i] = len(found)
                 sums[i], mixed[i] = found.view(np.int64).sum(), mix(found).view(np.int64).sum()
             starts = np.append(at[:-1][~empty], at[-1])
-            values = signatures(hashes, starts) if len(starts) > 1 else np.empty((0, VALUES), dtype=np.uint64)
+            values = signatures(hashes, starts) if len(starts) > 1 else np.empty((0, SKETCH_VALUES), dtype=np.uint64)
             columns = [batch.column(0)[first:end], pa.array(sizes), pa.array(sums), pa.array(mixed), _lists(sketches(values), empty), _lists(index_keys(values), empty)]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "sketch", "keys"])
 
 
-def _differences(a: str, b: str):
-    """Places in which two sketches differ: at most the distance of their signatures."""
-    nibbles = []
+def _differences(a: str, b: str) -> Column:
+    """Places in which two sketches differ."""
+    counts = []
     for k in range(SKETCH_WORDS):
         x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        nibbles.append(F.bit_count(x.bitwiseAND(F.lit(0x111111111111111))))
-    return sum(nibbles[1:], nibbles[0])
+        counts.append(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))))
+    return sum(counts[1:], counts[0])
 
 
 def _confirm(threshold: Fraction):
@@ -106,19 +103,19 @@ def _confirm(threshold: Fraction):
     return run
 
 
-def _confirmed_links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those of the pairs (a, b) that reach the threshold. Sizes and sketches rule most
-    others out before any text moves."""
-    about = lambda side: signed.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"s_{side}"))
-    near = (
-        pairs.join(about("b"), "b")
-        .join(about("a"), "a")
-        .where(F.least("n_a", "n_b") * threshold.denominator >= F.greatest("n_a", "n_b") * threshold.numerator)
-        .where(_differences("s_a", "s_b") <= MAX_DIFFERENCES)
-        .select("a", "b")
-    )
+def _may_link(a: str, b: str, threshold: Fraction) -> Column:
+    """Whether sizes and sketches (``n_a``, ``s_a`` and so on) allow a link. A pair at the
+    threshold differs in more places than the limit less than once in ten thousand times."""
+    apart = 0.75 * float(1 - threshold)  # two unlike values share their 2 bits once in four
+    limit = int(SKETCH_VALUES * apart + 3.8 * (SKETCH_VALUES * apart * (1 - apart)) ** 0.5)
+    sizes = F.least(f"n_{a}", f"n_{b}") * threshold.denominator >= F.greatest(f"n_{a}", f"n_{b}") * threshold.numerator
+    return sizes & (_differences(f"s_{a}", f"s_{b}") <= limit)
+
+
+def _confirmed_links(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets reach the threshold."""
     text = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"t_{side}"))
-    full = near.join(text("b"), "b").join(text("a"), "a").select("a", "b", "t_a", "t_b")
+    full = pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "t_a", "t_b")
     return full.mapInArrow(_confirm(threshold), "a long, b long")
 
 
@@ -127,10 +124,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Documents link when their sets of five-word shingles have at least ``threshold`` of
     their union in common. Documents with equal sets are one class, whose smallest id stands
-    for all. Within an index key every class is compared with one leader, twice with
-    different leaders; then classes that share a key but no group yet are compared in full,
-    so a large group of copies costs a few comparisons per member and no link between groups
-    is lost.
+    for all. Within an index key every class is compared with one leader, the member that
+    shares its keys with most others: of many edited copies, the original. Then classes that
+    share a key but no group yet are compared in full. So a large group of copies costs a
+    few comparisons per member, and no link between groups is lost.
 
     Null and empty texts have no shingles and link with nothing. Rows with a null id keep a
     null component and are kept. Rows that repeat an id are separate texts of one document:
@@ -140,27 +137,27 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = materialize(rows.mapInArrow(_sign, _SIGNED), "near-duplicates")
     same = ["n_shingles", "set_a", "set_b"]
     classes = materialize(signed.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("rep")), "near-duplicates")
-    heads = signed.join(classes.withColumnRenamed("rep", "id"), [*same, "id"], "left_semi").dropDuplicates(["id"])
+    heads = materialize(signed.join(classes.withColumnRenamed("rep", "id"), [*same, "id"], "left_semi"), "near-duplicates")
     keys = heads.select("id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     index = materialize(keys.join(shared, "key"), "near-duplicates")
-    heads = materialize(heads.select("id", "n_shingles", "sketch").join(index.select("id").distinct(), "id", "left_semi"), "near-duplicates")
-    texts = materialize(rows.join(heads, "id", "left_semi").dropDuplicates(["id"]), "near-duplicates")
+    typical = index.groupBy("id").agg(F.sum("size").alias("company"))
+    leaders = index.join(typical, "id").groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("back"))).alias("top")).select("key", (-F.col("top.back")).alias("leader"))
+    about = materialize(heads.select("id", F.col("n_shingles").alias("n"), F.col("sketch").alias("s")).join(typical, "id", "left_semi"), "near-duplicates")
+    texts = materialize(rows.join(about, "id", "left_semi"), "near-duplicates")
+    side = lambda name: about.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in about.columns))
 
-    links = None
-    for leader in ("low", "high")[:LEADER_ROUNDS]:
-        pairs = index.where(F.col("id") != F.col(leader)).select(F.col(leader).alias("a"), F.col("id").alias("b")).distinct()
-        found = _confirmed_links(pairs, heads, texts, threshold)
-        links = found if links is None else links.union(found)
-    groups = materialize(connected_components(links, "near-duplicates"), "near-duplicates")
+    led = index.join(leaders, "key").where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    near = led.join(side("b"), "b").join(side("a"), "a").where(_may_link("a", "b", threshold)).select("a", "b")
+    groups = materialize(connected_components(_confirmed_links(near, texts, threshold), "near-duplicates"), "near-duplicates")
 
     grouped = index.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    apart = materialize(grouped.join(mixed.select("key", "first"), "key"), "near-duplicates")
-    strays = apart.where("component <> first").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    rest = apart.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), (F.col("component") == F.col("first")).alias("main"))
-    pairs = strays.join(rest, "key").where("of_a <> of_b and (main or a < b)").select("a", "b").distinct()
-    bridges = _confirmed_links(pairs, heads, texts, threshold)
+    apart = materialize(grouped.join(mixed.select("key", "first"), "key").join(about, "id"), "near-duplicates")
+    strays = apart.where("component <> first").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("s").alias("s_a"))
+    others = apart.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("s").alias("s_b"), (F.col("component") == F.col("first")).alias("main"))
+    may_link = (strays["key"] == others["key"]) & (F.col("of_a") != F.col("of_b")) & (F.col("main") | (F.col("a") < F.col("b"))) & _may_link("a", "b", threshold)
+    bridges = _confirmed_links(strays.join(others, may_link).select("a", "b").distinct(), texts, threshold)
 
     members = signed.join(classes, same).where("id <> rep").select(F.col("rep").alias("a"), F.col("id").alias("b"))
     star = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))
