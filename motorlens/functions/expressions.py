@@ -59,10 +59,25 @@ def format_dollars_decimal(c: ColumnOrName) -> Column:
 
 
 def format_fixed(c: ColumnOrName, digits: int) -> Column:
-    """A number with exactly ``digits`` decimals and no grouping, half to even on the
-    exact value of the double: 0.8954 -> '0.895', -0.61 -> '-0.610'."""
-    exact = _col(c).cast("double").cast("decimal(38,18)")
-    return F.regexp_replace(F.format_number(F.bround(exact, digits), digits), ",", "")
+    """A number with exactly ``digits`` decimals (at most 3) and no grouping, half to even
+    on the exact value of the double: 0.8954 -> '0.895', -0.61 -> '-0.610', and 0.3145,
+    which is stored slightly above, -> '0.315'.
+
+    The fraction counts in steps of 2^-54, so scaling and rounding are whole-number
+    arithmetic: times 5^digits, then divided by 2^(54 - digits).
+    """
+    x = _col(c).cast("double")
+    whole = F.floor(F.abs(x)).cast("bigint")
+    scaled = ((F.abs(x) - whole) * float(2**54)).cast("bigint") * 5**digits
+    shift = 54 - digits
+    low, rest = F.shiftright(scaled, shift), scaled.bitwiseAND(F.lit(2**shift - 1))
+    half = 2 ** (shift - 1)
+    up = (rest > half) | ((rest == half) & (low % 2 == 1))
+    total = whole * 10**digits + low + up.cast("bigint")
+    text = F.lpad(total.cast("string"), F.greatest(F.length(total.cast("string")), F.lit(digits + 1)), F.lit("0"))
+    sign = F.when((x < 0) & (total > 0), "-").otherwise("")
+    split = F.length(text) - digits
+    return F.concat(sign, F.substring(text, F.lit(1), split), F.lit("."), F.substring(text, split + 1, F.lit(digits)))
 
 
 def format_percent(c: ColumnOrName, digits: int = 1, signed: bool = False) -> Column:

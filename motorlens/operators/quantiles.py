@@ -14,7 +14,6 @@ instead finds each target rank by counting:
    bracket's distinct values) locates the two neighbouring order statistics, which are
    interpolated linearly.
 
-Groups no larger than ``full_range_rows`` skip the bracket and count their whole range.
 The picks (one small row per group and target) are written to the checkpoint folder and
 verified; a group whose bracket missed a rank is recounted over its whole range, so
 results are always exact. Building the result therefore runs the two passes eagerly.
@@ -37,7 +36,6 @@ DEFAULT_ACCURACY = 10_000
 # Groups up to this many values are counted over their whole range. Above it the sketch's
 # bracket (3 / accuracy either side of p, rank error at most n / accuracy) provably holds
 # both neighbouring ranks: 2n / accuracy >= p once n >= accuracy / 2.
-DEFAULT_FULL_RANGE_ROWS = 5_000
 
 
 def _values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
@@ -57,13 +55,15 @@ def _ranks(p: float) -> tuple[Column, Column, Column]:
 
 
 def _pick(counts: DataFrame, keys: list[str], ps: list[float]) -> DataFrame:
-    """From per-(group, bracket, value) counts (null value = count below the bracket),
-    the values at both neighbouring ranks of every target, per (group, bracket).
+    """From per-(group, bracket, value) counts, the values at both neighbouring ranks of
+    every target, per (group, bracket). Side -1 counts all values below the bracket and
+    knows their largest, side 1 all above and their smallest, so a rank just outside the
+    bracket is exact too.
 
     A running count over each bracket's distinct values gives the rank span of each
     value; the aggregate reuses the window's partitioning, so it adds no shuffle.
     """
-    w = Window.partitionBy(*keys, "_t").orderBy(F.col("_val").asc_nulls_first()).rowsBetween(
+    w = Window.partitionBy(*keys, "_t").orderBy("_side", "_val").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     cum = counts.withColumn("_cum", F.sum("_c").over(w))
@@ -71,8 +71,10 @@ def _pick(counts: DataFrame, keys: list[str], ps: list[float]) -> DataFrame:
     last_rank = F.col("_cum") - F.lit(1)
 
     def at(rank: Column) -> Column:
-        hit = F.col("_val").isNotNull() & (first_rank <= rank) & (rank <= last_rank)
-        return F.max(F.when(hit, F.col("_val")))
+        inside = (F.col("_side") == 0) & (first_rank <= rank) & (rank <= last_rank)
+        below = (F.col("_side") == -1) & (rank == last_rank)
+        above = (F.col("_side") == 1) & (rank == first_rank)
+        return F.max(F.when(inside, F.col("_val")).when(below, F.col("_max")).when(above, F.col("_min")))
 
     aggs = []
     for t, p in enumerate(ps):
@@ -82,7 +84,9 @@ def _pick(counts: DataFrame, keys: list[str], ps: list[float]) -> DataFrame:
 
 
 def _counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys, "_n", "_t", "_val").agg(F.count(F.lit(1)).alias("_c"))
+    return rows.groupBy(*keys, "_n", "_t", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_val")).agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_max"), F.min("_v").alias("_min")
+    )
 
 
 def exact_quantiles(
@@ -91,7 +95,6 @@ def exact_quantiles(
     probs: Mapping[str, float],
     keys: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
-    full_range_rows: int = DEFAULT_FULL_RANGE_ROWS,
     bracket_margin: float | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group.
@@ -121,26 +124,15 @@ def exact_quantiles(
         lo = -inf if lo_p <= 0 else F.col("_grid")[grid.index(lo_p)]
         hi = inf if hi_p >= 1 else F.col("_grid")[grid.index(hi_p)]
         bounds += [lo.alias(f"_lo{t}"), hi.alias(f"_hi{t}")]
-    stats = stats.select(*keys, "_n", (F.col("_n") <= F.lit(full_range_rows)).alias("_full"), *bounds)
+    # One row per group, written first: Spark then joins it by its known size, and the
+    # values are not shuffled by a key that may hold most of them.
+    stats = materialize(stats.select(*keys, "_n", *bounds), "quantile_stats")
 
-    # Pass 2: a small group counts each distinct value once for all targets (bracket -1);
-    # a large one counts, per target, the values below its bracket and each value inside.
+    # Pass 2: per target, count the values below and above its bracket and each value inside.
     tagged = _join_on(v, stats, keys, "inner")
-    whole = F.array(F.struct(F.lit(-1).alias("_t"), F.lit(False).alias("_below"), F.lit(True).alias("_in")))
-    brackets = F.array(
-        *[
-            F.struct(
-                F.lit(t).alias("_t"),
-                (F.col("_v") < F.col(f"_lo{t}")).alias("_below"),
-                ((F.col("_v") >= F.col(f"_lo{t}")) & (F.col("_v") <= F.col(f"_hi{t}"))).alias("_in"),
-            )
-            for t in range(len(ps))
-        ]
-    )
-    entries = F.when(F.col("_full"), whole).otherwise(F.filter(brackets, lambda e: e["_below"] | e["_in"]))
-    hits = tagged.select(*keys, "_n", "_v", F.explode(entries).alias("_e")).select(
-        *keys, "_n", F.col("_e._t").alias("_t"), F.when(F.col("_e._in"), F.col("_v")).alias("_val")
-    )
+    side = lambda t: F.when(F.col("_v") < F.col(f"_lo{t}"), -1).when(F.col("_v") > F.col(f"_hi{t}"), 1).otherwise(0)
+    brackets = F.array(*[F.struct(F.lit(t).alias("_t"), side(t).alias("_side")) for t in range(len(ps))])
+    hits = tagged.select(*keys, "_n", "_v", F.explode(brackets).alias("_e")).select(*keys, "_n", "_v", "_e._t", "_e._side")
     picked = _pick(_counts(hits, keys), keys, ps)
 
     # The picks (one row per group and bracket) are written once; a bracket that missed
@@ -156,7 +148,7 @@ def exact_quantiles(
     else:
         recount = _join_on(v, missed, keys, "left_semi")
         recount = _join_on(recount, stats.select(*keys, "_n"), keys, "inner").select(
-            *keys, "_n", F.lit(-1).alias("_t"), F.col("_v").alias("_val")
+            *keys, "_n", "_v", F.lit(-1).alias("_t"), F.lit(0).alias("_side")
         )
         repicked = _pick(_counts(recount, keys), keys, ps)
         result = _join_on(picked, missed, keys, "left_anti").unionByName(repicked)
@@ -191,11 +183,12 @@ def approx_quantiles(
 
 
 def trim_quantiles(
-    df: DataFrame, column: str, lo: float = 0.01, hi: float = 0.99, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS
+    df: DataFrame, column: str, lo: float = 0.01, hi: float = 0.99
 ) -> DataFrame:
     """Drop rows whose ``column`` lies outside its exact ``lo`` to ``hi`` quantiles
     (inclusive). The bounds are one row, joined on a constant and broadcast."""
-    bounds = exact_quantiles(df, column, {"_lo": lo, "_hi": hi}, full_range_rows=full_range_rows).drop("n")
+    bounds = exact_quantiles(df, column, {"_lo": lo, "_hi": hi}).drop("n")
+    bounds = materialize(bounds, "trim_bounds")
     x = F.col(column).cast("double")
     kept = attach_group_stats(df, bounds, []).where((x >= F.col("_lo")) & (x <= F.col("_hi")))
     return kept.drop("_lo", "_hi")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions.expressions import classify_direction, classify_strength, safe_divide
 from motorlens.operators.joins import attach_group_stats
-from motorlens.operators.quantiles import DEFAULT_FULL_RANGE_ROWS, exact_quantiles
+from motorlens.operators.quantiles import exact_quantiles
 from motorlens.operators.ranking import number_small
 
 
@@ -208,10 +208,10 @@ def equal_width_bins(df: DataFrame, column: str, bins: int = 5) -> DataFrame:
 
 
 def box_fences(
-    df: DataFrame, keys: Sequence[str], column: str, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS
+    df: DataFrame, keys: Sequence[str], column: str
 ) -> DataFrame:
     """Per group: q1, median, q3 (exact, interpolated) and the 1.5 x IQR fences."""
-    q = exact_quantiles(df, column, {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys, full_range_rows=full_range_rows)
+    q = exact_quantiles(df, column, {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys)
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         *keys,
@@ -224,12 +224,12 @@ def box_fences(
 
 
 def box_summary(
-    df: DataFrame, keys: Sequence[str], column: str, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS
+    df: DataFrame, keys: Sequence[str], column: str
 ) -> DataFrame:
     """Box-plot figures per group: quartiles, whiskers (the most extreme values inside the
     fences) and the count of values outside the fences."""
     keys = list(keys)
-    fences = box_fences(df, keys, column, full_range_rows)
+    fences = box_fences(df, keys, column)
     x = F.col(column).cast("double")
     rows = attach_group_stats(df.select(*keys, x.alias("_x")).where(F.col("_x").isNotNull()), fences, keys)
     inside = (F.col("_x") >= F.col("lower_fence")) & (F.col("_x") <= F.col("upper_fence"))
@@ -241,11 +241,11 @@ def box_summary(
 
 
 def box_outliers(
-    df: DataFrame, keys: Sequence[str], column: str, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS
+    df: DataFrame, keys: Sequence[str], column: str
 ) -> DataFrame:
     """The rows whose value lies outside their group's fences, with the two fences."""
     keys = list(keys)
-    fences = box_fences(df, keys, column, full_range_rows).select(*keys, "lower_fence", "upper_fence")
+    fences = box_fences(df, keys, column).select(*keys, "lower_fence", "upper_fence")
     x = F.col(column).cast("double")
     rows = attach_group_stats(df.where(x.isNotNull()), fences, keys)
     return rows.where((x < F.col("lower_fence")) | (x > F.col("upper_fence"))).select(

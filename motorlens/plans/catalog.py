@@ -34,11 +34,10 @@ def dimension_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         "_dups",
         F.greatest(F.count(F.lit(1)).over(by_id), F.count(F.lit(1)).over(by_label)),
     )
-    guard = F.when(
-        F.col("_dups") > 1,
-        F.raise_error(F.concat(F.lit("lookup "), F.col("dimension"), F.lit(" repeats an id or a label"))),
-    )
-    return checked.select("dimension", F.coalesce(guard.cast("int"), F.col("id")).alias("id"), "label")
+    repeated = F.raise_error(F.concat(F.lit("lookup "), F.col("dimension"), F.lit(" repeats an id or a label")))
+    # In a filter, so that a count or a narrower select fails too.
+    checked = checked.where(F.when(F.col("_dups") > 1, repeated.cast("boolean")).otherwise(F.lit(True)))
+    return checked.select("dimension", "id", "label")
 
 
 def denormalized_sales(tables: SalesTables) -> DataFrame:

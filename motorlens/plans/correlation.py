@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.filters import select_finite_rows
-from motorlens.operators.quantiles import DEFAULT_FULL_RANGE_ROWS, trim_quantiles
+from motorlens.operators.quantiles import trim_quantiles
 from motorlens.operators.stats import INSIGHT_RULES
 from motorlens.operators.stats import (
     box_summary,
@@ -22,7 +22,6 @@ from motorlens.operators.stats import (
     significant_correlations as significant_pairs,
 )
 from motorlens.plans.common import SELECTED_SALES_SQL
-from motorlens.session import materialize
 
 # The study's variables in their fixed order, which also orders pairs.
 STUDY_COLUMNS: tuple[str, ...] = ("price_usd", "sales_volume", "engine_size_l", "mileage_km", "year")
@@ -37,17 +36,16 @@ DISPLAY_NAMES: dict[str, str] = {
 }
 
 
-def correlation_input(sel: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
+def correlation_input(sel: DataFrame) -> DataFrame:
     """Finite rows of the five study columns, mileage tails removed, then price tails
     removed over the survivors (the order matters).
 
-    Each trim's survivors are written to the checkpoint folder: the price bounds depend
-    on the mileage trim, and the study's reports all start from the result.
+    Only each trim's bounds are written, one row; the survivors are the source's rows
+    filtered by them.
     """
     df = sel.withColumn("price_usd", F.col("price_usd").cast("double"))
     clean = select_finite_rows(df, list(STUDY_COLUMNS))
-    by_mileage = materialize(trim_quantiles(clean, "mileage_km", full_range_rows=full_range_rows), "trim_mileage")
-    return materialize(trim_quantiles(by_mileage, "price_usd", full_range_rows=full_range_rows), "trim_price")
+    return trim_quantiles(trim_quantiles(clean, "mileage_km"), "price_usd")
 
 
 def sales_correlations(points: DataFrame) -> DataFrame:
@@ -93,12 +91,12 @@ def price_mileage_trend(points: DataFrame) -> DataFrame:
     return linear_trend(points, "mileage_km", "price_usd")
 
 
-def price_by_mileage_band(points: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
+def price_by_mileage_band(points: DataFrame) -> DataFrame:
     """Price box figures in each of five equal-width mileage bands."""
     pts = points.select("mileage_km", "price_usd")
     edges = bin_edges(pts, "mileage_km", 5)
     banded = assign_bins(pts, "mileage_km", 5, edges).select("bin", "price_usd")
-    boxes = box_summary(banded, ["bin"], "price_usd", full_range_rows)
+    boxes = box_summary(banded, ["bin"], "price_usd")
     return boxes.join(bin_bounds(edges, 5), "bin", "inner").select(
         "bin", "lower", "upper", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
     )

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from motorlens.operators.quantiles import DEFAULT_FULL_RANGE_ROWS, approx_quantiles, exact_quantiles
+from motorlens.operators.quantiles import approx_quantiles, exact_quantiles
 from motorlens.operators.stats import box_outliers, box_summary
 from motorlens.plans.common import SELECTED_SALES_SQL
 
 QUANTILE_LEVELS = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def model_price_distribution(sel: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
+def model_price_distribution(sel: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier count of unit price per model, all years pooled."""
-    return box_summary(sel, ["model"], "price_usd", full_range_rows).select(
+    return box_summary(sel, ["model"], "price_usd").select(
         "model", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
     )
 
 
-def model_price_outliers(sel: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
+def model_price_outliers(sel: DataFrame) -> DataFrame:
     """Records priced outside their model's 1.5 x IQR fences, with the fences."""
-    return box_outliers(sel, ["model"], "price_usd", full_range_rows)
+    return box_outliers(sel, ["model"], "price_usd")
 
 
-def price_quantiles(sel: DataFrame, full_range_rows: int = DEFAULT_FULL_RANGE_ROWS) -> DataFrame:
+def price_quantiles(sel: DataFrame) -> DataFrame:
     """Exact interpolated unit-price quantiles per model."""
-    q = exact_quantiles(sel, "price_usd", QUANTILE_LEVELS, ["model"], full_range_rows=full_range_rows)
+    q = exact_quantiles(sel, "price_usd", QUANTILE_LEVELS, ["model"])
     return q.select("model", *QUANTILE_LEVELS)
 
 

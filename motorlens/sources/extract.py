@@ -29,10 +29,10 @@ MISSING_MARKERS: tuple[str, ...] = ("", "NaN", "nan", "n/a", "NULL")
 # Text that stands for an infinite number; only the engine size keeps it.
 INFINITY_MARKERS: tuple[str, ...] = ("inf", "-inf")
 
-# A field is everything up to the next comma, or a double-quoted run with "" escapes. The
-# line is read with a comma in front, so every match starts at a separator and is never
-# empty.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# A field is text up to the next comma outside double quotes; a quote that never closes
+# runs to the end. The line is read with a comma in front, so every match starts at a
+# separator and is never empty. Possessive repeats keep no state for long fields.
+FIELD_PATTERN = r',([^",]*+(?:"[^"]*+"[^",]*+)*+(?:"[^"]*+)?+)'
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Spark type of each numeric source field.
@@ -73,7 +73,7 @@ def split_fields(text: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        quoted = f.rlike(r'^"(?:[^"]++|"")*+"$')
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(quoted, inner).otherwise(f)
 

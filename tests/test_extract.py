@@ -5,7 +5,9 @@ import re
 
 import pytest
 
-from motorlens.sources.extract import REQUIRED_FIELDS, parse_extract
+from pyspark.sql import functions as F
+
+from motorlens.sources.extract import REQUIRED_FIELDS, parse_extract, split_fields
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 MARKERS = {"", "NaN", "nan", "n/a", "NULL", "inf", "-inf"}
@@ -97,3 +99,12 @@ def test_matches_brute_force(spark, data_root, dataset):
     assert rejects == expected_rejects
     for key, values in list(expected_records.items())[:500]:
         assert records[key].model == values["Model"]
+
+
+def test_fields_split_only_at_commas_outside_quotes(spark):
+    # Made-up lines: text after a closing quote, a quoted comma inside a field, a field of a
+    # million characters, and a quote that never closes.
+    long_text = "x" * 1_000_000
+    lines = {'"100"abc,2': ['"100"abc', "2"], 'K1 "a,b",2': ['K1 "a,b"', "2"], f'"{long_text}",2': [long_text, "2"], '1,"2,3': ["1", '"2,3'], '"a ""b"", c",,': ['a "b", c', "", ""], "": [""]}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.line: r.f for r in df.select("line", split_fields(F.col("line")).alias("f")).collect()} == lines

@@ -26,8 +26,7 @@ def test_quantiles_interpolate(spark):
     assert (r.n, r.a, r.b, r.c) == (4, pytest.approx(1.03), pytest.approx(1.75), pytest.approx(9.79))
 
 
-@pytest.mark.parametrize("full_range_rows", [0, 10**9])
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark, full_range_rows):
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
     rng = np.random.default_rng(7)
     keys = rng.choice(["hot", "warm", "cold", "single"], 30000, p=[0.6, 0.3, 0.0999, 0.0001])
     keys[0] = "single"
@@ -36,14 +35,14 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark, full_range_rows):
     rows = [(str(k), float(v)) for k, v in zip(keys, values)] + [("hot", None), ("nan", float("nan"))]
     df = spark.createDataFrame(rows, "k string, x double").repartition(7)
     probs = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-    got = {r.k: r for r in exact_quantiles(df, "x", probs, ["k"], accuracy=1000, full_range_rows=full_range_rows).collect()}
+    got = {r.k: r for r in exact_quantiles(df, "x", probs, ["k"], accuracy=1000).collect()}
     assert "nan" not in got
     for k in set(keys):
         vals = values[keys == k]
         expected = np.quantile(vals, list(probs.values()))
         assert got[k].n == len(vals)
         assert [getattr(got[k], n) for n in probs] == pytest.approx(list(expected), rel=1e-12)
-    whole = exact_quantiles(df, "x", probs, full_range_rows=full_range_rows).collect()[0]
+    whole = exact_quantiles(df, "x", probs).collect()[0]
     assert [getattr(whole, n) for n in probs] == pytest.approx(list(np.quantile(values, list(probs.values()))))
 
 
@@ -166,3 +165,22 @@ def test_null_keys_form_their_own_group(spark):
     assert got == {None: (5, 3.0), "a": (3, 6.0)}
     boxes = {r.k: r.outliers for r in box_summary(df, ["k"], "x").collect()}
     assert boxes == {None: 1, "a": 0}
+
+
+def test_exact_quantiles_for_groups_of_any_size(spark):
+    sizes = {"a": 1, "b": 2, "c": 3, "d": 100, "e": 30_000}
+    values = {k: np.random.default_rng(n).normal(size=n).round(3) for k, n in sizes.items()}
+    rows = spark.createDataFrame([(k, float(x)) for k, xs in values.items() for x in xs], "k string, x double")
+    probs = {"low": 0.01, "q1": 0.25, "median": 0.5, "q3": 0.75, "high": 0.99}
+    got = {r.k: r for r in exact_quantiles(rows, "x", probs, ["k"]).collect()}
+    for k, xs in values.items():
+        assert got[k].n == len(xs)
+        for name, p in probs.items():
+            assert got[k][name] == pytest.approx(np.quantile(xs, p), abs=1e-12)
+
+
+def test_fixed_decimals_round_on_the_exact_value(spark):
+    cases = (0.3145, 0.4565, 0.5555, -0.61, 0.0625, 0.9999, 1.0, 12.3455)
+    cases = {x: format(x, ".3f") for x in cases}
+    df = spark.createDataFrame([(x,) for x in cases], "x double")
+    assert {r.x: r.t for r in df.select("x", X.format_fixed("x", 3).alias("t")).collect()} == cases

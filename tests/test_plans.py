@@ -50,3 +50,16 @@ def test_filtered_selection_reaches_the_scan(spark, sf0001):
 def test_model_aggregates_combine_map_side(spark, sf0001):
     text = plan_text(jobs.model_kpis(spark, sf0001))
     assert "partial_sum" in text and "partial_count" in text
+
+
+def test_dimension_catalog_fails_on_a_repeated_id_or_label(spark, tmp_path):
+    from motorlens.plans.catalog import dimension_catalog
+    from motorlens.schema import DIMENSIONS
+
+    for repeated in ([(1, "A"), (1, "B")], [(1, "A"), (2, "A")]):
+        folder = tmp_path / str(len(list(tmp_path.iterdir())))
+        for name, dim in DIMENSIONS.items():
+            rows = repeated if name == "color" else [(1, "A")]
+            spark.createDataFrame([(label, i) for i, label in rows], f"{name} string, id int").write.parquet(f"{folder}/{dim.table}.parquet")
+        with pytest.raises(Exception, match="repeats an id or a label"):
+            dimension_catalog(spark, str(folder)).count()
