@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ def dashboard_sections(
     threads, so their Spark jobs run side by side in the session.
     """
     rows = selected(tables, sel)
+    # With no model picked, the fuel section covers all models; the others stay empty.
+    fuel_rows = rows if sel.models != () else selected(tables, replace(sel, models=None))
     study = ThreadPoolExecutor(max_workers=1)
     points_future = study.submit(correlation.correlation_input, rows)
     builders = {
@@ -36,11 +39,11 @@ def dashboard_sections(
         "lowest_revenue_year": lambda: models.lowest_revenue_year(rows),
         "region_summary": lambda: regions.region_summary(rows, tables),
         "region_table": lambda: regions.region_table(rows, tables),
-        "fuel_metrics": lambda: fuels.fuel_metrics(rows, tables),
-        "fuel_price_volume": lambda: fuels.fuel_price_volume(rows, tables),
-        "fuel_share": lambda: fuels.fuel_share(rows, tables),
-        "fuel_growth": lambda: fuels.fuel_growth(rows, tables),
-        "fuel_premium_segment": lambda: fuels.fuel_premium_segment(rows, tables),
+        "fuel_metrics": lambda: fuels.fuel_metrics(fuel_rows, tables),
+        "fuel_price_volume": lambda: fuels.fuel_price_volume(fuel_rows, tables),
+        "fuel_share": lambda: fuels.fuel_share(fuel_rows, tables),
+        "fuel_growth": lambda: fuels.fuel_growth(fuel_rows, tables),
+        "fuel_premium_segment": lambda: fuels.fuel_premium_segment(fuel_rows, tables),
         "color_table": lambda: colors.color_table(rows, tables),
         "color_concentration": lambda: colors.color_concentration(rows, tables),
         "color_positioning": lambda: colors.color_positioning(rows, tables),

@@ -2,7 +2,7 @@
 
 from motorlens.plans import catalog, colors, fuels, models, regions
 from motorlens.plans.common import selected
-from motorlens.plans.dashboard import dashboard_refresh
+from motorlens.plans.dashboard import dashboard_refresh, dashboard_sections
 from motorlens.schema import Selection
 from tests.fixtures import tables
 
@@ -21,3 +21,11 @@ def test_sections_match_their_reports(spark):
     assert got["color_table"] == colors.color_table(rows, t).count() == 3
     assert got["raw_view"] == catalog.denormalized_sales(t).count() == 7
     assert got["sales_correlations"] == 25
+
+
+def test_fuel_section_covers_all_models_when_none_is_picked(spark):
+    t = tables(spark)
+    sections = dashboard_sections(t, Selection(models=(), regions=(), transmissions=(), sales_classes=()))
+    everything = selected(t, NO_LABEL_FILTER)
+    assert sections["fuel_metrics"].collect() == fuels.fuel_metrics(everything, t).collect() != []
+    assert sections["model_price_trend"].count() == 0
