@@ -24,15 +24,16 @@ from motorlens.session import materialize
 
 CHUNKS, CHUNK_VALUES = 10, 6
 VALUES = CHUNKS * CHUNK_VALUES
-SKETCH_VALUES = 240  # the 60 indexed values and more, 2 bits of each
+SKETCH_VALUES = 960  # the 60 indexed values and more, 2 bits of each
 SKETCH_WORDS = SKETCH_VALUES // 30  # longs of 30 values each
+FIRST_WORDS = 8  # of a sketch, compared before the rest
 
 _rng = np.random.default_rng(5)
 _ORDERS = _rng.integers(1, 1 << 63, SKETCH_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEY_FACTORS = _rng.integers(1, 1 << 63, (CHUNKS, CHUNK_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEY_SALTS = _rng.integers(1, 1 << 63, (CHUNKS, CHUNK_VALUES), dtype=np.uint64)
 
-_SIGNED = "id long, n_shingles long, set_a long, set_b long, sketch array<long>, keys array<long>"
+_SIGNED = "id long, n_shingles long, set_a long, set_b long, sketch array<long>, chunks array<long>, keys array<long>"
 
 
 def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -43,10 +44,12 @@ def signatures(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(out) >> np.uint64(48)
 
 
-def index_keys(values: np.ndarray) -> np.ndarray:
-    """One key per chunk and place that may differ: a hash of the chunk's other values."""
+def index_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every whole chunk, and one key per chunk and place that may differ: a hash
+    of the chunk's other values."""
     parts = (values[:, :VALUES].reshape(-1, CHUNKS, CHUNK_VALUES) + np.uint64(1)) * _KEY_FACTORS
-    return mix(parts.sum(axis=2, keepdims=True, dtype=np.uint64) - parts + _KEY_SALTS).reshape(-1, VALUES)
+    whole = parts.sum(axis=2, keepdims=True, dtype=np.uint64)
+    return mix(whole).reshape(-1, CHUNKS), mix(whole - parts + _KEY_SALTS).reshape(-1, VALUES)
 
 
 def sketches(values: np.ndarray) -> np.ndarray:
@@ -73,17 +76,24 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums[i], mixed[i] = found.view(np.int64).sum(), mix(found).view(np.int64).sum()
             starts = np.append(at[:-1][~empty], at[-1])
             values = signatures(hashes, starts) if len(starts) > 1 else np.empty((0, SKETCH_VALUES), dtype=np.uint64)
-            columns = [batch.column(0)[first:end], pa.array(sizes), pa.array(sums), pa.array(mixed), _lists(sketches(values), empty), _lists(index_keys(values), empty)]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "sketch", "keys"])
+            lists = [_lists(rows, empty) for rows in (sketches(values), *index_keys(values))]
+            columns = [batch.column(0)[first:end], pa.array(sizes), pa.array(sums), pa.array(mixed), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_a", "set_b", "sketch", "chunks", "keys"])
 
 
-def _differences(a: str, b: str) -> Column:
-    """Places in which two sketches differ."""
-    counts = []
-    for k in range(SKETCH_WORDS):
-        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        counts.append(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))))
-    return sum(counts[1:], counts[0])
+def _differing(x: Column) -> Column:
+    """How many 2-bit values of a long are not zero."""
+    return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+
+def _similar_sketches(a: str, b: str, threshold: Fraction) -> Column:
+    """Whether two sketches differ in no more places than a pair at the threshold does, but
+    for less than one such pair in ten thousand. The first longs rule most pairs out."""
+    apart = 0.75 * float(1 - threshold)  # two unlike values share their 2 bits once in four
+    limit = lambda values: int(values * apart + 3.8 * (values * apart * (1 - apart)) ** 0.5)
+    first = [_differing(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(FIRST_WORDS)]
+    every = F.aggregate(F.zip_with(a, b, lambda x, y: _differing(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return (sum(first[1:], first[0]) <= limit(FIRST_WORDS * 30)) & (every <= limit(SKETCH_VALUES))
 
 
 def _confirm(threshold: Fraction):
@@ -104,12 +114,9 @@ def _confirm(threshold: Fraction):
 
 
 def _may_link(a: str, b: str, threshold: Fraction) -> Column:
-    """Whether sizes and sketches (``n_a``, ``s_a`` and so on) allow a link. A pair at the
-    threshold differs in more places than the limit less than once in ten thousand times."""
-    apart = 0.75 * float(1 - threshold)  # two unlike values share their 2 bits once in four
-    limit = int(SKETCH_VALUES * apart + 3.8 * (SKETCH_VALUES * apart * (1 - apart)) ** 0.5)
+    """Whether sizes and sketches (``n_a``, ``s_a`` and so on) allow a link."""
     sizes = F.least(f"n_{a}", f"n_{b}") * threshold.denominator >= F.greatest(f"n_{a}", f"n_{b}") * threshold.numerator
-    return sizes & (_differences(f"s_{a}", f"s_{b}") <= limit)
+    return sizes & _similar_sketches(f"s_{a}", f"s_{b}", threshold)
 
 
 def _confirmed_links(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -138,26 +145,28 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     same = ["n_shingles", "set_a", "set_b"]
     classes = materialize(signed.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("rep")), "near-duplicates")
     heads = materialize(signed.join(classes.withColumnRenamed("rep", "id"), [*same, "id"], "left_semi"), "near-duplicates")
-    keys = heads.select("id", F.explode("keys").alias("key"))
+    keys = heads.select("id", F.posexplode("keys").alias("place", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     index = materialize(keys.join(shared, "key"), "near-duplicates")
     typical = index.groupBy("id").agg(F.sum("size").alias("company"))
     leaders = index.join(typical, "id").groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("back"))).alias("top")).select("key", (-F.col("top.back")).alias("leader"))
-    about = materialize(heads.select("id", F.col("n_shingles").alias("n"), F.col("sketch").alias("s")).join(typical, "id", "left_semi"), "near-duplicates")
+    about = materialize(heads.select("id", F.col("n_shingles").alias("n"), F.col("sketch").alias("s"), "chunks").join(typical, "id", "left_semi"), "near-duplicates")
     texts = materialize(rows.join(about, "id", "left_semi"), "near-duplicates")
-    side = lambda name: about.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in about.columns))
+    side = lambda name: about.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in ("id", "n", "s")))
 
     led = index.join(leaders, "key").where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     near = led.join(side("b"), "b").join(side("a"), "a").where(_may_link("a", "b", threshold)).select("a", "b")
     groups = materialize(connected_components(_confirmed_links(near, texts, threshold), "near-duplicates"), "near-duplicates")
 
-    grouped = index.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    grouped = index.join(groups, "id", "left").select("key", "place", "id", F.coalesce("component", "id").alias("component"))
     mixed = grouped.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
-    apart = materialize(grouped.join(mixed.select("key", "first"), "key").join(about, "id"), "near-duplicates")
-    strays = apart.where("component <> first").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("s").alias("s_a"))
-    others = apart.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("s").alias("s_b"), (F.col("component") == F.col("first")).alias("main"))
-    may_link = (strays["key"] == others["key"]) & (F.col("of_a") != F.col("of_b")) & (F.col("main") | (F.col("a") < F.col("b"))) & _may_link("a", "b", threshold)
-    bridges = _confirmed_links(strays.join(others, may_link).select("a", "b").distinct(), texts, threshold)
+    apart = grouped.join(mixed.select("key", "first"), "key").join(about, "id")
+    apart = materialize(apart.withColumn("chunk", F.get("chunks", F.floor(F.col("place") / CHUNK_VALUES).cast("int"))).drop("chunks"), "near-duplicates")
+    strays = apart.where("component <> first").select("key", "place", F.col("chunk").alias("chunk_a"), F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"), F.col("s").alias("s_a"))
+    others = apart.select("key", F.col("chunk").alias("chunk_b"), F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"), F.col("s").alias("s_b"), (F.col("component") == F.col("first")).alias("main"))
+    once = (F.col("chunk_a") != F.col("chunk_b")) | (F.col("place") % CHUNK_VALUES == 0)  # equal chunks share all their keys
+    may_link = (strays["key"] == others["key"]) & (F.col("of_a") != F.col("of_b")) & (F.col("main") | (F.col("a") < F.col("b"))) & once & _may_link("a", "b", threshold)
+    bridges = _confirmed_links(strays.join(others, may_link).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, threshold)
 
     members = signed.join(classes, same).where("id <> rep").select(F.col("rep").alias("a"), F.col("id").alias("b"))
     star = groups.select(F.col("component").alias("a"), F.col("id").alias("b"))

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 1 << 20  # texts are hashed in runs of about this size, or alone when longer
+CHUNK_TEXTS = 2_000  # and at most this many texts
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -108,12 +109,13 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, words: int = SHINGLE_W
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, offsets) for runs of rows of about CHUNK_BYTES."""
+    """(first row, end row, bytes, offsets) for runs of rows of about CHUNK_BYTES,
+    CHUNK_TEXTS rows at most."""
     data, offsets = text_buffer(texts)
     first = 0
     while first < len(texts):
         end = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1
-        end = min(max(end, first + 1), len(texts))
+        end = min(max(end, first + 1), first + CHUNK_TEXTS, len(texts))
         yield first, end, data, offsets[first : end + 1]
         first = end
 
