@@ -72,15 +72,31 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, np.repeat(np.arange(len(counts)), counts), counts
 
 
-def _choose_terms(present: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def _term_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Each text's distinct terms in ascending order, how often each occurs, and its words.
+    Callers go through the texts again rather than hold the terms of all of them."""
+    for _, _, data, offsets in text_chunks(texts):
+        terms, _, counts = _terms(data, offsets)
+        for part in np.split(terms, np.cumsum(counts)[:-1]):
+            yield *np.unique(part[part > 0], return_counts=True), len(part)
+
+
+def _find(terms: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which terms are in a sorted list, and the places of those."""
+    at = np.searchsorted(among, terms)
+    hit = at < len(among)
+    hit[hit] = among[at[hit]] == terms[hit]
+    return hit, at[hit]
+
+
+def _choose_terms(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     """Terms far more common in toxic texts than in others, the clearest first."""
-    toxic = np.concatenate([x for x, y in zip(present, labels) if y] or [np.zeros(0, np.uint64)])
-    clean = np.concatenate([x for x, y in zip(present, labels) if not y] or [np.zeros(0, np.uint64)])
-    terms, there = np.unique(toxic, return_counts=True)
+    toxic = [used for used, _, _ in _term_counts(texts.filter(pa.array(labels == 1)))]
+    terms, there = np.unique(np.concatenate(toxic), return_counts=True)
     terms, there = terms[there >= LEAST_DOCUMENTS], there[there >= LEAST_DOCUMENTS]
-    others, elsewhere = np.unique(clean, return_counts=True)
-    at = np.minimum(np.searchsorted(others, terms), max(len(others) - 1, 0))
-    away = np.where(others[at] == terms, elsewhere[at], 0) if len(others) else np.zeros(len(terms))
+    away = np.zeros(len(terms), dtype=int)
+    for used, _, _ in _term_counts(texts.filter(pa.array(labels != 1))):
+        away[_find(used, terms)[1]] += 1
     rate = (there + 0.5) / (labels.sum() + 1)
     base = (away + 0.5) / ((1 - labels).sum() + 1)
     clear = there * np.log(rate / base)
@@ -158,31 +174,24 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(at_most).toArrow().combine_chunks()
     labels = sample["label"].to_numpy().astype(int)
-    if not labels.sum():
+    if not (labels == 1).any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, -5.0)
     texts = sample["text"].combine_chunks()
-    found, present, lengths = [], [], []
-    for _, _, data, offsets in text_chunks(texts):
-        terms, _, counts = _terms(data, offsets)
-        for part in np.split(terms, np.cumsum(counts)[:-1]):
-            used, times = np.unique(part[part > 0], return_counts=True)
-            found.append((used, times))
-            present.append(used)
-            lengths.append(len(part))
     data, offsets = text_buffer(pa.array([" ".join(INSULTS)]))
-    chosen = np.union1d(_choose_terms(present, labels), _terms(data, offsets)[0][:, 0])
-    rates = np.zeros((len(labels), len(chosen)))
-    for d, (used, times) in enumerate(found):
-        at = np.searchsorted(used, chosen)
-        hit = (at < len(used)) & (used[np.minimum(at, len(used) - 1)] == chosen) if len(used) else np.zeros(len(chosen), bool)
-        rates[d, hit] = times[at[hit]]
-    lengths = np.array(lengths)
+    chosen = np.union1d(_choose_terms(texts, labels), _terms(data, offsets)[0][:, 0])
+    rates = np.zeros((len(labels), len(chosen)), dtype=np.float32)
+    lengths = np.zeros(len(labels))
+    for d, (used, times, words) in enumerate(_term_counts(texts)):
+        hit, at = _find(used, chosen)
+        rates[d, at] = times[hit]
+        lengths[d] = words
     voter = _group_voters(rates > 0)
     hits = np.stack([rates[:, voter == v].sum(axis=1) for v in range(VOTERS)], axis=1)
     share = hits / np.maximum(lengths, 20)[:, None]
     votes = (hits > 0).astype(int) + (share >= 0.005) + (share >= 0.02)
     posterior = label_posteriors(votes, labels)
-    features = np.column_stack([rates / np.sqrt(np.maximum(lengths, 20))[:, None], np.log1p(lengths) / 10])
+    rates /= np.sqrt(np.maximum(lengths, 20))[:, None]
+    features = np.column_stack([rates, np.log1p(lengths).astype(np.float32) / 10])
     w = _fit_linear(features, posterior)
     return ToxicityModel(chosen, w[:-2], float(w[-2]), float(w[-1]))
 
