@@ -63,9 +63,9 @@ def dashboard_sections(
 
 
 def dashboard_refresh(tables: SalesTables, sel: Selection = DEFAULT_SELECTION) -> DataFrame:
-    """Run every section and report ``(section, rows)``: how many rows each produced."""
+    """Compute every section and return ``(section, record)``: each of its rows as JSON."""
     parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("section"), "rows")
+        df.select(F.lit(name).alias("section"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"))
         for name, df in dashboard_sections(tables, sel).items()
     ]
     out = parts[0]
