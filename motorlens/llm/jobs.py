@@ -11,7 +11,7 @@ from motorlens.llm.decontamination import find_leaks
 from motorlens.llm.html_extract import extract_main_text
 from motorlens.llm.license_scan import scan_licenses
 from motorlens.llm.minhash_dedup import near_duplicate_groups
-from motorlens.llm.source_mixing import mix_sources
+from motorlens.llm.source_mixing import DIMENSIONS, mix_sources
 from motorlens.llm.token_files import token_checksums, tokenized_documents
 from motorlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from motorlens.llm.vector_dedup import linked_vectors
@@ -64,9 +64,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """A sample of the documents whose sources, languages and topics follow flattened shares."""
+    """A sample of the documents whose sources, languages and topics follow flattened shares,
+    with the target and the expected share of each row's source, language and topic."""
     chosen = mix_sources(_table(spark, folder, "documents"))
-    return chosen.select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_weight").alias("target_share"), F.col("mix_probability").alias("probability"))
+    shares = [F.col(f"mix_{d}_{kind}").alias(f"{d}_{kind}") for d in DIMENSIONS for kind in ("target", "reached")]
+    return chosen.select("doc_id", "source", "lang", F.col("mix_topic").alias("topic"), F.col("mix_weight").alias("target_share"), F.col("mix_probability").alias("probability"), *shares)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Documents fall into cells by source, language and topic. Iterative proportional fitting
 rakes the cells' token weights to the target shares of each dimension in turn until all
-hold at once. A document is then kept with a probability in proportion to its cell's weight
-against its cell's tokens.
+hold at once, with the tokens that a cell has as its upper bound. A document is then kept
+with a probability in proportion to its cell's weight against its cell's tokens.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ TEMPERATURE = 0.7  # targets are shares to this power: rare sources, languages a
 SAMPLED_SHARE = 0.6
 ROUNDS_AT_ONCE = 3
 MAX_STEPS = 20
+PATIENT_STEPS = 3  # steps before the sample shrinks because full cells keep targets from being met
+SMALLER = 0.95
 TOLERANCE = 1e-3
 
 
@@ -46,48 +48,49 @@ def tempered_targets(cells: DataFrame, temperature: float = TEMPERATURE) -> Data
     return sums.select("dimension", "value", (F.col("weight") / F.sum("weight").over(Window.partitionBy("dimension"))).alias("share"))
 
 
-def rake(cells: DataFrame, targets: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """``cells`` with ``weight``: shares of tokens that meet the targets of every dimension.
+def _value_sums(cells: DataFrame, amount: Column) -> DataFrame:
+    """(dimension, value, share, amount): the sum of an amount over the cells of each value."""
+    values = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value"), F.col(f"{d}_share").alias("share")) for d in DIMENSIONS))
+    return cells.select(F.inline(values), amount.alias("amount")).groupBy("dimension", "value", "share").agg(F.sum("amount").alias("amount"))
 
-    A cell without tokens stays at 0. A value without a target, or whose target cannot be
-    met because it has no tokens, is dropped or ignored; the other shares then fill up.
+
+def rake(cells: DataFrame, targets: DataFrame, share: float = SAMPLED_SHARE, tolerance: float = TOLERANCE) -> DataFrame:
+    """``cells`` with ``weight``, shares of the sampled tokens that meet the targets of every
+    dimension, ``probability``, and each dimension's target as ``source_share`` and so on.
+
+    No cell gives more tokens than it has. The sample holds ``share`` of all tokens, or less
+    where a target needs more of a value than there is: a smaller sample meets it. Cells of
+    a value without a target are dropped. Targets of values without tokens are ignored; the
+    other shares then fill up. Targets that contradict each other are met as far as possible.
     """
     for d in DIMENSIONS:
-        wanted = targets.where(F.col("dimension") == d).select(F.col("value").alias(f"{d}_value"), F.col("share").alias(f"{d}_share"))
+        wanted = targets.where((F.col("dimension") == d) & (F.col("share") > 0)).select(F.col("value").alias(f"{d}_value"), F.col("share").alias(f"{d}_share"))
         cells = cells.join(wanted, cells[d].eqNullSafe(F.col(f"{d}_value"))).drop(f"{d}_value")
     cells = materialize(cells.where("tokens > 0").withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy())), "mix-cells")
-    for _ in range(MAX_STEPS):
+    total = 1
+    for d, whole, least, total in _value_sums(cells, F.col("tokens")).groupBy("dimension").agg(F.sum("share"), F.min(F.col("amount") / F.col("share")), F.sum("amount")).collect():
+        cells = cells.withColumn(f"{d}_share", F.col(f"{d}_share") / whole)
+        share = min(share, least * whole / total)
+    for step in range(MAX_STEPS):
+        given = F.least("weight", F.col("tokens") / (share * total))
         for _ in range(ROUNDS_AT_ONCE):
             for d in DIMENSIONS:
-                cells = cells.withColumn("weight", F.col("weight") * F.col(f"{d}_share") / F.sum("weight").over(Window.partitionBy(d)))
+                cells = cells.withColumn("weight", F.col("weight") * F.col(f"{d}_share") / F.sum(given).over(Window.partitionBy(d)))
         cells = materialize(cells, "mix-cells")
-        first = DIMENSIONS[0]
-        reached = cells.groupBy(first, f"{first}_share").agg(F.sum("weight").alias("weight"))
-        gap = reached.agg(F.max(F.abs(F.col("weight") / F.col(f"{first}_share") - 1))).first()[0]
+        gap = _value_sums(cells, given).agg(F.max(F.abs(F.col("amount") / F.col("share") - 1))).first()[0]
         if gap is None or gap <= tolerance:
             break
-    return cells.select(*DIMENSIONS, "tokens", "weight")
-
-
-def _scale(cells: DataFrame, share: float) -> float:
-    """The factor on weight per token at which the expected sample has ``share`` of all
-    tokens. Cells that would need more than all their documents give all."""
-    ratio = F.col("weight") / F.col("tokens")
-    low, high, total = cells.agg(F.min(1 / ratio), F.max(1 / ratio), F.sum("tokens")).first()
-    if total is None:
-        return 0.0
-    low = low * share
-    for _ in range(3):
-        tries = [low * (high / low) ** (k / 32) for k in range(33)]
-        sums = cells.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * x)) for x in tries)).first()
-        above = next((k for k, x in enumerate(sums) if x >= share * total), 32)
-        low, high = tries[max(0, above - 1)], tries[above]
-    return high
+        if PATIENT_STEPS <= step < MAX_STEPS - 1 and not cells.where(given < F.col("weight")).isEmpty():
+            share *= SMALLER
+    return cells.withColumn("weight", given).withColumn("probability", F.least(F.lit(1.0), F.col("weight") * (share * total) / F.col("tokens")))
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame | None = None, share: float = SAMPLED_SHARE, topic: Column | None = None, seed: int = 0) -> DataFrame:
     """The sampled rows of ``docs(doc_id, text, source, lang)`` with all their columns, and
-    ``mix_topic``, ``mix_weight`` (target share of the cell) and ``mix_probability``.
+    ``mix_topic``, ``mix_weight`` (target share of the cell) and ``mix_probability``. For
+    the row's source, language and topic, ``mix_source_target`` and so on give the target
+    share and ``mix_source_reached`` and so on the share that the sample is expected to have.
+    The sample holds at most ``share`` of all tokens, less where targets need it.
 
     ``targets(dimension, value, share)`` defaults to tempered shares of the corpus. Null
     sources, languages and topics are values of their own. Texts without words carry no
@@ -99,10 +102,17 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, share: float
     marked = docs.withColumn("mix_topic", topic)
     narrow = marked.select("source", "lang", F.col("mix_topic").alias("topic"), count_tokens(F.col("text")).alias("tokens"))
     cells = materialize(narrow.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"), "mix-cells")
-    raked = rake(cells, tempered_targets(cells) if targets is None else targets)
-    factor = _scale(raked, share)
+    raked = rake(cells, tempered_targets(cells) if targets is None else targets, share)
+    expected = F.col("tokens") * F.col("probability")
+    reached = [(F.sum(expected).over(Window.partitionBy(d)) / F.sum(expected).over(Window.partitionBy())).alias(f"mix_{d}_reached") for d in DIMENSIONS]
     chances = raked.select(
-        F.col("source").alias("mix_source"), F.col("lang").alias("mix_lang"), F.col("topic").alias("mix_of"), F.col("weight").alias("mix_weight"), F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * factor).alias("mix_probability")
+        F.col("source").alias("mix_source"),
+        F.col("lang").alias("mix_lang"),
+        F.col("topic").alias("mix_of"),
+        F.col("weight").alias("mix_weight"),
+        F.col("probability").alias("mix_probability"),
+        *(F.col(f"{d}_share").alias(f"mix_{d}_target") for d in DIMENSIONS),
+        *reached,
     )
     same = marked["source"].eqNullSafe(F.col("mix_source")) & marked["lang"].eqNullSafe(F.col("mix_lang")) & marked["mix_topic"].eqNullSafe(F.col("mix_of"))
     draw = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))

@@ -131,6 +131,17 @@ def test_source_sample_is_repeatable(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sample_meets_targets_that_need_whole_cells(spark):
+    sizes = {("a", "en"): 900, ("a", "fr"): 60, ("b", "en"): 30, ("b", "fr"): 10}
+    rows = [(1000 * k + i, "w " * 9 + "w", *cell) for k, (cell, n) in enumerate(sizes.items()) for i in range(n)]
+    kept = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")).collect()
+    expected = {(r.source, r.lang): r.mix_probability * sizes[r.source, r.lang] for r in kept}
+    for at, rare, n in ((0, "b", 40), (1, "fr", 70)):
+        target = n**0.7 / (n**0.7 + (1000 - n) ** 0.7)
+        assert sum(x for cell, x in expected.items() if cell[at] == rare) / sum(expected.values()) == pytest.approx(target, rel=5e-3)
+    assert all(r.mix_source_reached == pytest.approx(r.mix_source_target, rel=5e-3) for r in kept)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = np.random.default_rng(8)
     rows = []
