@@ -6,11 +6,13 @@ the neighbours of each vector's neighbours until lists stop improving. Pairs at
 the threshold become links. A list whose every place holds a link is saturated: it may hide
 further links, so counts come from an enlarged list, the vector's whole linked group,
 compared in blocks. An audit measures recall on a bounded set of vectors against all
-others, and further orders follow until it is met.
+others. Where these show few links, links found in fresh orders are checked too. Further
+orders follow until recall is met; if it never is, the job fails.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +25,15 @@ from motorlens.llm.components import connected_components
 from motorlens.session import materialize
 
 ORDERS = 10  # random orders in a pass
-PLANES = 10  # sign bits that lead an order
+LEAST_PLANES = 10  # sign bits that lead an order
 RUN = 256  # vectors compared with each other at a place in an order
 NEIGHBOURS = 8
 MAX_DESCENTS = 6
 LEAST_CHANGE = 0.001  # share of list places that a descent must still improve
 AUDITED = 512  # vectors compared with all others
 MIN_RECALL = 0.999
-MAX_PASSES = 4
+LEAST_LINKS = 1000  # true links that recall is measured on, if there are as many
+MAX_PASSES = 12
 BLOCK = 1024  # members of a group in one block
 
 
@@ -65,7 +68,12 @@ def _by_dimension(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield table["id"].combine_chunks().take(rows).to_numpy(), unit_rows(vectors.take(rows))
 
 
-def _order_rows(seed: int):
+def sign_bits(count: int) -> int:
+    """Sign bits for so many vectors: those that agree in all bits fit into a run, at any size."""
+    return max(LEAST_PLANES, math.ceil(math.log2(max(1, count) / (RUN / 2))))
+
+
+def _order_rows(seed: int, bits: int):
     """Each vector once per random order, with its place in it: sign bits, then a projection."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,11 +85,11 @@ def _order_rows(seed: int):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 units = unit_rows(part.column(1))
                 for order in range(ORDERS):
-                    planes = np.random.default_rng([seed, order, int(size)]).standard_normal((int(size), PLANES + 1))
+                    planes = np.random.default_rng([seed, order, int(size)]).standard_normal((int(size), bits + 1))
                     sides = units @ planes
-                    code = ((sides[:, :PLANES] > 0) << np.arange(PLANES)).sum(axis=1)
+                    code = ((sides[:, :bits] > 0) << np.arange(bits)).sum(axis=1)
                     lead = pa.array(np.full(part.num_rows, order, dtype=np.int32))
-                    yield pa.RecordBatch.from_arrays([lead, pa.array(code.astype(np.int32)), pa.array(sides[:, PLANES]), *part.columns], names=["part", "code", "place", "id", "vector"])
+                    yield pa.RecordBatch.from_arrays([lead, pa.array(code.astype(np.int64)), pa.array(sides[:, bits]), *part.columns], names=["part", "code", "place", "id", "vector"])
 
     return run
 
@@ -222,18 +230,26 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     zero or hold a null or non-finite component link with nothing, and neither do vectors of
     different lengths. Equal vectors are compared once and counted as often as they occur.
     Rows with a null id link with nothing and are kept. Rows that repeat an id count as
-    links of each other when they are alike. Other columns are ignored.
+    links of each other when they are alike. Other columns are ignored. Raises RuntimeError
+    when the measured recall stays too low.
     """
     table = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     odd = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.col("id").isNotNull() & (F.size("vector") > 0) & ~odd & F.exists("vector", lambda x: x != 0)
     valid = table.where(F.coalesce(usable, F.lit(False)))
     vectors = materialize(valid.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "near-vectors")
-    links, graph, recall = None, None, 0.0
-    for done in range(MAX_PASSES):
-        placed = vectors.select("id", "vector").mapInArrow(_order_rows(done), "part int, code int, place double, id long, vector array<double>")
+    bits = sign_bits(vectors.count())
+
+    def ordered(seed: int) -> DataFrame:
+        placed = vectors.select("id", "vector").mapInArrow(_order_rows(seed, bits), "part int, code long, place double, id long, vector array<double>")
         placed = placed.repartitionByRange("part", "code", "place").sortWithinPartitions("part", "code", "place")
-        near = materialize(placed.mapInArrow(_neighbours_in_runs(threshold), "u long, v long, near double").distinct(), "near-vectors")
+        return materialize(placed.mapInArrow(_neighbours_in_runs(threshold), "u long, v long, near double").distinct(), "near-vectors")
+
+    audited = materialize(_audit(vectors, threshold), "near-vectors")
+    few = audited.count() < LEAST_LINKS
+    links, graph, fresh = None, None, None
+    for done in range(MAX_PASSES):
+        near = ordered(done) if fresh is None else fresh
         stars = near.where(F.col("near") >= threshold)
         graph = materialize(_nearest(near if graph is None else near.union(graph).distinct(), "u", "v", NEIGHBOURS), "near-vectors")
         for _ in range(MAX_DESCENTS):
@@ -246,13 +262,18 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
                 break
         links = stars if links is None else links.union(stars)
         groups = materialize(connected_components(links.select(F.col("u").alias("a"), F.col("v").alias("b")), "near-vectors"), "near-vectors")
-        truth = _audit(vectors, threshold)
+        truth = audited
+        if few:  # the next pass starts from these orders, so they know nothing of the groups
+            fresh = ordered(done + 1)
+            truth = truth.union(fresh.where(F.col("near") >= threshold).select("u", "v"))
         side = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
         checked = truth.join(side("a"), "a", "left").join(side("b"), "b", "left")
         found, there = checked.agg(F.count_if(F.col("of_a") == F.col("of_b")), F.count("*")).first()
         recall = found / there if there else 1.0
         if recall >= MIN_RECALL:
             break
+    else:
+        raise RuntimeError(f"near-duplicate vectors: recall {recall:.4f} on {there} links after {MAX_PASSES} passes, {MIN_RECALL} needed")
     counts = _link_counts(groups, vectors, threshold)
     heads = vectors.join(groups, "id", "left").join(counts, "id", "left")
     heads = heads.select("vector", F.coalesce("component", "id").alias("component_id"), F.coalesce("links", F.col("copies") - 1).alias("n_links"))

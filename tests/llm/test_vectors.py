@@ -1,8 +1,10 @@
 """Near-duplicate vectors against brute force."""
 
 import numpy as np
+import pytest
 
-from motorlens.llm.vector_dedup import linked_vectors
+from motorlens.llm import vector_dedup
+from motorlens.llm.vector_dedup import linked_vectors, sign_bits
 
 
 def test_links_match_brute_force(spark):
@@ -22,3 +24,16 @@ def test_links_match_brute_force(spark):
     for i in range(600):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (linked[i].sum() - 1, low[i], i == low[i])
     assert all(got[i].n_links == 0 and got[i].kept for i in (900, 901, 902, 903, 904, 905, None))
+
+
+def test_sign_bits_grow_with_the_table():
+    assert sign_bits(0) == sign_bits(100_000) == 10
+    assert 10**8 / 2 ** sign_bits(10**8) <= 128
+
+
+def test_low_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "MAX_PASSES", 1)
+    monkeypatch.setattr(vector_dedup, "MIN_RECALL", 1.1)  # out of reach
+    rows = [(i, [1.0, i / 1000]) for i in range(20)]
+    with pytest.raises(RuntimeError, match="recall 1.0000 on"):
+        linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
