@@ -61,38 +61,40 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
     ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` may hold nulls: null texts are
     empty, rows without an id are left out as they cannot be named. Items of fewer than five
-    words have no shingles and match nothing. Repeated rows give the same pairs once. Items
-    of equal text each match. Other columns are ignored.
+    words have no shingles and match nothing. Repeated rows give the same pairs once; rows
+    that share an id but not the text are compared each. Items of equal text each match.
+    Other columns are ignored.
     """
-    items = benchmark.where("item_id is not null").select("item_id", _shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0)
-    items = items.dropDuplicates(["item_id"])
-    parts = materialize(items.select("item_id", F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")), "benchmark-shingles")
+    row, item = ["doc_id", "text_key"], ["item_id", "item_key"]
+    items = benchmark.where("item_id is not null").select("item_id", F.xxhash64("text").alias("item_key"), _shingles(F.col("text")).alias("shingles")).where(F.size("shingles") > 0)
+    items = items.dropDuplicates(item)
+    parts = materialize(items.select(*item, F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle")), "benchmark-shingles")
     known = materialize(parts.select("shingle").distinct().coalesce(1), "benchmark-shingles")
 
-    texts = docs.where("doc_id is not null").select("doc_id", _shingles(F.col("text")).alias("shingles"))
-    places = texts.select("doc_id", F.posexplode("shingles").alias("pos", "shingle"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), _shingles(F.col("text")).alias("shingles"))
+    places = texts.select(*row, F.posexplode("shingles").alias("pos", "shingle"))
     hits = materialize(places.join(known, "shingle", "left_semi"), "benchmark-hits")
 
     lengths = parts.select("shingle", "offset", "length").distinct()
-    windows = hits.join(lengths, "shingle").select("doc_id", F.greatest(F.col("pos") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct()
+    windows = hits.join(lengths, "shingle").select(*row, F.greatest(F.col("pos") - F.col("offset"), F.lit(0)).alias("start"), "length").distinct()
     windows = materialize(windows, "benchmark-windows")
-    concerned = texts.join(windows.select("doc_id").distinct(), "doc_id", "left_semi")
-    content = concerned.join(windows, "doc_id").select("doc_id", "start", "length", F.explode(F.slice("shingles", F.col("start") + 1, F.col("length"))).alias("shingle"))
+    concerned = texts.join(windows.select(*row).distinct(), row, "left_semi").dropDuplicates(row)
+    content = concerned.join(windows, row).select(*row, "start", "length", F.explode(F.slice("shingles", F.col("start") + 1, F.col("length"))).alias("shingle"))
     content = materialize(content, "benchmark-windows")
 
-    window = ["doc_id", "start", "length"]
+    window = [*row, "start", "length"]
     marked = _fingerprints(content, window).select(*window, "size", "simhash", F.inline(_blocks(F.col("simhash"))))
     flips = F.filter(F.sequence(F.lit(0), F.lit(255)), lambda x: F.bit_count(x) <= BLOCK_FLIPS)
-    index = _fingerprints(parts, ["item_id"]).select("item_id", F.col("size").alias("item_size"), F.col("simhash").alias("item_simhash"), F.inline(_blocks(F.col("simhash"))))
+    index = _fingerprints(parts, item).select(*item, F.col("size").alias("item_size"), F.col("simhash").alias("item_simhash"), F.inline(_blocks(F.col("simhash"))))
     index = index.withColumn("flip", F.explode(flips)).withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
     near = (F.bit_count(F.col("simhash").bitwiseXOR(F.col("item_simhash"))) <= RADIUS) & (F.least("size", "item_size") >= similarity * F.greatest("size", "item_size"))
     same_block = (marked["block"] == index["block"]) & (marked["value"] == index["value"])
-    pairs = marked.join(index, same_block & near).select(*window, "item_id", "size", "item_size").distinct()
+    pairs = marked.join(index, same_block & near).select(*window, *item, "size", "item_size").distinct()
 
     held = content.groupBy(*window, "shingle").agg(F.count("*").alias("times"))
-    wanted = parts.groupBy("item_id", "shingle").agg(F.count("*").alias("item_times"))
-    common = pairs.join(held.join(known, "shingle", "left_semi"), window).join(wanted, ["item_id", "shingle"])
-    shared = common.groupBy(*window, "item_id", "size", "item_size").agg(F.sum(F.least("times", "item_times")).alias("shared"))
+    wanted = parts.groupBy(*item, "shingle").agg(F.count("*").alias("item_times"))
+    common = pairs.join(held.join(known, "shingle", "left_semi"), window).join(wanted, [*item, "shingle"])
+    shared = common.groupBy(*window, *item, "size", "item_size").agg(F.sum(F.least("times", "item_times")).alias("shared"))
     alike = shared.withColumn("similarity", F.col("shared") / (F.col("size") + F.col("item_size") - F.col("shared"))).where(F.col("similarity") >= similarity)
     best = alike.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
     return best.select("doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.back")).alias("first_word"))

@@ -64,6 +64,14 @@ def test_benchmark_leaks(spark):
     assert find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_leaks_in_rows_that_repeat_an_id(spark):
+    item = words(3, 40)
+    leaking, other = " ".join(words(4, 60) + item), " ".join(item[:10] + words(5, 60))
+    docs = spark.createDataFrame([(1, leaking), (1, leaking), (2, other), (2, leaking)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item)), (7, " ".join(words(6, 40)))], "item_id long, text string")
+    assert sorted(map(tuple, find_leaks(docs, bench).collect())) == [(1, 7, 1.0, 60), (2, 7, 1.0, 60)]
+
+
 def test_main_text():
     page = """<html><head><title>no</title></head><body><header>Site</header><nav><ul><li>Menu</ul></nav>
     <article><header><h1>Head &lt;line&gt;</h1></header><p>One <b>bold</b><i>er</i>&nbsp;word<p>Two<br>lines<div class="share-box">Share</div></article>
