@@ -77,13 +77,15 @@ def _write(folder: str, file_bytes: int):
         part, rows = TaskContext.get().partitionId(), []
 
         def records() -> Iterator[tuple[int | None, bytes]]:
-            source: tuple[int | None, int | None] = (None, None)
+            about, sources = None, {}  # the page that notes are about; where each noted payload is
             for batch in batches:
                 for page_id, payload, url, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
-                    if refers_to is not None:  # precedes the page that it is about
-                        source = (page_id, refers_to)
+                    if page_id != about:
+                        about, sources = page_id, {}
+                    if refers_to is not None:  # a note with a payload's digest, before the page's rows
+                        sources[payload] = refers_to
                     else:
-                        yield page_id, _member(page_record(page_id, url, payload, source[1] if source[0] == page_id else None))
+                        yield page_id, _member(page_record(page_id, url, payload, sources.get(hashlib.sha1(payload).digest()) if sources else None))
 
         waiting = records()
         held = next(waiting, None)
@@ -112,13 +114,14 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, l
     Of pages with equal payloads of at least ``least_shared_bytes`` bytes, the smallest id
     holds the response and the others are revisits of it. Null html is an empty payload. A
     page without a url gets a urn. Rows with a null id are responses and come first; rows
-    that repeat an id and payload stay beside each other. Other columns are ignored.
+    that repeat an id stay beside each other, and each one's payload is kept. Other columns
+    are ignored.
     """
     table = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"), F.col("url").alias("url"))
     known = materialize(table.where(F.length("payload") >= least_shared_bytes).select("page_id", F.sha1("payload").alias("digest")), "page-digests")
     shared = known.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last")
-    revisits = materialize(known.join(shared, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct(), "page-revisits")
-    notes = revisits.select("page_id", F.lit(None).cast("binary").alias("payload"), F.lit(None).cast("string").alias("url"), "refers_to")
+    revisits = materialize(known.join(shared, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct(), "page-revisits")
+    notes = revisits.select("page_id", F.unhex("digest").alias("payload"), F.lit(None).cast("string").alias("url"), "refers_to")
     rows = table.withColumn("refers_to", F.lit(None).cast("long")).union(notes)
     placed = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.desc_nulls_last("refers_to"), "url", "payload")
     return materialize(placed.mapInArrow(_write(folder, file_bytes), MANIFEST_SCHEMA), "archive-manifests")

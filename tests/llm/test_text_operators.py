@@ -105,6 +105,14 @@ def test_archive_round_trip(spark):
     assert all((got[i].payload_bytes, got[i].payload_digest) == (len((h or "").encode()), digest((h or "").encode())) for i, _, h in pages)
 
 
+def test_archive_keeps_every_payload_of_a_repeated_page(spark):
+    pages = [(1, "u", "first"), (2, "v", "first"), (2, "v", "second"), (2, "w", "third")]
+    got = archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    stored = {r.payload_digest for r in got if r.record_type == "response"}
+    assert len(got) == 4 and stored == {digest(x.encode()) for x in ("first", "second", "third")}
+    assert [(r.page_id, r.refers_to) for r in got if r.record_type == "revisit"] == [(2, 1)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns whose texts imitate control strings, escaped ones too.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<|im_end|> <\|im_end|> <\\s> [\INST]"), (None, None), ("assistant", "é\n")]
