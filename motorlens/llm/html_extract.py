@@ -3,7 +3,7 @@
 Every element subtree of a page gets a hash of its content. Spark counts, per host, under
 how many different surroundings a subtree occurs. One that recurs under many belongs to the
 site's template and is deleted from the host's pages. What marks itself as a menu, footer,
-advert, form or comment is deleted on sight. Counting surroundings, not pages, keeps the
+advert, form or comment is deleted on sight, unless it is or holds the article. Counting surroundings, not pages, keeps the
 text of pages that were copied whole.
 """
 
@@ -47,8 +47,11 @@ MARKS = frozenset(
 )
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
-_NAMED = re.compile(r"(?:^|[\s\"'])(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_MAIN_TAG = re.compile(r"<(?:article|main)[\s/>]", re.I)
 _MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class with one of these tells what an element has or lacks, as in "has-sidebar" and "no-ads".
+ABOUT_PARTS = frozenset("has have with no not without".split())
 
 
 @dataclass(slots=True)
@@ -59,24 +62,49 @@ class Element:
     parts: list = field(default_factory=list)  # texts, elements, and None for a line break
 
 
-def _marked(attributes: str) -> bool:
-    """Whether attributes say that an element is hidden or not main text."""
-    for name, *values in _NAMED.findall(attributes):
+def _marks(attributes: str) -> tuple[bool, bool]:
+    """Whether attributes hide an element, and whether they name it as not main text."""
+    named = False
+    for name, *values in _ATTRIBUTE.findall(attributes):
         value, name = "".join(values), name.lower()
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none", value, re.I):
-                return True
-        elif not MARKS.isdisjoint(word.lower() for word in _MARK_WORDS.findall(value)):
-            return True
-    return False
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and re.search(r"display\s*:\s*none", value, re.I):
+            return True, named
+        if name in ("class", "id", "role"):
+            for token in value.split():
+                words = {word.lower() for word in _MARK_WORDS.findall(token)}
+                named = named or not MARKS.isdisjoint(words) and ABOUT_PARTS.isdisjoint(words)
+    return False, named
+
+
+def _length(element: Element) -> int:
+    return sum(len(part.strip()) if isinstance(part, str) else 0 if part.dropped else _length(part) for part in element.parts)
+
+
+def _article_path(element: Element) -> list[Element]:
+    """The page's article and the elements around it. Of several articles it is the longest;
+    one inside another counts if it has most of its text, which a reader's comment has not."""
+    found: list[tuple[int, list[Element]]] = []
+
+    def visit(above: Element, path: list[Element]) -> None:
+        for part in above.parts:
+            if isinstance(part, Element) and not part.dropped:
+                if part.name in MAIN:
+                    found.append((_length(part), [*path, part]))
+                else:
+                    visit(part, [*path, part])
+
+    visit(element, [])
+    length, path = max(found, key=lambda x: x[0], default=(0, []))
+    if not path or element.name in MAIN and 2 * length <= _length(element):
+        return []
+    return path + _article_path(path[-1])
 
 
 def parse_page(page: str) -> Element:
     """The element tree of a page: block elements and dropped ones; inline markup vanishes."""
     root = Element("#page")
     stack = [root]
+    named: list[Element] = []
     at = 0
     while match := _TAG.search(page, at):
         if match.start() > at:
@@ -96,9 +124,13 @@ def parse_page(page: str) -> Element:
         if name == "br":
             stack[-1].parts.append(" ")
             continue
-        marked = "=" in attributes and name not in ("html", "body") and _marked(attributes) or " hidden" in attributes
-        if name not in ELEMENTS and not (marked and name not in VOID):
-            continue
+        hidden, marked = _marks(attributes) if attributes and name not in ("html", "body") else (False, False)
+        if name not in ELEMENTS:
+            if name in VOID or not (hidden or marked):
+                continue
+            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            if not hidden and _MAIN_TAG.search(page, at, end.start() if end else len(page)):
+                continue
         if name in CLOSES_PARAGRAPH:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].name == "p":
@@ -116,19 +148,24 @@ def parse_page(page: str) -> Element:
                     break
         above = stack[-1]
         inside = above.in_main or name in MAIN
-        element = Element(name, name in DROPPED or marked or name in OUTER_DROPPED and not above.in_main, inside)
+        element = Element(name, name in DROPPED or hidden or name in OUTER_DROPPED and not above.in_main, inside)
         above.parts.append(element)
+        if marked:
+            named.append(element)
         if name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not attributes.endswith("/") or name in ("p", "div", "li"):
             stack.append(element)
             if name not in ELEMENTS:  # a marked inline element ends at its own end tag
-                end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
                 at = end.end() if end else at
                 stack.pop()
     if at < len(page):
         stack[-1].parts.append(page[at:])
+    if named:
+        kept = {id(element) for element in _article_path(root)}
+        for element in named:
+            element.dropped = element.dropped or id(element) not in kept
     return root
 
 

@@ -80,6 +80,18 @@ def test_main_text():
     assert main_text("") == "" and main_text("just text") == "just text"
 
 
+def test_marks_do_not_drop_the_article():
+    article = '<article class="post with-comments"><p>Long story of the day</p><div class="comments"><article class="comment">Reader</article></div></article>'
+    for page in (
+        f'<body style="overflow: hidden" class="no-ads">{article}',
+        f'<div class="has-sidebar" title="nothing hidden here">{article}</div>',
+        f'<div class="sidebar widget">{article}</div><div class="sidebar">Other</div>',
+        f'<x-page class="sidebar">{article}</x-page>',
+        '<div class="content has-sidebar"><p>Long story of the day</p></div><div hidden>Other</div>',
+    ):
+        assert main_text(page) == "Long story of the day"
+
+
 def test_site_templates_are_removed_and_copied_pages_stay(spark):
     box = "<section><p>Join our club today</p></section>"  # nothing marks it
     pages = [(i, "http://a.example/x", f"<body>{box}<div><p>Story number {i}</p></div></body>") for i in range(12)]
