@@ -1,10 +1,10 @@
 """Main text of web pages, with site templates removed.
 
-Every element subtree of a page gets a hash of its content. Spark counts, per host, under
-how many different surroundings a subtree occurs. One that recurs under many belongs to the
-site's template and is deleted from the host's pages. What marks itself as a menu, footer,
-advert, form or comment is deleted on sight, unless it is or holds the article. Counting surroundings, not pages, keeps the
-text of pages that were copied whole.
+Every element subtree of a page gets a hash of its content. Spark counts, per host, on how
+many different pages a subtree occurs. One that recurs on a large share of them belongs to
+the site's template and is deleted from the host's pages. What marks itself as a menu, footer,
+advert, form or comment is deleted on sight, unless it is or holds the article. Pages that were
+copied whole count once, which keeps their text.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from motorlens.session import materialize
 
-MANY_SURROUNDINGS = 10
+MANY_PAGES = 10
+TEMPLATE_SHARE = 0.3  # of the different pages of a host
 
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -38,6 +39,7 @@ CLOSES_PARAGRAPH = BLOCKS - frozenset("td th tr tbody thead tfoot".split())
 # Start tags that end an open element of the same kind, up to the element that bounds it.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table", "tbody", "thead", "tfoot"}), "option": ({"option"}, {"select"})}
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption td".split())
+ITEMS = frozenset("li dt dd tr td th thead tbody tfoot".split())  # recur in an article's own lists and tables
 
 # Words in class, id and role that mark what is not main text.
 MARKS = frozenset(
@@ -169,24 +171,20 @@ def parse_page(page: str) -> Element:
     return root
 
 
-def subtree_hashes(element: Element, seen: dict[int, int], out: list[tuple[int, int]]) -> int:
-    """The hash of an element's content. Elements that a template may own go to ``out`` with
-    the hash of their surroundings, and to ``seen`` by identity."""
+def subtree_hashes(element: Element, seen: dict[int, int], out: set[int]) -> int:
+    """The hash of an element's content. Those of elements that a template may own go to
+    ``out``, and to ``seen`` by identity."""
     digest = xxhash.xxh3_64(element.name.encode())
-    inner = []
     for part in element.parts:
         if isinstance(part, str):
             digest.update(" ".join(part.split()).encode("utf-8", "surrogatepass"))
         elif not part.dropped:
             value = subtree_hashes(part, seen, out)
             digest.update(value.to_bytes(8, "little"))
-            if not part.in_main or part.name not in PROSE | MAIN and not _has_prose(part):
-                inner.append((part, value))
-    whole = digest.intdigest()
-    for part, value in inner:
-        seen[id(part)] = value - (1 << 63)
-        out.append((value - (1 << 63), whole - (1 << 63)))
-    return whole
+            if not part.in_main or part.name not in PROSE | MAIN | ITEMS and not _has_prose(part):
+                seen[id(part)] = value - (1 << 63)
+                out.add(value - (1 << 63))
+    return digest.intdigest()
 
 
 def _has_prose(element: Element) -> bool:
@@ -214,7 +212,7 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     root = parse_page(page)
     seen: dict[int, int] = {}
     if template:
-        subtree_hashes(root, seen, [])
+        subtree_hashes(root, seen, set())
     out: list[list[str]] = [[]]
     _blocks(root, seen, template, _holds_main(root), out)
     blocks = (" ".join(html.unescape("".join(parts)).split()) for parts in out if parts)
@@ -232,12 +230,12 @@ def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         rows = []
         for key, url, page in zip(*(column.to_pylist() for column in batch.columns)):
-            found: list[tuple[int, int]] = []
-            subtree_hashes(parse_page(page or ""), {}, found)
-            rows += [(key, _host(url), value, around) for value, around in set(found)]
+            found: set[int] = set()
+            whole, host = subtree_hashes(parse_page(page or ""), {}, found) - (1 << 63), _host(url)
+            rows += [(key, host, value, whole) for value in found | {whole}]
         columns = zip(*rows) if rows else ([], [], [], [])
         kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["page", "host", "subtree", "around"])
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["page", "host", "subtree", "whole"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,17 +245,20 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
 
-def extract_main_text(pages: DataFrame, many: int = MANY_SURROUNDINGS) -> DataFrame:
+def extract_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
     """(page_id, url, text) for every page of ``pages(page_id, url, html)``.
 
-    A subtree is a template's when it occurs in at least ``many`` different surroundings on
-    one host. Inside an article only parts without prose can be. Null and empty pages have
+    A subtree is a template's when it occurs on at least ``many`` different pages of one host
+    and on at least ``share`` of them. Inside an article only parts without prose can be, and
+    no single items and cells of lists and tables. Null and empty pages have
     an empty text. Pages without a url share one nameless host. Repeated rows are extracted
     each; a page with a null id loses only what marks itself. Other columns are ignored.
     """
     table = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url"), F.col("html").alias("html"))
-    subtrees = materialize(table.mapInArrow(_list_subtrees, "page long, host string, subtree long, around long"), "page-subtrees")
-    surroundings = subtrees.groupBy("host", "subtree", "around").agg(F.lit(1).alias("one")).groupBy("host", "subtree").count()
-    templates = surroundings.where(F.col("count") >= many).select("host", "subtree")
+    subtrees = materialize(table.mapInArrow(_list_subtrees, "page long, host string, subtree long, whole long"), "page-subtrees")
+    once = subtrees.select("host", "subtree", "whole").distinct()
+    hosts = once.where("subtree = whole").groupBy("host").agg(F.count("*").alias("pages"))
+    recurring = once.groupBy("host", "subtree").count().where(F.col("count") >= many)
+    templates = recurring.join(hosts, "host").where(F.col("count") >= share * F.col("pages")).select("host", "subtree")
     owned = subtrees.join(templates, ["host", "subtree"]).groupBy(F.col("page").alias("page_id")).agg(F.collect_set("subtree").alias("template"))
     return table.join(owned, "page_id", "left").select("page_id", "url", "html", "template").mapInArrow(_extract, "page_id long, url string, text string")

@@ -101,6 +101,14 @@ def test_site_templates_are_removed_and_copied_pages_stay(spark):
     assert got[3] == "Story number 3" and got[25] == "Join our club today\n\nThe same story" and got[50] == ""
 
 
+def test_short_items_of_articles_stay(spark):
+    recipe = "<article><h1>Dish {0}</h1><ul><li>Salt</li><li>Herb {0}</li></ul><table><tr><th>Price</th><th>{0}</th></tr></table></article>"
+    pages = [(i, "http://a.example/x", recipe.format(i)) for i in range(20)]
+    pages += [(i, "http://b.example/x", f"<div>{'<div>Rare</div>' if i < 112 else ''}<p>Story {i}</p></div>") for i in range(100, 160)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Dish 3\n\nSalt\n\nHerb 3\n\nPrice\n\n3" and got[105] == "Rare\n\nStory 105"
+
+
 def test_license_scan(spark):
     docs = [(1, "Licensed under the MIT-License. CC BY-NC 4.0!"), (2, None), (3, "SPDX-License-Identifier: Apache 2.0"), (4, "nothing here")]
     got = {r.id: r for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
