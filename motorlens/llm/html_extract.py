@@ -38,8 +38,8 @@ ELEMENTS = BLOCKS | DROPPED
 CLOSES_PARAGRAPH = BLOCKS - frozenset("td th tr tbody thead tfoot".split())
 # Start tags that end an open element of the same kind, up to the element that bounds it.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table", "tbody", "thead", "tfoot"}), "option": ({"option"}, {"select"})}
-PROSE = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre figcaption td".split())
-ITEMS = frozenset("li dt dd tr td th thead tbody tfoot".split())  # recur in an article's own lists and tables
+# What recurs in articles of its own accord: headings, and the items and cells of lists and tables.
+OWN_PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot".split())
 
 # Words in class, id and role that mark what is not main text.
 MARKS = frozenset(
@@ -181,16 +181,12 @@ def subtree_hashes(element: Element, seen: dict[int, int], out: set[int]) -> int
         elif not part.dropped:
             value = subtree_hashes(part, seen, out)
             digest.update(value.to_bytes(8, "little"))
-            if not part.in_main or part.name not in PROSE | MAIN | ITEMS and not _has_prose(part):
+            if not part.in_main or part.name not in MAIN | OWN_PARTS:
                 seen[id(part)] = value - (1 << 63)
                 out.add(value - (1 << 63))
     return digest.intdigest()
 
 
-def _has_prose(element: Element) -> bool:
-    return any(isinstance(part, Element) and (part.name in PROSE or _has_prose(part)) for part in element.parts)
-
-
 def _blocks(element: Element, seen: dict[int, int], template: frozenset[int], main_only: bool, out: list[list[str]]) -> None:
     for part in element.parts:
         if isinstance(part, str):
@@ -249,8 +245,8 @@ def extract_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = T
     """(page_id, url, text) for every page of ``pages(page_id, url, html)``.
 
     A subtree is a template's when it occurs on at least ``many`` different pages of one host
-    and on at least ``share`` of them. Inside an article only parts without prose can be, and
-    no single items and cells of lists and tables. Null and empty pages have
+    and on at least ``share`` of them. That holds inside articles too, but
+    for headings and single items and cells of lists and tables. Null and empty pages have
     an empty text. Pages without a url share one nameless host. Repeated rows are extracted
     each; a page with a null id loses only what marks itself. Other columns are ignored.
     """

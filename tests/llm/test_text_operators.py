@@ -101,6 +101,13 @@ def test_site_templates_are_removed_and_copied_pages_stay(spark):
     assert got[3] == "Story number 3" and got[25] == "Join our club today\n\nThe same story" and got[50] == ""
 
 
+def test_unmarked_notices_inside_articles_are_removed(spark):
+    page = "<article><h1>News</h1><p>Story number {0}</p><div><p>Join our club</p></div></article>"
+    pages = [(i, "http://a.example/x", page.format(i)) for i in range(12)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"News\n\nStory number {i}" for i in range(12)}
+
+
 def test_short_items_of_articles_stay(spark):
     recipe = "<article><h1>Dish {0}</h1><ul><li>Salt</li><li>Herb {0}</li></ul><table><tr><th>Price</th><th>{0}</th></tr></table></article>"
     pages = [(i, "http://a.example/x", recipe.format(i)) for i in range(20)]
