@@ -76,6 +76,35 @@ SIGNATURES = (
     ("{name}", 0.7),
 )
 
+# Sentences of the licence texts themselves, which need not name the licence: label, keyword
+# and words. Where licences share a sentence, the one with more conditions stands first.
+TEXTS = (
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "substantial portions", "the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software"),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?: provided that the above copyright notice and this permission notice appear in all copies)?"),
+    ("bsd-4", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsd-3", "endorse or promote", "neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted(?: provided that the following conditions are met)?"),
+    ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution"),
+    ("apache-2", "perpetual", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of"),
+    ("apache-2", "compliance with the license", "you may not use this file except in compliance with the license"),
+    ("agpl-3", "remote network", "remote network interaction use with the gnu general public license"),
+    ("gpl-3", "propagate", "you may make run and propagate covered works that you do not convey without conditions so long as your license otherwise remains in force"),
+    ("gpl-2", "verbatim copies", "you may copy and distribute verbatim copies of the program s source code as you receive it in any medium"),
+    ("lgpl-2.1", "verbatim copies", "you may copy and distribute verbatim copies of the library s complete source code as you receive it in any medium"),
+    ("lgpl-3", "additional permissions", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license supplemented by the additional permissions listed below"),
+    ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("zlib", "misrepresented", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("zlib", "plainly marked", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", "you just do what the fuck you want to"),
+    ("python-2", "python alone", "to reproduce analyze test perform and or display publicly prepare derivative works distribute and otherwise use python alone or in any derivative version"),
+    ("ofl-1.1", "font software", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of affirmer s copyright and related rights"),
+)
+
 # Statements that name no licence.
 NOTICES = (
     ("all-rights-reserved", "all rights reserved", "all rights reserved", 0.6),
@@ -98,8 +127,10 @@ def _rule(label: str, keyword: str, words: str, confidence: float, phrase: bool
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in order of priority: phrases, then each way to invoke each licence."""
+    """All rules in order of priority: phrases, sentences of licence texts, then each way to
+    invoke each licence."""
     rules = [_rule(label, phrase, phrase, 1.0, True) for phrase, label in PHRASES.items()]
+    rules += [_rule(label, key, words, 0.95) for label, key, words in TEXTS]
     rules += [_rule(label, key, form.format(name=name), sure) for form, sure in SIGNATURES for label, key, name in LICENSES]
     return rules + [_rule(*notice) for notice in NOTICES]
 

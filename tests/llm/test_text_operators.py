@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from motorlens.llm.chat_format import PART_TYPE, conversation_digests, format_conversations, text_part
 from motorlens.llm.decontamination import find_leaks
 from motorlens.llm.html_extract import extract_main_text, main_text
-from motorlens.llm.license_scan import scan_licenses
+from motorlens.llm.license_scan import find_licenses, scan_licenses
 from motorlens.llm.minhash_dedup import near_duplicate_groups
 from motorlens.llm.source_mixing import mix_sources, rake
 from motorlens.llm.token_files import PieceEncoder, token_checksums, tokenized_documents
@@ -125,6 +125,15 @@ def test_license_scan(spark):
     assert [x.label for x in got[3].found] == ["apache-2"]
 
 
+def test_license_texts_without_their_names():
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    * Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this
+      software without specific prior written permission."""
+    mit = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software")'
+    assert [x[2] for x in find_licenses(bsd.encode())[1]] == ["bsd", "bsd-3"]
+    assert [x[2:] for x in find_licenses(mit.encode())[1]] == [("mit", 0.95, False)]
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://x/é y", "<p>ü</p>"), (1, None, "<p>ü</p>"), (2, "u", None), (5, "u", ""), (4, "u", "a\r\n\r\nb"), (None, "u", "z")]
     got = {r.page_id: r for r in archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
