@@ -265,7 +265,7 @@ def linked_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         truth = audited
         if few:  # the next pass starts from these orders, so they know nothing of the groups
             fresh = ordered(done + 1)
-            truth = truth.union(fresh.where(F.col("near") >= threshold).select("u", "v"))
+            truth = truth.union(fresh.where((F.col("near") >= threshold) & (F.col("u") != F.col("v"))).select("u", "v"))
         side = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"of_{name}"))
         checked = truth.join(side("a"), "a", "left").join(side("b"), "b", "left")
         found, there = checked.agg(F.count_if(F.col("of_a") == F.col("of_b")), F.count("*")).first()

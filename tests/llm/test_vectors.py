@@ -37,3 +37,9 @@ def test_low_recall_is_an_error(spark, monkeypatch):
     rows = [(i, [1.0, i / 1000]) for i in range(20)]
     with pytest.raises(RuntimeError, match="recall 1.0000 on"):
         linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+
+
+def test_vectors_without_links(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).standard_normal((300, 32)))]
+    got = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == 300 and all(r.n_links == 0 and r.kept for r in got)
