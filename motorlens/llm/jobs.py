@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from motorlens.llm.decontamination import find_leaks
 from motorlens.llm.html_extract import extract_main_text
+from motorlens.llm.importance_sampling import resample_towards
 from motorlens.llm.license_scan import scan_licenses
 from motorlens.llm.minhash_dedup import near_duplicate_groups
+from motorlens.llm.repeated_passages import without_repeats
 from motorlens.llm.source_mixing import DIMENSIONS, mix_sources
+from motorlens.llm.token_alignment import align_tokens
 from motorlens.llm.token_files import token_checksums, tokenized_documents
 from motorlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from motorlens.llm.vector_dedup import linked_vectors
@@ -101,3 +104,22 @@ def token_table(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group of near duplicates, and whether it is the one to keep."""
     return linked_vectors(_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the place of those drawn."""
+    return resample_towards(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).withColumnRenamed("id", "doc_id")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in passages found elsewhere too, and a digest of
+    the words that are left."""
+    left = without_repeats(_table(spark, folder, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the ids that two tokenizers give every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = align_tokens(_table(spark, folder, "documents"), default_tokenizer(), pieces, digest=True)
+    return aligned.withColumnsRenamed({"id": "doc_id", "groups": "groups_sha256"})
