@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlens.plans import catalog, colors, correlation, dashboard, distribution, fuels, models, regions, views
+from motorlens.plans import catalog, cells, cleaning, colors, correlation, dashboard, distribution, fuels, models, regions, views
 from motorlens.plans.common import selected
 from motorlens.schema import Selection
-from motorlens.session import new_run_folder
+from motorlens.session import materialize, new_run_folder
 from motorlens.sources.extract import parse_extract, read_records, write_records
 from motorlens.sources.tables import SalesTables, read_table, table_path
 from motorlens.streaming.extract_ingest import read_ingested, start_extract_ingest
@@ -204,6 +204,10 @@ def price_mileage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.price_mileage_trend(_points(spark, data_dir))
 
 
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.price_drivers(_points(spark, data_dir))
+
+
 def price_by_mileage_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.price_by_mileage_band(_points(spark, data_dir))
 
@@ -303,6 +307,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_refresh(SalesTables.load(spark, data_dir))
 
 
+# ------------------------------------------------------------------ written sales tables
+
+
+def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean copy of the sales records and return the written table."""
+    return materialize(cleaning.clean_sales(SalesTables.load(spark, data_dir).sales), "clean-sales")
+
+
+def report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary table behind the reports and return the written table."""
+    return materialize(cells.report_cells(SalesTables.load(spark, data_dir).sales), "report-cells")
+
+
 # ------------------------------------------------------------------ extract ingestion
 
 

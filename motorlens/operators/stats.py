@@ -124,6 +124,44 @@ def pair_correlation(df: DataFrame, x: str, y: str, threshold: float = 0.3) -> D
     return m.select("n", "r", (F.abs(F.col("r")) >= threshold).alias("significant"))
 
 
+def least_squares(df: DataFrame, target: str, variables: Sequence[str], tolerance: float = 1e-10) -> DataFrame:
+    """The linear function of several variables that comes closest to ``target``.
+
+    One row per term, 'intercept' first: ``term, coefficient, n, r_squared``. One pass gathers
+    the means and centred co-moments, a few numbers however many rows there are; elimination
+    over the correlations of the variables then gives the coefficients. A variable whose
+    variance the earlier ones leave less than ``tolerance`` of depends on them: the fit is not
+    unique, and coefficients and ``r_squared`` are null. So they are without enough rows.
+    ``r_squared`` is also null for a constant target. Rows must hold no nulls or NaN.
+    """
+    names = [*variables, target]
+    columns, k = [F.col(c).cast("double") for c in names], len(variables)
+    pairs = [(i, j) for i in range(k + 1) for j in range(i, k + 1)]
+    m = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(f"mean_{i}") for i, c in enumerate(columns)],
+        *[F.covar_pop(columns[i], columns[j]).alias(f"c_{i}_{j}") for i, j in pairs],
+    )
+    # Scaled to unit variance: rows of the normal equations, their right side in column k.
+    scale = [F.sqrt(F.col(f"c_{i}_{i}")) for i in range(k + 1)]
+    ratio = lambda i, j: F.when((scale[i] > 0) & (scale[j] > 0), F.col(f"c_{i}_{j}") / (scale[i] * scale[j])).otherwise(F.lit(0.0))
+    m = m.select("*", *[(F.lit(1.0) if i == j else ratio(i, j)).alias(f"a_{i}_{j}") for i, j in pairs], (F.lit(k) < F.col("n")).alias("unique"))
+    for p in range(k):
+        pivot = F.col(f"a_{p}_{p}")
+        m = m.withColumn("unique", F.col("unique") & (F.col(f"c_{p}_{p}") > 0) & (pivot > tolerance))
+        reduced = {f"a_{i}_{j}": F.col(f"a_{i}_{j}") - F.try_divide(F.col(f"a_{p}_{i}") * F.col(f"a_{p}_{j}"), pivot) for i, j in pairs if i > p}
+        m = m.withColumns(reduced)
+    for p in reversed(range(k)):
+        known = sum((F.col(f"a_{p}_{j}") * F.col(f"x_{j}") for j in range(p + 1, k)), F.lit(0.0))
+        m = m.withColumn(f"x_{p}", F.try_divide(F.col(f"a_{p}_{k}") - known, F.col(f"a_{p}_{p}")))
+    slopes = [F.when(F.col("unique"), F.try_divide(F.col(f"x_{i}") * scale[k], scale[i])) for i in range(k)]
+    m = m.select("*", *[slope.alias(f"b_{i}") for i, slope in enumerate(slopes)])
+    intercept = F.col(f"mean_{k}") - sum((F.col(f"b_{i}") * F.col(f"mean_{i}") for i in range(k)), F.lit(0.0))
+    explained = F.when(F.col("unique") & (scale[k] > 0), 1 - F.col(f"a_{k}_{k}"))
+    terms = F.array(F.struct(F.lit("intercept").alias("term"), intercept.alias("coefficient")), *[F.struct(F.lit(v).alias("term"), F.col(f"b_{i}").alias("coefficient")) for i, v in enumerate(variables)])
+    return m.select(F.inline(terms), "n", explained.alias("r_squared"))
+
+
 def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     """Least-squares line of y on x with its values at the lowest and highest x.
 

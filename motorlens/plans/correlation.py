@@ -17,6 +17,7 @@ from motorlens.operators.stats import (
     assign_bins,
     bin_bounds,
     bin_edges,
+    least_squares,
     linear_trend,
     pair_correlation,
     significant_correlations as significant_pairs,
@@ -91,6 +92,11 @@ def price_mileage_trend(points: DataFrame) -> DataFrame:
     return linear_trend(points, "mileage_km", "price_usd")
 
 
+def price_drivers(points: DataFrame) -> DataFrame:
+    """How far each of the study's other variables moves the price while the rest stay."""
+    return least_squares(points, STUDY_COLUMNS[0], STUDY_COLUMNS[1:])
+
+
 def price_by_mileage_band(points: DataFrame) -> DataFrame:
     """Price box figures in each of five equal-width mileage bands."""
     pts = points.select("mileage_km", "price_usd")

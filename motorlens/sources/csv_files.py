@@ -1,65 +1,122 @@
 """Headed CSV files of sales records and lookups.
 
-Columns bind by header name, never by position: every field is read as text first, then
-selected by name and cast, so a file with reordered or extra columns loads correctly and
-a missing column fails with its name. Numbers follow the dealer-extract conventions: '',
-NaN, nan, n/a and NULL are missing; inf and -inf are infinities in the engine size.
+A file is read whole, since a line break may stand inside quotes, and cut into records by one
+regular expression. Its own header binds the fields by name, so files with reordered or extra
+fields load alike. Files that lack a required field are rejected by name; records with surplus
+fields or text that is no number are quarantined with the name of their file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.schema import SALES_FIELDS, SOURCE_HEADERS
+from motorlens.schema import SOURCE_HEADERS
+from motorlens.session import materialize
+from motorlens.sources.extract import NUMBER_PATTERN, NUMERIC_TYPES, REQUIRED_FIELDS
 
-# CSV header of each sales column; loaded_at has no source header and stays null.
-_HEADER_OF = {column: header for header, column in SOURCE_HEADERS.items()}
+# Texts that stand for a missing value in any column.
+MISSING_VALUES: tuple[str, ...] = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+INFINITE = r"(?i)^[+-]?inf(inity)?$"
 
+# A field in quotes, in which a doubled quote is one quote, or text up to the next comma or line
+# feed. A quote that never closes runs to the end. Possessive repeats keep no state.
+_FIELD = r'(?:"(?:[^"]++|"")*+(?:"[^,\n]*+)?+|[^",\n][^,\n]*+)?+'
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+FIELD_PATTERN = rf",({_FIELD})"
+QUOTED = r'(?s)^"((?:[^"]++|"")*+)"$'
+
+
+def _records(content: Column) -> Column:
+    """The non-empty records of a file's text, without their line ends."""
+    records = F.regexp_extract_all(F.regexp_replace(content, "^﻿", ""), F.lit(RECORD_PATTERN), 1)
+    return F.filter(F.transform(records, lambda r: F.regexp_replace(r, r"\r\z", "")), lambda r: r != "")
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
 
+def _fields(record: Column) -> Column:
+    """The fields of a record, quotes removed and doubled quotes undone."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    inner = lambda f: F.regexp_replace(F.regexp_extract(f, QUOTED, 1), '""', '"')
+    return F.transform(raw, lambda f: F.when(f.rlike(QUOTED), inner(f)).otherwise(f))
 
-def _number(text, dtype: str):
+
+def _number(text: Column, dtype: str) -> tuple[Column, Column]:
+    """(value, readable) of a number field: a value that its column can't hold is unreadable."""
     t = F.trim(text)
-    missing = t.isin("", "NaN", "nan", "n/a", "NULL")
+    infinite = t.rlike(INFINITE)
     if dtype == "double":
-        inf = F.when(t == "inf", F.lit(float("inf"))).when(t == "-inf", F.lit(float("-inf")))
-        return F.when(missing, F.lit(None).cast("double")).otherwise(F.coalesce(inf, t.try_cast("double")))
-    return F.when(missing, F.lit(None).cast(dtype)).otherwise(t.try_cast(dtype))
-
-
-def scan_fact_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Sales records from headed CSV files (source headers such as ``Price_USD``)."""
-    raw = _read_text(spark, path)
-    missing = [h for h in SOURCE_HEADERS if h not in raw.columns]
-    if missing:
-        raise ValueError(f"sales CSV lacks fields: {missing}")
-    cols = []
-    for name, dtype in SALES_FIELDS:
-        header = _HEADER_OF.get(name)
-        if header is None:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-        elif name == "model":
-            cols.append(F.col(f"`{header}`").alias(name))
+        endless = F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
+        value = F.when(infinite, endless).when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    else:
+        exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
+        value = F.when(exact == exact.try_cast(dtype).cast("decimal(38,18)"), exact.try_cast(dtype))
+    return value, text.isNull() | t.isin(*MISSING_VALUES) | infinite | value.isNotNull()
+
+
+@dataclass
+class SalesFiles:
+    """What sales files hold: typed records, files without a required field, bad records."""
+
+    records: DataFrame
+    rejected: DataFrame  # file_name, missing: the fields that the header lacks
+    quarantined: DataFrame  # file_name, record_no (the header is 1), reason, record
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, content) of every file under a folder, in subfolders too."""
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+
+
+def load_sales_files(files: DataFrame) -> SalesFiles:
+    """Sales records of whole CSV files, given as (file_name, content).
+
+    Every file is parsed once: its records are written with their status under the checkpoint
+    folder and split into the results from there. Fields missing at the end of a record are
+    null. Files without any text lack every field. Null contents are empty.
+    """
+    cut = files.select("file_name", _records(F.coalesce("content", F.lit(""))).alias("records"))
+    headed = cut.select("file_name", F.coalesce(_fields(F.get("records", F.lit(0))), F.array().cast("array<string>")).alias("header"), F.posexplode_outer("records").alias("at", "record"))
+    missing = F.array_except(F.array(*map(F.lit, REQUIRED_FIELDS)), F.col("header"))
+    headed = headed.withColumn("missing", missing).where((F.coalesce("at", F.lit(0)) == 0) | (F.size("missing") == 0))
+    # An explode of one element keeps the fields as a column, so that no filter or cast repeats the parsing.
+    split = headed.select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
+
+    values, readable = {}, F.lit(True)
+    for field in REQUIRED_FIELDS:
+        text = F.get("fields", F.array_position("header", field).cast("int") - 1)
+        text = F.when(~text.isin(*MISSING_VALUES), text)
+        if field in NUMERIC_TYPES:
+            values[field], ok = _number(text, NUMERIC_TYPES[field])
+            readable = readable & ok
         else:
-            cols.append(_number(F.col(f"`{header}`"), dtype.simpleString()).alias(name))
-    return raw.select(*cols)
+            values[field] = text
+    status = (
+        F.when(F.size("missing") > 0, "missing_field")
+        .when(F.coalesce("at", F.lit(0)) == 0, "header")
+        .when(F.size("fields") > F.size("header"), "field_count")
+        .when(~readable, "bad_number")
+        .otherwise("ok")
+    )
+    columns = [values[field].alias(column) for field, column in SOURCE_HEADERS.items()]
+    parsed = materialize(split.select("file_name", (F.col("at") + 1).alias("record_no"), status.alias("status"), "missing", F.when(status != "ok", F.col("record")).alias("record"), *columns), "sales-csv")
+    order = ["model", "year", "region_id", "color_id", "fuel_type_id", "transmission_id", "sales_class_id", "engine_size_l", "mileage_km", "price_usd", "sales_volume"]
+    return SalesFiles(
+        parsed.where("status = 'ok'").select(*order),
+        parsed.where("status = 'missing_field'").select("file_name", "missing"),
+        parsed.where("status in ('field_count', 'bad_number')").select("file_name", "record_no", F.col("status").alias("reason"), "record"),
+    )
 
 
 def scan_dimension_csv(spark: SparkSession, path: str, label: str) -> DataFrame:
-    """A label-first lookup CSV (``<label>,Id``) as ``(id int, label string)``."""
-    raw = _read_text(spark, path)
-    id_col = next((c for c in raw.columns if c.lower() == "id"), None)
-    if id_col is None or label not in raw.columns:
+    """A lookup CSV with the fields ``label`` and ``Id``, in any order, as ``(id int, label
+    string)``. Labels stay exact."""
+    raw = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True, emptyValue="")
+    if "Id" not in raw.columns or label not in raw.columns:
         raise ValueError(f"lookup CSV needs columns {label!r} and 'Id', has {raw.columns}")
-    return raw.select(F.trim(F.col(id_col)).cast("int").alias("id"), F.col(f"`{label}`").alias("label"))
+    return raw.select(F.trim("Id").cast("int").alias("id"), F.col(f"`{label}`").alias("label"))

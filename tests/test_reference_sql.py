@@ -4,11 +4,13 @@ on a clean dataset and on the dirty one (nulls, NaN, infinities, orphans, repeat
 import pytest
 
 from motorlens import jobs
-from motorlens.plans import catalog, colors, correlation, distribution, fuels, models, regions, views
+from motorlens.plans import catalog, cells, cleaning, colors, correlation, distribution, fuels, models, regions, views
 from motorlens.streaming import model_volume
 from tests.reference import duckdb_connection, mismatches
 
 CASES = {
+    "clean_sales_table": (jobs.clean_sales_table, cleaning.CLEAN_SALES_SQL),
+    "report_cells": (jobs.report_cells, cells.REPORT_CELLS_SQL),
     "filtered_sales": (jobs.filtered_sales, jobs.FILTERED_SALES_SQL),
     "selection_totals": (jobs.selection_totals, catalog.SELECTION_TOTALS_SQL),
     "year_span": (jobs.year_span, catalog.YEAR_SPAN_SQL),
