@@ -39,8 +39,7 @@ def held_out(doc_id: Column) -> Column:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model from the labelled documents that are not held out."""
-    marked = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(marked, "doc_id"))
+    return fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

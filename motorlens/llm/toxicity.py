@@ -1,7 +1,7 @@
 """Toxicity scores from weak supervision.
 
 Voters are lexicon terms and word-beginning patterns, chosen on labelled documents, and
-grouped into a few lexicons by the words they fire on together. A generative label model
+grouped into lexicons by the words they fire on together. A generative label model
 with two classes estimates, by expectation maximisation over the voters' counts, how often
 each voter fires in either class and how strongly voters depend on each other. Its
 posterior labels then train a linear classifier on hashed word and word-beginning rates.
@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from motorlens.llm.shingles import mix, text_buffer, text_chunks, word_hashes
+from motorlens.llm.shingles import mix, text_chunks, word_hashes
+from motorlens.session import materialize
 
 MAX_LABELLED = 20_000  # labelled documents that the model learns from at most
 BEGINNINGS = (4, 5, 6, 7, 8)  # lengths in bytes of the word beginnings that count as terms
 MAX_TERMS = 1_024
 LEAST_DOCUMENTS = 5  # toxic documents that a term must occur in
 LEAST_RATIO = 4.0  # times more common in toxic documents
-VOTERS = 12
+VOTERS = 64  # lexicons at most
+PENALTIES = (1e-5, 1e-4, 1e-3)  # of the classifier; chosen on labelled rows left out in turn
+FOLDS = 3
 
 # UTF-8 bytes outside words: ASCII other than letters, digits and the apostrophe.
 _SEPARATORS = np.ones(256, dtype=bool)
@@ -33,16 +36,6 @@ _SEPARATORS[0x80:] = False
 _SEPARATORS[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789'"]] = False
 
 
-# Common insults in English, German, French and Spanish: voters whatever the labels show.
-INSULTS = (
-    "idiot idiots stupid moron morons dumb loser losers pathetic worthless disgusting trash scum clown "
-    "imbecile fool garbage vermin jerk "
-    "idioten dumm dummkopf trottel arschloch abschaum versager widerlich wertlos "
-    "imbécile crétin abruti connard minable débile ordure "
-    "idiota estúpido estúpida imbécil basura inútil asqueroso patético"
-).split()
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """Term hashes in ascending order, the weight of each, and the classifier's constants."""
@@ -89,19 +82,42 @@ def _find(terms: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return hit, at[hit]
 
 
-def _choose_terms(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Terms far more common in toxic texts than in others, the clearest first."""
-    toxic = [used for used, _, _ in _term_counts(texts.filter(pa.array(labels == 1)))]
-    terms, there = np.unique(np.concatenate(toxic), return_counts=True)
-    terms, there = terms[there >= LEAST_DOCUMENTS], there[there >= LEAST_DOCUMENTS]
-    away = np.zeros(len(terms), dtype=int)
-    for used, _, _ in _term_counts(texts.filter(pa.array(labels != 1))):
-        away[_find(used, terms)[1]] += 1
-    rate = (there + 0.5) / (labels.sum() + 1)
-    base = (away + 0.5) / ((1 - labels).sum() + 1)
-    clear = there * np.log(rate / base)
-    order = np.lexsort((terms, -clear))
-    return terms[order[rate[order] >= LEAST_RATIO * base[order]]][:MAX_TERMS]
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and how many other texts of some batches each term occurs."""
+    for batch in batches:
+        labels = batch.column(1).to_numpy()
+        used = [found for found, _, _ in _term_counts(batch.column(0))]
+        terms, place = np.unique(np.concatenate(used), return_inverse=True)
+        toxic = np.bincount(place, weights=np.repeat(labels == 1, [len(x) for x in used]), minlength=len(terms)).astype(np.int64)
+        every = np.bincount(place, minlength=len(terms))
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(toxic), pa.array(every - toxic)], names=["term", "there", "away"])
+
+
+def _choose_terms(sample: DataFrame, toxic: int, other: int) -> np.ndarray:
+    """Hashes, in ascending order, of the terms that are far more common in toxic texts than in
+    others, the clearest MAX_TERMS of them."""
+    counts = sample.select("text", "label").mapInArrow(_document_counts, "term long, there long, away long").groupBy("term").agg(F.sum("there").alias("there"), F.sum("away").alias("away"))
+    ratio = (F.col("there") + 0.5) / (toxic + 1) / ((F.col("away") + 0.5) / (other + 1))
+    clear = counts.where((F.col("there") >= LEAST_DOCUMENTS) & (ratio >= LEAST_RATIO)).orderBy(F.desc(F.col("there") * F.log(ratio)), "term")
+    return np.sort(clear.limit(MAX_TERMS).select("term").toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def _chosen_counts(chosen: np.ndarray):
+    """How often the chosen terms occur in each text: their places in the list and the counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, times, words = [], [], []
+            for used, often, length in _term_counts(batch.column(0)):
+                hit, at = _find(used, chosen)
+                places.append(at)
+                times.append(often[hit])
+                words.append(length)
+            offsets = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in places])]), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0), *x]).astype(np.int64))) for x in (places, times)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(words, pa.int64()), *lists], names=["label", "words", "places", "times"])
+
+    return run
 
 
 def _group_voters(fires: np.ndarray) -> np.ndarray:
@@ -147,7 +163,7 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, trust: float = 0.9,
     return toxic
 
 
-def _fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-5, steps: int = 300) -> np.ndarray:
+def _fit_linear(features: np.ndarray, target: np.ndarray, penalty: float, steps: int = 300) -> np.ndarray:
     """Logistic regression on soft labels by accelerated gradient steps; the last weight is
     the constant."""
     scale = np.sqrt((features**2).mean(axis=0)) + 1e-6
@@ -165,34 +181,48 @@ def _fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1e-5,
     return w.astype(float) / np.append(scale, 1)
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", at_most: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn from labelled documents, at most ``at_most`` of them, chosen by a hash of the id.
+def _best_penalty(features: np.ndarray, target: np.ndarray, labels: np.ndarray) -> float:
+    """The penalty whose classifiers predict left-out labelled rows best, in three folds."""
+    fold, loss = np.arange(len(labels)) % FOLDS, dict.fromkeys(PENALTIES, 0.0)
+    for k in range(FOLDS):
+        for penalty in PENALTIES:
+            w = _fit_linear(features[fold != k], target[fold != k], penalty, steps=100)
+            z = features[fold == k] @ w[:-1] + w[-1]
+            loss[penalty] += np.logaddexp(0, np.where(labels[fold == k] == 1, -z, z)).sum()
+    return min(PENALTIES, key=loss.get)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", at_most: int = MAX_LABELLED) -> ToxicityModel:
+    """Learn from the documents that ``labels`` marks, at most ``at_most`` rows of it, chosen by
+    a hash of the id.
 
-    Rows without a label are left out; null texts are empty. Without toxic examples the
-    model scores everything near 0.
+    The chosen ids and labels, a table of proven size, are sent to the documents. Texts stay on
+    the executors; the driver gets the chosen terms and their counts in each document. Labels
+    that are null are left out, as are ids without a document; null texts are empty. Without
+    toxic examples, or without terms that mark them, the model scores everything near 0.
     """
-    rows = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(at_most).toArrow().combine_chunks()
-    labels = sample["label"].to_numpy().astype(int)
-    if not (labels == 1).any():
+    marked = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    chosen_rows = F.broadcast(marked.orderBy(F.xxhash64("id"), "id", "label").limit(at_most))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen_rows, "id")
+    sample = materialize(rows.select("id", "text", "label"), "labelled-texts")
+    sizes = {r["label"] == 1: r["count"] for r in sample.groupBy("label").count().collect()}
+    chosen = _choose_terms(sample, sizes.get(True, 0), sizes.get(False, 0)) if sizes.get(True) else np.zeros(0, np.uint64)
+    if not len(chosen):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, -5.0)
-    texts = sample["text"].combine_chunks()
-    data, offsets = text_buffer(pa.array([" ".join(INSULTS)]))
-    chosen = np.union1d(_choose_terms(texts, labels), _terms(data, offsets)[0][:, 0])
-    rates = np.zeros((len(labels), len(chosen)), dtype=np.float32)
-    lengths = np.zeros(len(labels))
-    for d, (used, times, words) in enumerate(_term_counts(texts)):
-        hit, at = _find(used, chosen)
-        rates[d, at] = times[hit]
-        lengths[d] = words
+    counts = sample.select("text", "label").mapInArrow(_chosen_counts(chosen), "label int, words long, places array<long>, times array<long>").toArrow().combine_chunks()
+    marks, lengths = (counts[c].to_numpy() for c in ("label", "words"))
+    places = counts["places"].combine_chunks()
+    row = np.repeat(np.arange(len(marks)), places.value_lengths().to_numpy())
+    rates = np.zeros((len(marks), len(chosen)), dtype=np.float32)
+    rates[row, places.flatten().to_numpy()] = counts["times"].combine_chunks().flatten().to_numpy()
     voter = _group_voters(rates > 0)
-    hits = np.stack([rates[:, voter == v].sum(axis=1) for v in range(VOTERS)], axis=1)
+    hits = np.stack([rates[:, voter == v].sum(axis=1) for v in range(voter.max() + 1)], axis=1)
     share = hits / np.maximum(lengths, 20)[:, None]
     votes = (hits > 0).astype(int) + (share >= 0.005) + (share >= 0.02)
-    posterior = label_posteriors(votes, labels)
+    posterior = label_posteriors(votes, marks)
     rates /= np.sqrt(np.maximum(lengths, 20))[:, None]
     features = np.column_stack([rates, np.log1p(lengths).astype(np.float32) / 10])
-    w = _fit_linear(features, posterior)
+    w = _fit_linear(features, posterior, _best_penalty(features, posterior, marks))
     return ToxicityModel(chosen, w[:-2], float(w[-2]), float(w[-1]))
 
 

@@ -203,11 +203,11 @@ def test_toxicity_on_held_out_documents(spark):
             text[::20] = [f"grumf{x}" for x in rng.integers(0, 50, 4)]
         rows.append((i, " ".join(text), int(toxic)))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scores = score_toxicity(df.where("doc_id >= 400"), fit_toxicity(df.where("doc_id < 400"))).collect()
+    scores = score_toxicity(df.where("doc_id >= 400"), fit_toxicity(df, df.where("doc_id < 400"))).collect()
     assert all((r.toxicity >= 0.7) == bool(r.toxic) for r in scores)
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
-    assert all(r.toxicity < 0.5 for r in score_toxicity(empty, fit_toxicity(df)).collect())
-    assert all(r.toxicity < 0.5 for r in score_toxicity(empty, fit_toxicity(df.limit(0))).collect())
+    assert all(r.toxicity < 0.5 for r in score_toxicity(empty, fit_toxicity(df, df)).collect())
+    assert all(r.toxicity < 0.5 for r in score_toxicity(empty, fit_toxicity(df, df.limit(0))).collect())
 
 
 def test_token_files_round_trip(spark):
