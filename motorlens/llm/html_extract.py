@@ -13,11 +13,10 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.session import materialize
@@ -38,8 +37,8 @@ ELEMENTS = BLOCKS | DROPPED
 CLOSES_PARAGRAPH = BLOCKS - frozenset("td th tr tbody thead tfoot".split())
 # Start tags that end an open element of the same kind, up to the element that bounds it.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table", "tbody", "thead", "tfoot"}), "option": ({"option"}, {"select"})}
-# What recurs in articles of its own accord: headings, and the items and cells of lists and tables.
-OWN_PARTS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot".split())
+# What recurs in articles of its own accord: paragraphs, headings, and the items and cells of lists and tables.
+OWN_PARTS = frozenset("p blockquote pre h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot".split())
 
 # Words in class, id and role that mark what is not main text.
 MARKS = frozenset(
@@ -48,12 +47,16 @@ MARKS = frozenset(
     "sidebar sidebars social sponsor sponsored sponsors subscribe toolbar widget widgets complementary".split()
 )
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _MAIN_TAG = re.compile(r"<(?:article|main)[\s/>]", re.I)
 _MARK_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A class with one of these tells what an element has or lacks, as in "has-sidebar" and "no-ads".
-ABOUT_PARTS = frozenset("has have with no not without".split())
+# Words that only say what kind of part a name stands for, or where it is.
+PLACES = frozenset(
+    "area bar block bottom box btn button buttons cell column container content div form foot global group head header inner item items left link links list main "
+    "outer page panel post primary right row secondary section site slot top unit wrap wrapper".split()
+)
+DEEPEST = 200  # levels of the tree; elements further down follow each other on the last one
 
 
 @dataclass(slots=True)
@@ -73,8 +76,8 @@ def _marks(attributes: str) -> tuple[bool, bool]:
             return True, named
         if name in ("class", "id", "role"):
             for token in value.split():
-                words = {word.lower() for word in _MARK_WORDS.findall(token)}
-                named = named or not MARKS.isdisjoint(words) and ABOUT_PARTS.isdisjoint(words)
+                words = {word.lower() for word in _MARK_WORDS.findall(token) if len(word) > 1}
+                named = named or not MARKS.isdisjoint(words) and words <= MARKS | PLACES
     return False, named
 
 
@@ -102,6 +105,16 @@ def _article_path(element: Element) -> list[Element]:
     return path + _article_path(path[-1])
 
 
+def _end_tag(name: str, page: str, at: int) -> re.Match | None:
+    """The end tag of an element that starts before ``at``, past those of the same name in it."""
+    depth = 1
+    for match in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I).finditer(page, at):
+        depth += -1 if match[1] else 1
+        if not depth:
+            return match
+    return None
+
+
 def parse_page(page: str) -> Element:
     """The element tree of a page: block elements and dropped ones; inline markup vanishes."""
     root = Element("#page")
@@ -130,7 +143,7 @@ def parse_page(page: str) -> Element:
         if name not in ELEMENTS:
             if name in VOID or not (hidden or marked):
                 continue
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
+            end = _end_tag(name, page, at)
             if not hidden and _MAIN_TAG.search(page, at, end.start() if end else len(page)):
                 continue
         if name in CLOSES_PARAGRAPH:
@@ -148,9 +161,9 @@ def parse_page(page: str) -> Element:
                     break
                 if stack[depth].name in bound:
                     break
-        above = stack[-1]
-        inside = above.in_main or name in MAIN
-        element = Element(name, name in DROPPED or hidden or name in OUTER_DROPPED and not above.in_main, inside)
+        above = stack[min(len(stack), DEEPEST) - 1]
+        inside = stack[-1].in_main or name in MAIN
+        element = Element(name, name in DROPPED or hidden or name in OUTER_DROPPED and not stack[-1].in_main or above is not stack[-1] and stack[-1].dropped, inside)
         above.parts.append(element)
         if marked:
             named.append(element)
@@ -215,23 +228,21 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     return "\n\n".join(block for block in blocks if block)
 
 
-def _host(url: str | None) -> str:
-    try:
-        return (urlsplit(url or "").hostname or "").lower()
-    except ValueError:
-        return ""
+def _host(url: Column) -> Column:
+    """The host that a url names, in lower case; empty when it names none."""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
 def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for key, url, page in zip(*(column.to_pylist() for column in batch.columns)):
+        for host, page in zip(*(column.to_pylist() for column in batch.columns)):
             found: set[int] = set()
-            whole, host = subtree_hashes(parse_page(page or ""), {}, found) - (1 << 63), _host(url)
-            rows += [(key, host, value, whole) for value in found | {whole}]
-        columns = zip(*rows) if rows else ([], [], [], [])
-        kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["page", "host", "subtree", "whole"])
+            whole = subtree_hashes(parse_page(page or ""), {}, found) - (1 << 63)
+            rows += [(host, value, whole) for value in found | {whole}]
+        columns = zip(*rows) if rows else ([], [], [])
+        kinds = (pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["host", "subtree", "whole"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,13 +259,14 @@ def extract_main_text(pages: DataFrame, many: int = MANY_PAGES, share: float = T
     and on at least ``share`` of them. That holds inside articles too, but
     for headings and single items and cells of lists and tables. Null and empty pages have
     an empty text. Pages without a url share one nameless host. Repeated rows are extracted
-    each; a page with a null id loses only what marks itself. Other columns are ignored.
+    each, and an empty table gives no rows. Other columns are ignored.
     """
-    table = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url"), F.col("html").alias("html"))
-    subtrees = materialize(table.mapInArrow(_list_subtrees, "page long, host string, subtree long, whole long"), "page-subtrees")
-    once = subtrees.select("host", "subtree", "whole").distinct()
+    table = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url"), F.col("html").alias("html"), _host(F.col("url")).alias("host"))
+    subtrees = table.select("host", "html").mapInArrow(_list_subtrees, "host string, subtree long, whole long")
+    once = materialize(subtrees.distinct(), "page-subtrees")
     hosts = once.where("subtree = whole").groupBy("host").agg(F.count("*").alias("pages"))
     recurring = once.groupBy("host", "subtree").count().where(F.col("count") >= many)
-    templates = recurring.join(hosts, "host").where(F.col("count") >= share * F.col("pages")).select("host", "subtree")
-    owned = subtrees.join(templates, ["host", "subtree"]).groupBy(F.col("page").alias("page_id")).agg(F.collect_set("subtree").alias("template"))
-    return table.join(owned, "page_id", "left").select("page_id", "url", "html", "template").mapInArrow(_extract, "page_id long, url string, text string")
+    templates = recurring.join(hosts, "host").where(F.col("count") >= share * F.col("pages"))
+    # Written, so that the join knows its size: a small table is sent to the pages, which then stay where they are.
+    owned = materialize(templates.groupBy("host").agg(F.collect_set("subtree").alias("template")), "site-templates")
+    return table.join(owned, "host", "left").select("page_id", "url", "html", "template").mapInArrow(_extract, "page_id long, url string, text string")

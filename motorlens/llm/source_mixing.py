@@ -96,8 +96,9 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, share: float
     sources, languages and topics are values of their own. Texts without words carry no
     weight and are left out. Whether a document is drawn depends on its id and the seed
     alone, so repeated rows share their fate and a rerun draws the same sample; rows without
-    an id are drawn by their text.
+    an id are drawn by their text. Columns that an earlier sample added are replaced.
     """
+    docs = docs.drop("mix_topic", "mix_weight", "mix_probability", *(f"mix_{d}_{kind}" for d in DIMENSIONS for kind in ("target", "reached")))
     topic = text_topic(F.col("text")) if topic is None else topic
     marked = docs.withColumn("mix_topic", topic)
     narrow = marked.select("source", "lang", F.col("mix_topic").alias("topic"), count_tokens(F.col("text")).alias("tokens"))

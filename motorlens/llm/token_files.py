@@ -142,7 +142,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
 
 
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
-    """The documents of a manifest's files, with ``start`` counted over all files."""
+    """The documents of a manifest's files, with ``start`` counted over all files. A manifest
+    without files, that of an empty table, holds no documents."""
+    if manifest.isEmpty():  # no file was written
+        return manifest.sparkSession.createDataFrame([], TABLE_SCHEMA)
     stored = manifest.sparkSession.read.schema(TABLE_SCHEMA).option("pathGlobFilter", "tokens-*.parquet").parquet(folder)
     placed = stored.withColumn("file", F.col("_metadata.file_name")).join(manifest.select("file", "before"), "file")
     return placed.select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "tokens")

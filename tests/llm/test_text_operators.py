@@ -92,6 +92,26 @@ def test_marks_do_not_drop_the_article():
         assert main_text(page) == "Long story of the day"
 
 
+def test_names_and_quotes_that_only_look_like_marks():
+    page = """<article><h2 id="how-search-works">Head</h2><section id="ad-hoc-networks"><p title=don't>One</p></section>
+    <div class="share-price">Five</div><div class="share-box">Share</div><span hidden>a<span>b</span>c</span>End</article>"""
+    assert main_text(page) == "Head\n\nOne\n\nFive\n\nEnd"
+
+
+def test_deeply_nested_pages():
+    deep = lambda around: f"<{around}>{'<div>x' * 5000}{'</div>' * 5000}</{around}>"
+    assert main_text(deep("article")) == "\n\n".join("x" * 5000)
+    assert main_text(deep("nav") + "<p>y") == "y"
+
+
+def test_paragraphs_that_recur_in_articles_stay(spark):
+    page = "<article><h1>Item {0}</h1><p>Prices include tax.</p></article>"
+    pages = [(i, "http://a.example/x", page.format(i)) for i in range(20)]
+    got = extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"Item {i}\n\nPrices include tax." for i in range(20)}
+    assert extract_main_text(got.limit(0).withColumnRenamed("text", "html")).count() == 0
+
+
 def test_site_templates_are_removed_and_copied_pages_stay(spark):
     box = "<section><p>Join our club today</p></section>"  # nothing marks it
     pages = [(i, "http://a.example/x", f"<body>{box}<div><p>Story number {i}</p></div></body>") for i in range(12)]
@@ -181,6 +201,7 @@ def test_source_sample_is_repeatable(spark):
     first, again = ({r.doc_id for r in mix_sources(docs).collect()} for _ in range(2))
     assert first == again and 180 < len(first) < 300
     assert mix_sources(docs.limit(0)).count() == 0
+    assert 0 < mix_sources(mix_sources(docs)).count() <= len(first)  # a sample can be sampled again
 
 
 def test_sample_meets_targets_that_need_whole_cells(spark):
@@ -221,3 +242,4 @@ def test_token_files_round_trip(spark):
         start += len(ids)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert sorted(map(tuple, token_checksums(tokenized_documents(docs, path)).collect())) == want
+    assert token_checksums(tokenized_documents(docs.limit(0), path)).count() == 0
