@@ -242,6 +242,11 @@ def view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_totals(*_views(spark, data_dir))
 
 
+def view_changes_since_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every saved view when it was saved and today."""
+    return views.view_changes_since_saved(*_views(spark, data_dir))
+
+
 def view_model_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_model_price_trend(*_views(spark, data_dir))
 

@@ -144,6 +144,56 @@ def view_totals(views: DataFrame, tables: SalesTables) -> DataFrame:
     )
 
 
+# Periods into which the time up to a view's request is cut, longest first; the last is exact.
+_PERIODS: tuple[str | None, ...] = ("month", "day", "minute", None)
+
+
+def _totals_when_saved(keys: DataFrame, sales: DataFrame) -> DataFrame:
+    """Rows, units and revenue that each view selected at its own ``requested_at``.
+
+    That time is cut into whole months, then whole days of its month, whole minutes of its day
+    and the rest of its minute. Each step sums the sales once into cells by such a period, only
+    within the longer periods in which some view was requested. A view so reads a bounded
+    number of cells per key however many records there are, and no record is read per view.
+    """
+    since = lambda period, time: F.date_trunc(period, time) if period else F.col(time)
+    parts, outer = [], None
+    for period in _PERIODS:
+        rows, always = sales.withColumn("loaded", since(period, "loaded_at")), ["year", "loaded"]
+        wanted = keys.withColumn("_until", since(period, "requested_at"))
+        if outer:
+            requested = keys.select(F.date_trunc(outer, "requested_at").alias("within")).distinct()
+            rows = rows.withColumn("within", F.date_trunc(outer, "loaded_at")).join(requested, "within", "left_semi")
+            wanted, always = wanted.withColumn("_key_within", F.date_trunc(outer, "requested_at")), [*always, "within"]
+        matched = _match(wanted, sales_cells(rows, always, VIEW_KEYS), VIEW_KEYS, equal=always[2:])
+        earlier = F.col("loaded") < F.col("_until") if period else F.col("loaded") <= F.col("_until")
+        parts.append(matched.where(earlier).select("view_id", "_rows", "_volume", "_revenue"))
+        outer = period
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.union(part)
+    return every.groupBy("view_id").agg(F.sum("_rows").alias("rows_then"), F.sum("_volume").alias("volume_then"), F.sum("_revenue").alias("revenue_then"))
+
+
+def view_changes_since_saved(views: DataFrame, tables: SalesTables) -> DataFrame:
+    """The totals that every saved view showed when it was saved, beside those of today, and
+    whether records were added to it since."""
+    keys = view_keys(views, tables).join(views.select("view_id", "requested_at"), "view_id")
+    now = view_totals(views, tables)
+    both = now.join(_totals_when_saved(keys, tables.sales), "view_id", "left")
+    known = lambda name, dtype: F.coalesce(name, F.lit(0)).cast(dtype).alias(name)
+    out = both.select(
+        "view_id",
+        known("rows_then", "bigint"),
+        F.col("rows").alias("rows_now"),
+        known("volume_then", "bigint"),
+        F.col("volume").alias("volume_now"),
+        known("revenue_then", REVENUE_TYPE),
+        F.col("revenue").alias("revenue_now"),
+    )
+    return out.withColumn("changed", F.col("rows_now") > F.col("rows_then"))
+
+
 def view_model_price_trend(views: DataFrame, tables: SalesTables) -> DataFrame:
     """Mean unit price per (view, model, year) for every saved view."""
     keys = view_keys(views, tables)
@@ -266,6 +316,19 @@ FROM saved_views v LEFT JOIN picked p ON p.view_id = v.view_id
 GROUP BY v.view_id
 """
 
+VIEW_CHANGES_SINCE_SAVED_SQL = _VIEW_SELECTION_SQL + """
+, dated AS (
+    SELECT v.view_id, p.sales_volume AS volume, p.price_usd * p.sales_volume AS revenue,
+           p.view_id IS NOT NULL AS hit, p.loaded_at <= v.requested_at AS old
+    FROM saved_views v LEFT JOIN picked p ON p.view_id = v.view_id
+)
+SELECT view_id, count(*) FILTER (hit AND old) AS rows_then, count(*) FILTER (hit) AS rows_now,
+       coalesce(sum(volume) FILTER (old), 0)::BIGINT AS volume_then, coalesce(sum(volume), 0)::BIGINT AS volume_now,
+       coalesce(sum(revenue) FILTER (old), 0)::DECIMAL(38,2) AS revenue_then,
+       coalesce(sum(revenue), 0)::DECIMAL(38,2) AS revenue_now, rows_now > rows_then AS changed
+FROM dated GROUP BY view_id
+"""
+
 VIEW_MODEL_PRICE_TREND_SQL = _VIEW_SELECTION_SQL + """
 SELECT view_id, model, year, sum(price_usd)::DOUBLE / nullif(count(price_usd), 0)::DOUBLE AS avg_price
 FROM picked GROUP BY view_id, model, year

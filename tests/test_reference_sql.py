@@ -63,6 +63,7 @@ CASES = {
     "price_mileage_trend": (jobs.price_mileage_trend, correlation.PRICE_MILEAGE_TREND_SQL),
     "price_by_mileage_band": (jobs.price_by_mileage_band, correlation.PRICE_BY_MILEAGE_BAND_SQL),
     "view_totals": (jobs.view_totals, views.VIEW_TOTALS_SQL),
+    "view_changes_since_saved": (jobs.view_changes_since_saved, views.VIEW_CHANGES_SINCE_SAVED_SQL),
     "view_model_price_trend": (jobs.view_model_price_trend, views.VIEW_MODEL_PRICE_TREND_SQL),
     "view_region_volume": (jobs.view_region_volume, views.VIEW_REGION_VOLUME_SQL),
     "view_fuel_share": (jobs.view_fuel_share, views.VIEW_FUEL_SHARE_SQL),
