@@ -346,19 +346,24 @@ def extract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_extract(_lines(spark, data_dir)).rejects
 
 
-def incremental_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_sales_ingest(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Run the continuous ingestion over the extract lines until they are all loaded and
-    return the loaded records."""
-    run = new_run_folder(spark, "incremental_ingest")
+    return the loaded records.
+
+    ``run_folder`` holds the output and the progress. A call with the folder of an earlier one,
+    ended or stopped, goes on from there: no line is lost or loaded twice. Without it, every
+    call starts in a new folder.
+    """
+    run = run_folder or new_run_folder(spark, "incremental_ingest")
     query = start_extract_ingest(spark, table_path(data_dir, "sales_extract_lines"), f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, f"{run}/out")[0]
 
 
-def streaming_model_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_model_volume(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Run the running-totals stream over the sales records until caught up and return
-    the newest totals."""
-    run = new_run_folder(spark, "model_volume")
+    the newest totals. ``run_folder`` works as for ``incremental_sales_ingest``."""
+    run = run_folder or new_run_folder(spark, "model_volume")
     tables = SalesTables.load(spark, data_dir)
     query = start_model_volume(spark, table_path(data_dir, "car_sales"), tables, f"{run}/out", f"{run}/checkpoint")
     query.awaitTermination()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motorlens.schema import PRICE_TYPE, SALES_FIELDS, SOURCE_HEADERS
+from motorlens.session import materialize
 
 # Text that stands for a missing number, compared after trimming spaces.
 MISSING_MARKERS: tuple[str, ...] = ("", "NaN", "nan", "n/a", "NULL")
@@ -131,7 +132,9 @@ def line_fields(joined: DataFrame) -> DataFrame:
     ``_pos_*``), the text without its carriage return (``_text``), every typed record
     column and ``_status`` ('ok', 'field_count' or 'bad_number'). Nothing is filtered."""
     data = joined.withColumn("_text", strip_carriage_return(F.col("line")))
-    data = data.withColumn("_f", split_fields(F.col("_text")))
+    # An explode of one element keeps the fields as a column: filters and casts above it then
+    # read them instead of splitting the line again.
+    data = data.select("*", F.explode(F.array(split_fields(F.col("_text")))).alias("_f"))
     values = {}
     oks = []
     for field in REQUIRED_FIELDS:
@@ -199,10 +202,14 @@ class ExtractResult:
 
 
 def parse_extract(lines: DataFrame) -> ExtractResult:
-    """Parse extract lines into typed records and rejects (batch)."""
+    """Parse extract lines into typed records and rejects (batch).
+
+    Lines are parsed once: they are written with their status under the checkpoint folder,
+    from which both results are read.
+    """
     unique = distinct_lines(lines.select("file_name", "line_no", "line"))
     headers = header_table(unique)
-    parsed = parse_lines(unique, headers)
+    parsed = materialize(parse_lines(unique, headers), "extract-lines")
     return ExtractResult(records_of(parsed), file_rejects(headers).unionByName(line_rejects(parsed)))
 
 

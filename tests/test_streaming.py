@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from motorlens import jobs
 from motorlens.plans.models import model_year_summary
 from motorlens.plans.common import selected
 from motorlens.sources.extract import parse_extract
@@ -54,6 +55,14 @@ def test_running_model_volume_survives_restart(spark, sf001, scratch):
     assert got.exceptAll(batch).count() == 0
 
 
+def test_jobs_go_on_in_the_folder_of_an_earlier_run(spark, sf0001, scratch):
+    for job, name in ((jobs.incremental_sales_ingest, "ingest"), (jobs.streaming_model_volume, "volume")):
+        folder = os.path.join(scratch, f"{name}-run")
+        first = sorted(map(repr, job(spark, sf0001, folder).collect()))
+        assert first and sorted(map(repr, job(spark, sf0001, folder).collect())) == first
+        assert sorted(map(repr, job(spark, sf0001).collect())) == first
+
+
 def test_incremental_ingest_few_buckets_and_full_redelivery(spark, odd, scratch):
     lines = spark.read.parquet(f"{odd}/sales_extract_lines.parquet")
     source = os.path.join(scratch, "odd-lines-src")
