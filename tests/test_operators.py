@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -18,6 +19,9 @@ from motorlens.operators.stats import (
     linear_trend,
     significant_correlations,
 )
+from motorlens.plans.views import view_changes_since_saved
+from motorlens.sources.tables import TABLE_SCHEMAS, SalesTables
+from tests.fixtures import tables
 
 
 def test_quantiles_interpolate(spark):
@@ -184,3 +188,14 @@ def test_fixed_decimals_round_on_the_exact_value(spark):
     cases = {x: format(x, ".3f") for x in cases}
     df = spark.createDataFrame([(x,) for x in cases], "x double")
     assert {r.x: r.t for r in df.select("x", X.format_fixed("x", 3).alias("t")).collect()} == cases
+
+
+def test_view_totals_at_the_time_of_saving(spark):
+    saved = datetime(2024, 3, 15, 12, 30, 20, 500)
+    ages = [timedelta(0), timedelta(microseconds=1), timedelta(seconds=5), timedelta(minutes=3), timedelta(days=2), timedelta(days=40), timedelta(days=800)]
+    tables_ = tables(spark)
+    sales = tables_.sales.where("model = 'A' and year = 2023").drop("loaded_at")
+    times = spark.createDataFrame([(saved + sign * age,) for age in ages for sign in ((1, -1) if age else (1,))], "loaded_at timestamp")
+    views = spark.createDataFrame([(1, "A", [], [], [], 2022, 2024, saved), (2, "Z", ["Asia"], [], [], 2022, 2024, saved)], TABLE_SCHEMAS["saved_views"])
+    got = {r.view_id: (r.rows_then, r.rows_now, r.volume_then, r.changed) for r in view_changes_since_saved(views, SalesTables(sales.crossJoin(times), tables_.lookups)).collect()}
+    assert got == {1: (7, 13, 105, True), 2: (0, 0, 0, False)}
