@@ -45,17 +45,16 @@ def _fields(record: Column) -> Column:
     return F.transform(raw, lambda f: F.when(f.rlike(QUOTED), inner(f)).otherwise(f))
 
 
-def _number(text: Column, dtype: str) -> tuple[Column, Column]:
-    """(value, readable) of a number field: a value that its column can't hold is unreadable."""
-    t = F.trim(text)
-    infinite = t.rlike(INFINITE)
+def _number(text: Column, dtype: str) -> Column:
+    """The value of a number field; null when the text is no finite number, or one that the
+    column can't hold as it is. Infinities are values of doubles alone."""
+    number = F.when(text.rlike(NUMBER_PATTERN), text)
     if dtype == "double":
-        endless = F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-        value = F.when(infinite, endless).when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    else:
-        exact = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,18)"))
-        value = F.when(exact == exact.try_cast(dtype).cast("decimal(38,18)"), exact.try_cast(dtype))
-    return value, text.isNull() | t.isin(*MISSING_VALUES) | infinite | value.isNotNull()
+        endless = F.when(text.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
+        return F.when(text.rlike(INFINITE), endless).otherwise(number.try_cast("double"))
+    # An array of one element, so that the parsed number is not parsed again in each place.
+    exact = F.array(number.try_cast("decimal(38,18)"))
+    return F.get(F.transform(exact, lambda x: F.when(x == x.try_cast(dtype).cast("decimal(38,18)"), x.try_cast(dtype))), F.lit(0))
 
 
 @dataclass
@@ -84,27 +83,29 @@ def load_sales_files(files: DataFrame) -> SalesFiles:
     headed = cut.select("file_name", F.coalesce(_fields(F.get("records", F.lit(0))), F.array().cast("array<string>")).alias("header"), F.posexplode_outer("records").alias("at", "record"))
     missing = F.array_except(F.array(*map(F.lit, REQUIRED_FIELDS)), F.col("header"))
     headed = headed.withColumn("missing", missing).where((F.coalesce("at", F.lit(0)) == 0) | (F.size("missing") == 0))
-    # An explode of one element keeps the fields as a column, so that no filter or cast repeats the parsing.
-    split = headed.select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
-
-    values, readable = {}, F.lit(True)
-    for field in REQUIRED_FIELDS:
-        text = F.get("fields", F.array_position("header", field).cast("int") - 1)
-        text = F.when(~text.isin(*MISSING_VALUES), text)
-        if field in NUMERIC_TYPES:
-            values[field], ok = _number(text, NUMERIC_TYPES[field])
-            readable = readable & ok
-        else:
-            values[field] = text
+    # An explode of one element keeps its value as a column: what follows reads it instead of
+    # parsing again.
+    keep = lambda df, value, name: df.select("*", F.explode(F.array(value)).alias(name))
+    split = keep(headed, _fields(F.col("record")), "fields")
+    found = F.transform(F.array(*map(F.lit, REQUIRED_FIELDS)), lambda f: F.get("fields", F.array_position("header", f).cast("int") - 1))
+    texts = keep(split, F.transform(found, lambda x: F.when(~F.trim(x).isin(*MISSING_VALUES), x)), "texts")
+    typed = []
+    for at, field in enumerate(REQUIRED_FIELDS):
+        text = F.get("texts", F.lit(at))
+        typed.append((_number(F.trim(text), NUMERIC_TYPES[field]) if field in NUMERIC_TYPES else F.get(found, F.lit(at))).alias(SOURCE_HEADERS[field]))
+    valued = keep(texts, F.struct(*typed), "values")
+    unread = F.array(*[F.when(F.col("values")[SOURCE_HEADERS[f]].isNull(), F.get("texts", F.lit(at))) for at, f in enumerate(REQUIRED_FIELDS) if f in NUMERIC_TYPES])
     status = (
         F.when(F.size("missing") > 0, "missing_field")
         .when(F.coalesce("at", F.lit(0)) == 0, "header")
         .when(F.size("fields") > F.size("header"), "field_count")
-        .when(~readable, "bad_number")
+        .when(F.exists(unread, lambda x: F.coalesce(~F.trim(x).rlike(INFINITE), F.lit(False))), "bad_number")
         .otherwise("ok")
     )
-    columns = [values[field].alias(column) for field, column in SOURCE_HEADERS.items()]
-    parsed = materialize(split.select("file_name", (F.col("at") + 1).alias("record_no"), status.alias("status"), "missing", F.when(status != "ok", F.col("record")).alias("record"), *columns), "sales-csv")
+    judged = keep(valued, status, "status")
+    model = F.when(~F.col("values.model").isin(*MISSING_VALUES), F.col("values.model")).alias("model")
+    columns = [model if c == "model" else F.col(f"values.{c}") for c in SOURCE_HEADERS.values()]
+    parsed = materialize(judged.select("file_name", (F.col("at") + 1).alias("record_no"), "status", "missing", F.when(F.col("status") != "ok", F.col("record")).alias("record"), *columns), "sales-csv")
     order = ["model", "year", "region_id", "color_id", "fuel_type_id", "transmission_id", "sales_class_id", "engine_size_l", "mileage_km", "price_usd", "sales_volume"]
     return SalesFiles(
         parsed.where("status = 'ok'").select(*order),
