@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ TABLE_SCHEMA = "doc_id long, start long, n_tokens long, tokens array<int>"
 
 
 _SPACE_IN_A_ROW = re.compile(r" (?:\s|$)")
+_AFTER_WORD = re.compile(r"(?<=[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])[\x00-@\[-`{-\x7f]")
 
 
 class PieceEncoder:
@@ -39,7 +41,8 @@ class PieceEncoder:
 
     A text is cut before each space that precedes something other than white space. There
     the tokenizer's own word pattern always starts a new word, so the pieces' ids in a row
-    are the text's ids.
+    are the text's ids. The same holds between a letter and what is no letter, so a piece
+    not seen before is cut there too: a word is encoded once, whatever follows it.
     """
 
     def __init__(self, path: str):
@@ -48,10 +51,41 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.after_space: dict[str, bytes] = {}
+        self.after_word: dict[str, bytes] = {}
+        self.added = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.n_bytes = np.zeros(max([*vocabulary.values(), *self.added]) + 1, dtype=np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]  # a character stands for a byte
+        for i, content in self.added.items():
+            self.n_bytes[i] = len(content.encode())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<i4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word after a space. Many words are encoded as one text, whose ids are
+        dealt out by the bytes that they stand for."""
+        for at in range(0, len(words), 1024):
+            row = [" " + word for word in words[at : at + 1024]]
+            ids = self._encode(["".join(row)])[0]
+            token_ends = np.cumsum(self.n_bytes[np.frombuffer(ids, dtype="<i4")])
+            word_ends = np.cumsum([len(word.encode()) for word in row])
+            ends = np.searchsorted(token_ends, word_ends)
+            if not np.array_equal(token_ends[ends], word_ends):
+                raise ValueError("the tokenizer does not keep the bytes of words apart")
+            ends = ((ends + 1) * 4).tolist()
+            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
+
+    def _remember(self, pieces: set[str]) -> None:
+        line = " ".join(pieces)
+        whole = {piece for token in self.added.values() if token in line for piece in pieces if token in piece}
+        cuts = {piece: found.start() for piece in pieces if (found := _AFTER_WORD.search(piece)) and piece not in whole}
+        words = list({piece[: cuts.get(piece)] for piece in pieces}.difference(self.after_space))
+        self.after_space.update(zip(words, self._encode_words(words)))
+        rests = list({piece[at:] for piece, at in cuts.items()}.difference(self.after_word))
+        self.after_word.update(zip(rests, self._encode(rests)))
+        self.after_space.update({piece: self.after_space[piece[:at]] + self.after_word[piece[at:]] for piece, at in cuts.items()})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         cut = []
@@ -68,10 +102,10 @@ class PieceEncoder:
             cut.append(pieces)
         heads = self._encode([pieces[0] for pieces in cut])
         if len(self.after_space) > KNOWN_PIECES:
-            self.after_space.clear()
+            self.after_space = dict(islice(self.after_space.items(), KNOWN_PIECES // 2))  # frequent ones came first
+            self.after_word.clear()
         known = self.after_space
-        new = list(set().union(*(pieces[1:] for pieces in cut)).difference(known))
-        known.update(zip(new, self._encode([" " + piece for piece in new])))
+        self._remember(set().union(*(pieces[1:] for pieces in cut)).difference(known))
         return [head + b"".join(map(known.__getitem__, pieces[1:])) for head, pieces in zip(heads, cut)]
 
 
