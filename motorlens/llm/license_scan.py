@@ -9,8 +9,10 @@ order of priority. A detection that lies inside one of an earlier rule is suppre
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -150,19 +152,18 @@ def find_licenses(text: bytes) -> tuple[int, list[tuple[int, int, str, float, bo
     if not any(key in spaced for key in KEYWORDS):
         return len(words), []
     line = b" " + b" ".join(words) + b" "
-    kept: list[tuple[int, int, Rule]] = []
-    for rule in RULES:
-        if rule.keyword not in line:
-            continue
-        for match in rule.pattern.finditer(line):
-            start, end = match.span()
-            if rule.phrase or not any(a <= start and end <= b for a, b, _ in kept):
-                kept.append((start, end, rule))
+    matches = [(match.span(), rule) for rule in RULES if rule.keyword in line for match in rule.pattern.finditer(line)]
+    if not matches:
+        return len(words), []
+    word_starts = list(accumulate((len(word) + 1 for word in words), initial=1))
+    reach: dict[int, int] = {}  # for each word, the last end of the detections kept so far that cover it
     found = []
-    for start, end, rule in sorted(kept, key=lambda x: x[:2]):
-        first = line.count(b" ", 0, start) - 1
-        found.append((first, first + line.count(b" ", start, end) + 1, rule.label, rule.confidence, rule.phrase))
-    return len(words), found
+    for (start, end), rule in matches:
+        first, after = bisect_left(word_starts, start), bisect_left(word_starts, end + 1)
+        if rule.phrase or reach.get(first, 0) < after:
+            found.append((first, after, rule.label, rule.confidence, rule.phrase))
+            reach.update((word, max(after, reach.get(word, 0))) for word in range(first, after))
+    return len(words), sorted(found, key=lambda x: x[:2])
 
 
 SCAN_SCHEMA = "id long, n_words long, found array<struct<first:long,end:long,label:string,confidence:double,phrase:boolean>>"
