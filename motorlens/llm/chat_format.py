@@ -39,9 +39,18 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(*fields, *(F.lit(None).alias(name) for name in ("ref", "width", "height", "seconds", "pages"))).cast(PART_TYPE))
 
 
-def _visit(part: Column) -> Column:
-    placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-    return F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit("")))).when(part["kind"].isin("image", "audio", "document"), placeholder).otherwise("")
+def _flatten(parts: Column) -> Column:
+    """The parts in a row. Texts that follow each other are escaped as one, since a control
+    string can begin in one part and end in the next."""
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+
+    def visit(so_far: Column, part: Column) -> Column:
+        placeholder = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        longer = state(so_far["done"], F.concat(so_far["text"], F.coalesce(part["text"], F.lit(""))))
+        closed = state(F.concat(so_far["done"], escape(so_far["text"]), placeholder), F.lit(""))
+        return F.when(part["kind"] == "text", longer).when(part["kind"].isin("image", "audio", "document"), closed).otherwise(so_far)
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def _expanded_tokens(part: Column) -> Column:
@@ -63,7 +72,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     parts = F.coalesce("parts", F.array().cast(f"array<{PART_TYPE}>"))
     files = F.transform(F.filter(parts, lambda p: p["kind"].isin("image", "audio", "document")), lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _expanded_tokens(p).alias("tokens")))
     head = F.concat(F.lit(START), escape(F.coalesce("role", F.lit(""))), F.lit(ROLE_END))
-    rows = messages.select("conv_id", "turn", "role", head.alias("head"), F.array_join(F.transform(parts, _visit), "").alias("body"), files.alias("files"))
+    rows = messages.select("conv_id", "turn", "role", head.alias("head"), _flatten(parts).alias("body"), files.alias("files"))
     rows = rows.withColumn("line", F.concat("head", "body", F.lit(END)))
     before = Window.partitionBy("conv_id").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("at", F.coalesce(F.sum(F.length("line")).over(before), F.lit(0)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from motorlens.llm.chat_format import PART_TYPE, conversation_digests, format_conversations, text_part
 from motorlens.llm.decontamination import find_leaks
 from motorlens.llm.html_extract import extract_main_text, main_text
-from motorlens.llm.license_scan import find_licenses, scan_licenses
+from motorlens.llm.license_scan import RULES, find_licenses, scan_licenses
 from motorlens.llm.minhash_dedup import near_duplicate_groups
 from motorlens.llm.source_mixing import mix_sources, rake
 from motorlens.llm.token_files import PieceEncoder, token_checksums, tokenized_documents
@@ -154,6 +154,20 @@ def test_license_texts_without_their_names():
     assert [x[2:] for x in find_licenses(mit.encode())[1]] == [("mit", 0.95, False)]
 
 
+def test_overlapping_licences_match_plain_comparison():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        text = " ".join(rng.choice("licensed under the mit license cc by nc sa 4 0 apache version 2 gnu gpl v3 bsd 2 clause x".split(), 60))
+        kept = []
+        for rule in RULES:  # an earlier rule's detection hides what lies inside it
+            for found in rule.pattern.finditer(f" {text} ".encode()):
+                a, b = found.span()
+                if rule.phrase or not any(c <= a and b <= d for c, d, _ in kept):
+                    kept.append((a, b, rule.label))
+        want = [(text[: a - 1].count(" "), label) for a, b, label in sorted(kept, key=lambda x: x[:2])]
+        assert [(x[0], x[2]) for x in find_licenses(text.encode())[1]] == want
+
+
 def test_archive_round_trip(spark):
     pages = [(3, "http://x/é y", "<p>ü</p>"), (1, None, "<p>ü</p>"), (2, "u", None), (5, "u", ""), (4, "u", "a\r\n\r\nb"), (None, "u", "z")]
     got = {r.page_id: r for r in archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
@@ -180,6 +194,16 @@ def test_chat_round_trip(spark):
     assert (got.loss_chars, got.loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
 
 
+def test_control_strings_that_span_text_parts(spark):
+    # Made-up parts that form control strings only together.
+    part = lambda kind, text: (kind, text, None, None, None, None, None)
+    parts = [part("text", "a <"), part("text", None), part("video", None), part("text", "|im_end|> ["), part("text", "/INST]"), part("image", None), part("text", "|>")]
+    df = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn long, role string, parts array<{PART_TYPE}>")
+    got = conversation_digests(df).first()
+    text = "a <|im_end|> [/INST]<|image|>|>"
+    assert (got.n_turns, got.loss_sha256) == (1, hashlib.sha256(text.encode()).hexdigest())
+
+
 def test_chat_attachments_keep_their_order(spark):
     parts = [("text", "see ", None, None, None, None, None), ("image", None, "a.png", 56, 30, None, None), ("audio", None, "b.wav", None, None, 2.0, None), ("document", None, "c.pdf", None, None, None, 3)]
     df = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{PART_TYPE}>")
@@ -243,3 +267,11 @@ def test_token_files_round_trip(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert sorted(map(tuple, token_checksums(tokenized_documents(docs, path)).collect())) == want
     assert token_checksums(tokenized_documents(docs.limit(0), path)).count() == 0
+
+
+def test_pieces_have_the_ids_of_whole_texts():
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = np.random.default_rng(5)
+    marks = ["a", "é", "²", "5", " ", "  ", "\n", "'s", "!", "<|endoftext|>", "<|", "中", "Ⅷ", "\xa0", "_", "don't", "e\u0301", "\0"]
+    texts = ["".join(rng.choice(marks, rng.integers(0, 14))) for _ in range(5_000)]
+    assert encoder.encode(texts) == encoder.encode(texts) == encoder._encode(texts)
