@@ -31,26 +31,23 @@ def extreme_row(df: DataFrame, column: str, highest: bool, tiebreak: Sequence[st
     return sort_by_measure(df, column, highest, tiebreak).limit(1)
 
 
-def argmax_rows(
-    df: DataFrame, measures: Sequence[tuple[str, str]], tiebreak: Sequence[Column | str]
-) -> DataFrame:
+def at_largest(measure: str, tiebreak: Sequence[str], value: Column) -> Column:
+    """An aggregate: ``value`` of the row with the largest non-null measure, ties by ascending
+    ``tiebreak``. Each task keeps its own best row, and one scan serves several of these."""
+    row = F.struct((-F.col(measure)).alias("order"), *[F.col(t).alias(f"tie{i}") for i, t in enumerate(tiebreak)], value.alias("value"))
+    return F.min(F.when(F.col(measure).isNotNull(), row))["value"]
+
+
+def argmax_rows(df: DataFrame, measures: Sequence[tuple[str, str]], tiebreak: Sequence[str]) -> DataFrame:
     """For each ``(role, measure)``, the row with the largest non-null measure.
 
     Ties go to the first row in ``tiebreak`` order. Returns ``role`` and the input columns;
-    a measure with no non-null value gives no row.
+    a measure with no non-null value gives no row. All roles come from one pass over ``df``.
     """
-    order = [F.col(t) if isinstance(t, str) else t for t in tiebreak]
-    parts = [
-        df.where(F.col(m).isNotNull())
-        .orderBy(F.col(m).desc(), *order)
-        .limit(1)
-        .select(F.lit(role).alias("role"), *df.columns)
-        for role, m in measures
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    row = F.struct(*df.columns)
+    best = df.agg(*[at_largest(measure, tiebreak, row).alias(f"best{i}") for i, (_, measure) in enumerate(measures)])
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(f"best{i}").alias("row")) for i, (role, _) in enumerate(measures)])
+    return best.select(F.inline(roles)).where(F.col("row").isNotNull()).select("role", "row.*")
 
 
 def top_k_share(df: DataFrame, order: Sequence[Column], share: str, k: int = 3) -> DataFrame:

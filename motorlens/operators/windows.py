@@ -27,50 +27,67 @@ def share_of_total(
     return grouped.withColumn(name, share)
 
 
-def period_growth(
+def period_rates(
     df: DataFrame,
     key: str,
     period: str,
     measures: Mapping[str, tuple[str, str]],
-    latest: Column | None = None,
+    totals: Sequence[str] = (),
     digits: int | None = 1,
 ) -> DataFrame:
-    """Growth per ``key`` from the period before the latest to the latest.
+    """Per non-null ``key``: the growth of its measures from the period before the latest to the
+    latest, and the sums of the ``totals`` columns over all periods, from one pass over ``df``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind 'sum' (0 when the
-    key has rows but no values) or 'mean'. The latest period is ``latest`` (default: the
-    largest period in ``df``) and the previous one is latest - 1, found by value, never by
-    position, so a missing year is not skipped over. The result is empty unless some row
-    exists in each of the two periods; a key missing either period, a null value or a zero
-    base gives a null rate. Rates are (latest - previous) / previous x 100.
+    key has rows but no values) or 'mean'. The latest period is the largest in ``df``, rows
+    without a key included, and the previous one is latest - 1, found by value, never by
+    position, so a missing year is not skipped over. A key missing either period, a null value
+    or a zero base gives a null rate. Rates are (latest - previous) / previous x 100.
+
+    ``in_period`` and ``in_previous`` count the key's rows in the two periods. The sums per key
+    and period meet in one task, so keys and periods must be few, such as fuels and years.
     """
-    if latest is None:
-        latest = df.agg(F.max(period)).scalar()
-    rows = df.where(F.col(period).isin(latest, latest - 1))
-    is_latest = F.col(period) == latest
-    is_prev = F.col(period) == latest - 1
-    aggs: list[Column] = [
-        F.count(F.when(is_latest, 1)).alias("_rows_latest"),
-        F.count(F.when(is_prev, 1)).alias("_rows_prev"),
-    ]
-    for i, (kind, column) in enumerate(measures.values()):
-        for tag, cond in (("latest", is_latest), ("prev", is_prev)):
-            value = F.when(cond, F.col(column))
-            agg = F.coalesce(F.sum(value), F.lit(0)).cast("double") if kind == "sum" else X.mean_of(value)
-            aggs.append(agg.alias(f"_m{i}_{tag}"))
-    per_key = rows.groupBy(key).agg(*aggs)
-    # Whether both periods have rows at all: one scalar subquery over the per-key table.
-    counts = per_key.agg(F.sum("_rows_latest").alias("_l"), F.sum("_rows_prev").alias("_p"))
-    both_periods = counts.select((F.col("_l") > 0) & (F.col("_p") > 0)).scalar()
-    present = (F.col("_rows_latest") > 0) & (F.col("_rows_prev") > 0)
-    out = []
-    for i, name in enumerate(measures):
-        cur, prev = F.col(f"_m{i}_latest"), F.col(f"_m{i}_prev")
-        rate = X.safe_divide(cur - prev, prev) * F.lit(100.0)
+    columns = list(dict.fromkeys([*totals, *(column for _, column in measures.values())]))
+    cells = df.groupBy(key, period).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.sum(c).alias(f"_sum_{c}") for c in columns],
+        *[F.count(c).alias(f"_count_{c}") for c in columns],
+    )
+    aged = cells.withColumn("_age", F.max(period).over(Window.partitionBy()) - F.col(period))
+
+    def at(age: int, name: str) -> Column:  # a key has one cell per period
+        return F.max(F.when(F.col("_age") == age, F.col(name)))
+
+    def value(age: int, kind: str, column: str) -> Column:
+        total = at(age, f"_sum_{column}")
+        if kind == "sum":
+            return F.coalesce(total, F.lit(0)).cast("double")
+        return X.safe_divide(total.cast("double"), at(age, f"_count_{column}").cast("double"))
+
+    in_period, in_previous = (F.coalesce(at(age, "_rows"), F.lit(0)) for age in (0, 1))
+    rates = []
+    for name, measure in measures.items():
+        now, before = value(0, *measure), value(1, *measure)
+        rate = X.safe_divide(now - before, before) * F.lit(100.0)
         if digits is not None:
             rate = X.round_half_even(rate, digits)
-        out.append(F.when(present, rate).alias(name))
-    return per_key.where(both_periods).select(key, *out)
+        rates.append(F.when((in_period > 0) & (in_previous > 0), rate).alias(name))
+    sums = [F.coalesce(F.sum(f"_sum_{c}"), F.lit(0)).alias(c) for c in totals]
+    return aged.where(F.col(key).isNotNull()).groupBy(key).agg(
+        *sums, *rates, in_period.alias("in_period"), in_previous.alias("in_previous")
+    )
+
+
+def period_growth(
+    df: DataFrame, key: str, period: str, measures: Mapping[str, tuple[str, str]], digits: int | None = 1
+) -> DataFrame:
+    """The rates of ``period_rates`` for keys with rows in either of the two latest periods.
+    The result is empty unless some key has rows in each of them."""
+    rates = period_rates(df, key, period, measures, digits=digits)
+    everywhere = Window.partitionBy()
+    both = (F.sum("in_period").over(everywhere) > 0) & (F.sum("in_previous").over(everywhere) > 0)
+    kept = rates.withColumn("_both", both).where(F.col("_both") & (F.col("in_period") + F.col("in_previous") > 0))
+    return kept.select(key, *measures)
 
 
 def group_shares(df: DataFrame, keys: Sequence[str], column: str, digits: int | None = None) -> DataFrame:

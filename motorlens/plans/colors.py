@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
-from motorlens.operators.ranking import argmax_rows, number_small
+from motorlens.operators.ranking import argmax_rows, at_largest, number_small
 from motorlens.operators.windows import share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
@@ -59,32 +59,22 @@ def color_concentration(sel: DataFrame, tables: SalesTables) -> DataFrame:
     ).where(F.col("colors") > 0)
 
 
-def _price_leader(m: DataFrame) -> DataFrame:
-    return argmax_rows(m, [("price_leader", "avg_price")], ["position"])
-
-
 def color_price_spread(sel: DataFrame, tables: SalesTables) -> DataFrame:
     """The colour with the highest rounded mean price and the gap to the lowest."""
-    m = color_metrics(sel, tables)
-    spread = m.agg((F.max("avg_price") - F.min("avg_price")).alias("spread"))
-    leader = _price_leader(m).select(F.col("color").alias("premium_color"))
-    return leader.select("premium_color", spread.scalar().alias("spread"))
+    return color_metrics(sel, tables).agg(
+        at_largest("avg_price", ["position"], F.col("color")).alias("premium_color"),
+        (F.max("avg_price") - F.min("avg_price")).alias("spread"),
+    ).where(F.col("premium_color").isNotNull())
 
 
 def color_positioning(sel: DataFrame, tables: SalesTables) -> DataFrame:
     """Whether one colour leads on both units and mean price."""
-    m = color_metrics(sel, tables)
-    price_leader = _price_leader(m).select("color")
-    summary = m.agg(
+    leaders = color_metrics(sel, tables).agg(
         F.max(F.when(F.col("position") == 1, F.col("color"))).alias("volume_leader"),
-        F.count(F.lit(1)).alias("_colors"),
-    ).where(F.col("_colors") > 0)
-    pl = price_leader.scalar()
-    return summary.select(
-        "volume_leader",
-        pl.alias("price_leader"),
-        F.coalesce(F.col("volume_leader") == pl, F.lit(False)).alias("same_leader"),
-    )
+        at_largest("avg_price", ["position"], F.col("color")).alias("price_leader"),
+    ).where(F.col("volume_leader").isNotNull())
+    same = F.coalesce(F.col("volume_leader") == F.col("price_leader"), F.lit(False))
+    return leaders.withColumn("same_leader", same)
 
 
 def color_table(sel: DataFrame, tables: SalesTables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
 from motorlens.operators.ranking import argmax_rows
-from motorlens.operators.windows import period_growth, share_of_total
+from motorlens.operators.windows import period_growth, period_rates, share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL, labelled, labelled_sql, only_labelled
 from motorlens.sources.tables import SalesTables
 
@@ -49,23 +49,22 @@ def fuel_growth(sel: DataFrame, tables: SalesTables) -> DataFrame:
     unless labelled rows exist in both years; a fuel missing either year, a null value or a
     zero base gives a null rate.
     """
-    latest = sel.agg(F.max("year")).scalar()
     return period_growth(
-        only_labelled(sel, tables, "fuel_type"),
+        labelled(sel, tables, "fuel_type"),
         "fuel_type",
         "year",
         {"volume_growth_pct": ("sum", "sales_volume"), "price_growth_pct": ("mean", "price_usd")},
-        latest=latest,
     )
 
 
 def fuel_leaders(sel: DataFrame, tables: SalesTables) -> DataFrame:
     """The largest fuel with its share, and the fastest-growing fuel with its rate."""
-    share = fuel_share(sel, tables).select("fuel_type", "volume", F.col("share_pct").alias("value"))
-    largest = argmax_rows(share, [("largest", "volume")], ["fuel_type"]).select("role", "fuel_type", "value")
-    growth = fuel_growth(sel, tables).select("fuel_type", F.col("volume_growth_pct").alias("value"))
-    fastest = argmax_rows(growth, [("fastest_growing", "value")], ["fuel_type"]).select("role", "fuel_type", "value")
-    return largest.unionByName(fastest)
+    growth = {"growth_pct": ("sum", "sales_volume")}
+    fuels = period_rates(labelled(sel, tables, "fuel_type"), "fuel_type", "year", growth, totals=["sales_volume"])
+    shares = share_of_total(fuels, "sales_volume", digits=1)
+    leaders = argmax_rows(shares, [("largest", "sales_volume"), ("fastest_growing", "growth_pct")], ["fuel_type"])
+    value = F.when(F.col("role") == "largest", F.col("share_pct")).otherwise(F.col("growth_pct"))
+    return leaders.select("role", "fuel_type", value.alias("value"))
 
 
 def fuel_premium_segment(sel: DataFrame, tables: SalesTables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
-from motorlens.operators.ranking import extreme_row
+from motorlens.operators.ranking import at_largest, extreme_row
 from motorlens.operators.windows import share_of_total
 from motorlens.plans.common import SELECTED_SALES_SQL
 
@@ -76,9 +76,12 @@ def lowest_variance_model(sel: DataFrame) -> DataFrame:
 
 
 def top_share_model(sel: DataFrame) -> DataFrame:
-    """The model with the largest unrounded share of units."""
-    kpis = model_kpis(sel).select("model", "share_pct")
-    return extreme_row(kpis, "share_pct", True, ["model"])
+    """The model with the largest unrounded share of units, which is the one with most units."""
+    per_model = sel.groupBy("model").agg(X.volume_sum().alias("volume"))
+    top = per_model.agg(
+        at_largest("volume", ["model"], F.struct("model", "volume")).alias("top"), F.sum("volume").alias("total")
+    ).where(F.col("top").isNotNull())
+    return share_of_total(top.select("top.*", "total"), "volume", total=F.col("total")).select("model", "share_pct")
 
 
 def _revenue_by(sel: DataFrame, key: str) -> DataFrame:

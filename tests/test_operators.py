@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from motorlens.functions import expressions as X
 from motorlens.operators.filters import select_finite_rows
 from motorlens.operators.quantiles import approx_quantiles, exact_quantiles
-from motorlens.operators.ranking import number_rows
+from motorlens.operators.ranking import argmax_rows, number_rows
 from motorlens.operators.stats import (
     box_summary,
     correlation_matrix,
@@ -19,6 +19,7 @@ from motorlens.operators.stats import (
     linear_trend,
     significant_correlations,
 )
+from motorlens.operators.windows import period_growth
 from motorlens.plans.views import view_changes_since_saved
 from motorlens.sources.tables import TABLE_SCHEMAS, SalesTables
 from tests.fixtures import tables
@@ -199,3 +200,21 @@ def test_view_totals_at_the_time_of_saving(spark):
     views = spark.createDataFrame([(1, "A", [], [], [], 2022, 2024, saved), (2, "Z", ["Asia"], [], [], 2022, 2024, saved)], TABLE_SCHEMAS["saved_views"])
     got = {r.view_id: (r.rows_then, r.rows_now, r.volume_then, r.changed) for r in view_changes_since_saved(views, SalesTables(sales.crossJoin(times), tables_.lookups)).collect()}
     assert got == {1: (7, 13, 105, True), 2: (0, 0, 0, False)}
+
+
+def test_growth_by_period_values_and_missing_periods(spark):
+    rows = [("a", 2020, 10), ("a", 2021, 15), ("b", 2021, 7), ("c", 2019, 3), ("d", 2020, None), ("d", 2021, 5), (None, 2021, 9)]
+    df = spark.createDataFrame(rows, "k string, year int, v int")
+    measures = {"total": ("sum", "v"), "mean": ("mean", "v")}
+    got = {r.k: (r.total, r["mean"]) for r in period_growth(df, "k", "year", measures).collect()}
+    assert got == {"a": (50.0, 50.0), "b": (None, None), "d": (None, None)}
+    assert period_growth(df.where("year <> 2020"), "k", "year", measures).count() == 0
+    later = df.union(spark.createDataFrame([(None, 2022, 1)], df.schema))  # a row without a key moves the latest year
+    assert period_growth(later, "k", "year", measures).count() == 0
+
+
+def test_largest_rows_break_ties_and_skip_nulls(spark):
+    df = spark.createDataFrame([("b", 5, None), ("a", 5, None), ("c", None, None)], "k string, v int, w double")
+    got = argmax_rows(df, [("most", "v"), ("none", "w")], ["k"]).collect()
+    assert [tuple(r) for r in got] == [("most", "a", 5, None)]
+    assert argmax_rows(df.limit(0), [("most", "v")], ["k"]).count() == 0

@@ -52,6 +52,18 @@ def test_model_aggregates_combine_map_side(spark, sf0001):
     assert "partial_sum" in text and "partial_count" in text
 
 
+ONE_SCAN_JOBS = [
+    "top_share_model", "region_leaders", "fuel_share", "fuel_growth", "fuel_leaders", "color_leaders",
+    "color_concentration", "color_price_spread", "color_positioning",
+]
+
+
+@pytest.mark.parametrize("name", ONE_SCAN_JOBS)
+def test_leaders_and_growth_read_the_sales_once(spark, sf0001, name):
+    scans = [line for line in plan_text(getattr(jobs, name)(spark, sf0001)).splitlines() if line.startswith("Location") and "car_sales" in line]
+    assert len(scans) == 1
+
+
 def test_dimension_catalog_fails_on_a_repeated_id_or_label(spark, tmp_path):
     from motorlens.plans.catalog import dimension_catalog
     from motorlens.schema import DIMENSIONS
