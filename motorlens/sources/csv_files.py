@@ -79,15 +79,25 @@ def load_sales_files(files: DataFrame) -> SalesFiles:
     folder and split into the results from there. Fields missing at the end of a record are
     null. Files without any text lack every field. Null contents are empty.
     """
-    cut = files.select("file_name", _records(F.coalesce("content", F.lit(""))).alias("records"))
-    headed = cut.select("file_name", F.coalesce(_fields(F.get("records", F.lit(0))), F.array().cast("array<string>")).alias("header"), F.posexplode_outer("records").alias("at", "record"))
-    missing = F.array_except(F.array(*map(F.lit, REQUIRED_FIELDS)), F.col("header"))
-    headed = headed.withColumn("missing", missing).where((F.coalesce("at", F.lit(0)) == 0) | (F.size("missing") == 0))
     # An explode of one element keeps its value as a column: what follows reads it instead of
     # parsing again.
     keep = lambda df, value, name: df.select("*", F.explode(F.array(value)).alias(name))
-    split = keep(headed, _fields(F.col("record")), "fields")
-    found = F.transform(F.array(*map(F.lit, REQUIRED_FIELDS)), lambda f: F.get("fields", F.array_position("header", f).cast("int") - 1))
+    required = F.array(*map(F.lit, REQUIRED_FIELDS))
+    cut = files.select("file_name", _records(F.coalesce("content", F.lit(""))).alias("records"))
+    headed = keep(cut, F.coalesce(_fields(F.get("records", F.lit(0))), F.array().cast("array<string>")), "header")
+    # Each record carries where its fields stand, not its file's header, let alone all records:
+    # the rows of a file then take memory in proportion to its size.
+    placed = headed.select(
+        "file_name",
+        F.array_except(required, "header").alias("missing"),
+        F.size("header").alias("width"),
+        F.transform(required, lambda f: F.array_position("header", f).cast("int") - 1).alias("places"),
+        "records",
+    )
+    single = placed.select("file_name", "missing", "width", "places", F.posexplode_outer("records").alias("at", "record"))
+    single = single.where((F.coalesce("at", F.lit(0)) == 0) | (F.size("missing") == 0))
+    split = keep(single, _fields(F.col("record")), "fields")
+    found = F.transform("places", lambda at: F.get("fields", at))
     texts = keep(split, F.transform(found, lambda x: F.when(~F.trim(x).isin(*MISSING_VALUES), x)), "texts")
     typed = []
     for at, field in enumerate(REQUIRED_FIELDS):
@@ -98,7 +108,7 @@ def load_sales_files(files: DataFrame) -> SalesFiles:
     status = (
         F.when(F.size("missing") > 0, "missing_field")
         .when(F.coalesce("at", F.lit(0)) == 0, "header")
-        .when(F.size("fields") > F.size("header"), "field_count")
+        .when(F.size("fields") > F.col("width"), "field_count")
         .when(F.exists(unread, lambda x: F.coalesce(~F.trim(x).rlike(INFINITE), F.lit(False))), "bad_number")
         .otherwise("ok")
     )

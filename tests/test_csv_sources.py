@@ -55,6 +55,12 @@ def test_bad_records_and_files_are_named(spark):
     assert rows(got.quarantined) == [("f0.csv", k + 3, "bad_number", x) for k, x in enumerate(bad)] + [("f0.csv", 8, "field_count", good + ",9")]
 
 
+def test_records_do_not_carry_their_whole_file(spark):
+    """Were the file's text kept with each of its records, this would take 20 GB."""
+    got = load(spark, "\n".join([HEADER, *[f"M{k},2020,1,1,1,1.0,1,1.00,1,1,1" for k in range(25_000)]]))
+    assert got.records.distinct().count() == 25_000
+
+
 def test_no_files(spark):
     got = load(spark).records
     assert got.columns == COLUMNS and got.count() == 0
