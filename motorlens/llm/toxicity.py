@@ -166,8 +166,11 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, trust: float = 0.9,
 def _fit_linear(features: np.ndarray, target: np.ndarray, penalty: float, steps: int = 300) -> np.ndarray:
     """Logistic regression on soft labels by accelerated gradient steps; the last weight is
     the constant."""
-    scale = np.sqrt((features**2).mean(axis=0)) + 1e-6
-    x = np.column_stack([features / scale, np.ones(len(features))]).astype(np.float32)
+    x = np.ones((len(features), features.shape[1] + 1), dtype=np.float32)
+    scaled = x[:, :-1]  # filled in place: the features take most of the driver's memory
+    np.square(features, out=scaled)
+    scale = np.sqrt(scaled.mean(axis=0)) + 1e-6
+    np.divide(features, scale, out=scaled)
     top = np.ones(x.shape[1], dtype=np.float32)
     for _ in range(20):  # power iteration: the largest curvature sets the step
         top = x.T @ (x @ top)
@@ -213,7 +216,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     marks, lengths = (counts[c].to_numpy() for c in ("label", "words"))
     places = counts["places"].combine_chunks()
     row = np.repeat(np.arange(len(marks)), places.value_lengths().to_numpy())
-    rates = np.zeros((len(marks), len(chosen)), dtype=np.float32)
+    features = np.zeros((len(marks), len(chosen) + 1), dtype=np.float32)
+    rates = features[:, :-1]
     rates[row, places.flatten().to_numpy()] = counts["times"].combine_chunks().flatten().to_numpy()
     voter = _group_voters(rates > 0)
     hits = np.stack([rates[:, voter == v].sum(axis=1) for v in range(voter.max() + 1)], axis=1)
@@ -221,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     votes = (hits > 0).astype(int) + (share >= 0.005) + (share >= 0.02)
     posterior = label_posteriors(votes, marks)
     rates /= np.sqrt(np.maximum(lengths, 20))[:, None]
-    features = np.column_stack([rates, np.log1p(lengths).astype(np.float32) / 10])
+    features[:, -1] = np.log1p(lengths).astype(np.float32) / 10
     w = _fit_linear(features, posterior, _best_penalty(features, posterior, marks))
     return ToxicityModel(chosen, w[:-2], float(w[-2]), float(w[-1]))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from motorlens.llm.license_scan import RULES, find_licenses, scan_licenses
 from motorlens.llm.minhash_dedup import near_duplicate_groups
 from motorlens.llm.source_mixing import mix_sources, rake
 from motorlens.llm.token_files import PieceEncoder, token_checksums, tokenized_documents
-from motorlens.llm.toxicity import fit_toxicity, score_toxicity
+from motorlens.llm.toxicity import _fit_linear, fit_toxicity, score_toxicity
 from motorlens.llm.warc_archive import archived_pages, digest
 
 DOCS = "doc_id long, text string, id string, component string"  # two columns with clashing names
@@ -239,6 +240,15 @@ def test_sample_meets_targets_that_need_whole_cells(spark):
     assert all(r.mix_source_reached == pytest.approx(r.mix_source_target, rel=5e-3) for r in kept)
 
 
+def test_the_classifier_copies_its_features_once():
+    features = np.random.default_rng(1).random((2_000, 400), dtype=np.float32)
+    tracemalloc.start()
+    _fit_linear(features, features[:, 0], 1e-4, steps=5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1.5 * features.nbytes
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = np.random.default_rng(8)
     rows = []
