@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions import expressions as X
+from motorlens.operators.running_totals import TOTALS_SCHEMA, totals_at_requests
 from motorlens.schema import DIMENSIONS, REVENUE_TYPE
 from motorlens.sources.tables import SalesTables
 
@@ -144,43 +145,50 @@ def view_totals(views: DataFrame, tables: SalesTables) -> DataFrame:
     )
 
 
-# Periods into which the time up to a view's request is cut, longest first; the last is exact.
-_PERIODS: tuple[str | None, ...] = ("month", "day", "minute", None)
+# Shares into which the combinations of year and keys are dealt. Every request goes to each.
+_SHARES = 32
 
 
-def _totals_when_saved(keys: DataFrame, sales: DataFrame) -> DataFrame:
+def _selections(views: DataFrame, tables: SalesTables) -> DataFrame:
+    """``view_id`` and ``selection``: the years and, per key, the models or ids that a view
+    selects, null when it doesn't filter on the key."""
+    listed = [F.when(F.col("stocks").isNotNull(), F.array_distinct(F.split("stocks", ",", -1))).alias("model")]
+    for dim, list_col in _LABEL_LISTS:
+        entries = tables.lookup(dim).where(F.col("id").isNotNull()).agg(F.collect_list(F.struct("label", "id")).alias(f"_{dim}"))
+        views = views.crossJoin(entries)
+        named = F.filter(f"_{dim}", lambda entry: F.array_contains(list_col, entry["label"]))
+        listed.append(F.when(F.size(list_col) != 0, F.transform(named, lambda entry: entry["id"])).alias(DIMENSIONS[dim].foreign_key))
+    return views.select("view_id", F.struct("year_from", "year_to", *listed).alias("selection"))
+
+
+def _totals_when_saved(views: DataFrame, tables: SalesTables) -> DataFrame:
     """Rows, units and revenue that each view selected at its own ``requested_at``.
 
-    That time is cut into whole months, then whole days of its month, whole minutes of its day
-    and the rest of its minute. Each step sums the sales once into cells by such a period, only
-    within the longer periods in which some view was requested. A view so reads a bounded
-    number of cells per key however many records there are, and no record is read per view.
+    The sales are shuffled once, into shares of the combinations of year and keys. In each
+    share, sales and requests are read in order of time, while totals are kept per combination.
     """
-    since = lambda period, time: F.date_trunc(period, time) if period else F.col(time)
-    parts, outer = [], None
-    for period in _PERIODS:
-        rows, always = sales.withColumn("loaded", since(period, "loaded_at")), ["year", "loaded"]
-        wanted = keys.withColumn("_until", since(period, "requested_at"))
-        if outer:
-            requested = keys.select(F.date_trunc(outer, "requested_at").alias("within")).distinct()
-            rows = rows.withColumn("within", F.date_trunc(outer, "loaded_at")).join(requested, "within", "left_semi")
-            wanted, always = wanted.withColumn("_key_within", F.date_trunc(outer, "requested_at")), [*always, "within"]
-        matched = _match(wanted, sales_cells(rows, always, VIEW_KEYS), VIEW_KEYS, equal=always[2:])
-        earlier = F.col("loaded") < F.col("_until") if period else F.col("loaded") <= F.col("_until")
-        parts.append(matched.where(earlier).select("view_id", "_rows", "_volume", "_revenue"))
-        outer = period
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.union(part)
-    return every.groupBy("view_id").agg(F.sum("_rows").alias("rows_then"), F.sum("_volume").alias("volume_then"), F.sum("_revenue").alias("revenue_then"))
+    requests = _selections(views, tables).join(views.select("view_id", F.col("requested_at").alias("at")), "view_id")
+    requests = requests.where("at is not null and selection.year_from <= selection.year_to")
+    cell = ["year", *VIEW_KEYS]
+    sales = tables.sales.where("year is not null and loaded_at is not null").select(
+        F.pmod(F.xxhash64(*cell), F.lit(_SHARES)).cast("int").alias("share"), F.col("loaded_at").alias("at"), *cell, "price_usd", "sales_volume"
+    )
+    asked = requests.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    events = sales.unionByName(asked, allowMissingColumns=True).repartitionById(_SHARES, "share")
+    # Nulls come first: sales loaded at the time of a request count for it.
+    ordered = events.sortWithinPartitions("at", "view_id").select(
+        "view_id", "selection", *cell,
+        F.coalesce("sales_volume", F.lit(0)).cast("bigint").alias("volume"),
+        F.coalesce(X.revenue_of(), F.lit(0)).cast(REVENUE_TYPE).alias("revenue"),
+    )
+    parts = ordered.mapInArrow(totals_at_requests(list(VIEW_KEYS)), TOTALS_SCHEMA)
+    return parts.groupBy("view_id").agg(F.sum("_rows").alias("rows_then"), F.sum("_volume").alias("volume_then"), F.sum("_revenue").alias("revenue_then"))
 
 
 def view_changes_since_saved(views: DataFrame, tables: SalesTables) -> DataFrame:
     """The totals that every saved view showed when it was saved, beside those of today, and
     whether records were added to it since."""
-    keys = view_keys(views, tables).join(views.select("view_id", "requested_at"), "view_id")
-    now = view_totals(views, tables)
-    both = now.join(_totals_when_saved(keys, tables.sales), "view_id", "left")
+    both = view_totals(views, tables).join(_totals_when_saved(views, tables), "view_id", "left")
     known = lambda name, dtype: F.coalesce(name, F.lit(0)).cast(dtype).alias(name)
     out = both.select(
         "view_id",

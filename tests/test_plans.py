@@ -64,6 +64,11 @@ def test_leaders_and_growth_read_the_sales_once(spark, sf0001, name):
     assert len(scans) == 1
 
 
+def test_totals_when_saved_and_today_read_the_sales_once_each(spark, sf0001):
+    scans = [line for line in plan_text(jobs.view_changes_since_saved(spark, sf0001)).splitlines() if line.startswith("Location") and "car_sales" in line]
+    assert len(scans) == 2
+
+
 def test_dimension_catalog_fails_on_a_repeated_id_or_label(spark, tmp_path):
     from motorlens.plans.catalog import dimension_catalog
     from motorlens.schema import DIMENSIONS
